@@ -11,8 +11,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taskweave.operators import reports
+from taskweave.operators import capture, reports, vocabulary
+from taskweave.sources import change_feed
 from taskweave.sources.catalog import Catalog
 
 AS_OF = dt.date(2025, 1, 15)
@@ -100,3 +102,92 @@ def recent_tasks(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 def system_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     c = _cat(spark, base_dir)
     return reports.system_inventory(c.domains, c.ventures, c.projects, c.milestones, c.tasks)
+
+
+# --------------------------------------------------------- change capture
+
+SINCE = change_feed.SINCE
+
+
+def _current_pages(spark: SparkSession, base_dir: str, since=SINCE) -> DataFrame:
+    return change_feed.latest_versions(_cat(spark, base_dir).page_versions, since)
+
+
+def change_feed_latest(spark: SparkSession, base_dir: str, since=SINCE) -> DataFrame:
+    return _current_pages(spark, base_dir, since).select(
+        "id", "last_edited_time", "exported_at", "export_file")
+
+
+def flatten_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return capture.flatten_pages(_cat(spark, base_dir).page_versions)
+
+
+def page_fingerprint(spark: SparkSession, base_dir: str, since=SINCE) -> DataFrame:
+    return capture.page_fingerprint(_current_pages(spark, base_dir, since))
+
+
+def route_required(spark: SparkSession, base_dir: str, since=SINCE) -> DataFrame:
+    flat = capture.flatten_pages(_current_pages(spark, base_dir, since))
+    return capture.route_required(flat).select("id", "skip_reason")
+
+
+def readiness_report(spark: SparkSession, base_dir: str, since=SINCE) -> DataFrame:
+    flat = capture.flatten_pages(_current_pages(spark, base_dir, since))
+    return capture.readiness_report(flat)
+
+
+def _pages_with_hash(spark: SparkSession, base_dir: str, since=SINCE) -> DataFrame:
+    current = _current_pages(spark, base_dir, since)
+    return capture.flatten_pages(
+        current.withColumn("hash", capture.fingerprint_column()), keep=("id", "hash"))
+
+
+def detect_changes(spark: SparkSession, base_dir: str, since=SINCE) -> DataFrame:
+    pages = _pages_with_hash(spark, base_dir, since)
+    return capture.detect_changes(pages, _cat(spark, base_dir).task_links).select(
+        "id", "already_synced")
+
+
+def writeback_feed(spark: SparkSession, base_dir: str, since=SINCE) -> DataFrame:
+    flat = capture.route_required(capture.flatten_pages(_current_pages(spark, base_dir, since)))
+    return capture.writeback_feed(flat, _cat(spark, base_dir).task_links)
+
+
+def advance_cursor(spark: SparkSession, base_dir: str, since=SINCE) -> DataFrame:
+    return capture.advance_cursor(_cat(spark, base_dir).page_versions, since)
+
+
+# ------------------------------------------------------------- vocabulary
+
+def _raw_sources(c: Catalog, prop: str, column: str, tables: tuple[str, ...]) -> DataFrame:
+    frames = [c.page_versions.select(vocabulary.page_select(prop).alias("raw"))]
+    frames += [c.read(t).select(F.col(column).alias("raw")) for t in tables]
+    return vocabulary.distinct_raw(*frames)
+
+
+def priority_dialects(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    raw = _raw_sources(c, "Priority", "priority",
+                       ("bulk_task_rows", "tasks", "projects", "milestones"))
+    return vocabulary.priority_dialects(raw)
+
+
+def status_dialects(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    raw = _raw_sources(c, "Status", "status", ("bulk_task_rows", "tasks"))
+    return vocabulary.status_dialects(raw)
+
+
+def slot_matching(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    raw = _raw_sources(c, "Focus Slot", "focus_slot", ("bulk_task_rows", "tasks"))
+    return vocabulary.slot_matching(raw)
+
+
+def slot_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return vocabulary.slot_aliases(_cat(spark, base_dir).tasks)
+
+
+def value_audit(spark: SparkSession, base_dir: str, table: str = "tasks",
+                column: str = "focus_slot") -> DataFrame:
+    return vocabulary.value_audit(_cat(spark, base_dir).read(table), column)
