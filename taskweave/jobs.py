@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskweave.operators import capture, reports, vocabulary
+from taskweave.operators import capture, reports, telemetry, vocabulary
 from taskweave.sources import change_feed
 from taskweave.sources.catalog import Catalog
 
@@ -191,3 +191,48 @@ def slot_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
 def value_audit(spark: SparkSession, base_dir: str, table: str = "tasks",
                 column: str = "focus_slot") -> DataFrame:
     return vocabulary.value_audit(_cat(spark, base_dir).read(table), column)
+
+
+# -------------------------------------------------------------- telemetry
+
+NOW = telemetry.NOW
+
+
+def alert_feed(spark: SparkSession, base_dir: str, min_level: str = "warn") -> DataFrame:
+    return telemetry.alert_feed(_cat(spark, base_dir).service_logs, min_level)
+
+
+def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.run_summary(_cat(spark, base_dir).service_logs)
+
+
+def service_health(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
+    return telemetry.service_health(_cat(spark, base_dir).service_logs, now)
+
+
+def counts_by_type(spark: SparkSession, base_dir: str, table: str = "service_logs",
+                   column: str = "event_kind") -> DataFrame:
+    return telemetry.counts_by_type(_cat(spark, base_dir).read(table), column)
+
+
+def latency_stats(spark: SparkSession, base_dir: str, last_n: int = 100) -> DataFrame:
+    return telemetry.latency_stats(_cat(spark, base_dir).service_logs, last_n)
+
+
+def metric_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return telemetry.metric_trend(_cat(spark, base_dir).service_logs)
+
+
+def operation_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    spans = telemetry.operation_spans(_cat(spark, base_dir).service_logs)
+    return spans.select("operation_id", "operation_type", "service", "started_at",
+                        "duration_ms", "total_steps", "result_status", "steps")
+
+
+def active_operations(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
+    return telemetry.active_operations(_cat(spark, base_dir).service_logs, now)
+
+
+def ops_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    spans = telemetry.operation_spans(_cat(spark, base_dir).service_logs)
+    return telemetry.ops_log(spans)
