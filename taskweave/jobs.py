@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskweave.operators import capture, reports, telemetry, vocabulary
+from taskweave.operators import audits, capture, reports, telemetry, vocabulary
 from taskweave.sources import change_feed
 from taskweave.sources.catalog import Catalog
 
@@ -236,3 +236,51 @@ def active_operations(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
 def ops_log(spark: SparkSession, base_dir: str) -> DataFrame:
     spans = telemetry.operation_spans(_cat(spark, base_dir).service_logs)
     return telemetry.ops_log(spans)
+
+
+# ----------------------------------------------------------------- audits
+
+def orphans(spark: SparkSession, base_dir: str, child: str = "tasks", parent: str = "projects",
+            fk: str = "project_id") -> DataFrame:
+    c = _cat(spark, base_dir)
+    return audits.orphans(c.read(child), c.read(parent), fk)
+
+
+def unused_parents(spark: SparkSession, base_dir: str, parent: str = "projects",
+                   child: str = "tasks", fk: str = "project_id") -> DataFrame:
+    c = _cat(spark, base_dir)
+    return audits.unused_parents(c.read(parent), c.read(child), fk)
+
+
+def duplicate_names(spark: SparkSession, base_dir: str, table: str = "projects",
+                    column: str = "name") -> DataFrame:
+    return audits.duplicate_names(_cat(spark, base_dir).read(table), column)
+
+
+def relationship_profile(spark: SparkSession, base_dir: str, child: str = "tasks",
+                         parent: str = "projects", fk: str = "project_id") -> DataFrame:
+    c = _cat(spark, base_dir)
+    return audits.relationship_profile(c.read(child), c.read(parent), fk)
+
+
+def issue_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return audits.issue_summary(audits.hierarchy_findings(c.tasks, c.projects, c.milestones))
+
+
+def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    tables = {name: c.try_read(name) for name in audits.EXPECTED_TABLES}
+    return audits.table_profile(spark, tables)
+
+
+def hierarchy_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return audits.hierarchy_mismatches(c.tasks, c.projects)
+
+
+def constraint_violations(spark: SparkSession, base_dir: str,
+                          vocabulary_name: str = audits.STRICT) -> DataFrame:
+    c = _cat(spark, base_dir)
+    tables = {t: c.read(t) for t in ("domains", "ventures", "projects", "milestones", "tasks")}
+    return audits.constraint_violations(tables, vocabulary_name)
