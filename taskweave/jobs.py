@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskweave.operators import audits, capture, reports, telemetry, vocabulary
+from taskweave.operators import audits, capture, reports, resolve, telemetry, vocabulary
 from taskweave.sources import change_feed
 from taskweave.sources.catalog import Catalog
 
@@ -284,3 +284,47 @@ def constraint_violations(spark: SparkSession, base_dir: str,
     c = _cat(spark, base_dir)
     tables = {t: c.read(t) for t in ("domains", "ventures", "projects", "milestones", "tasks")}
     return audits.constraint_violations(tables, vocabulary_name)
+
+
+# ------------------------------------------------------ resolution, lists
+
+def resolve_venture(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return resolve.resolve_venture(c.bulk_task_rows, c.ventures)
+
+
+def resolve_area_slug(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return resolve.resolve_area_slug(c.projects, c.ventures, c.domains)
+
+
+def resolve_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    values = vocabulary.distinct_raw(
+        c.legacy_areas.select("key"), c.projects.select("area"), c.tasks.select("area"))
+    return resolve.resolve_area(values, c.area_map, c.domains, c.ventures, column="raw")
+
+
+def project_domains(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return resolve.project_domains(c.projects, c.domains, c.ventures)
+
+
+def nest_domains(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return resolve.nest_domains(c.domains, c.ventures)
+
+
+def nest_ventures(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return resolve.nest_ventures(c.ventures, c.domains, c.projects)
+
+
+def tasks_by_owner(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return resolve.tasks_by_owner(c.tasks, c.projects, c.ventures)
+
+
+def tasks_by_project(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return resolve.tasks_by_project(c.tasks, c.projects, c.ventures)
