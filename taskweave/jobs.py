@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskweave.operators import audits, capture, reports, resolve, telemetry, vocabulary
+from taskweave.operators import audits, capture, kpis, reports, resolve, telemetry, vocabulary
 from taskweave.sources import change_feed
 from taskweave.sources.catalog import Catalog
 
@@ -328,3 +328,35 @@ def tasks_by_owner(spark: SparkSession, base_dir: str) -> DataFrame:
 def tasks_by_project(spark: SparkSession, base_dir: str) -> DataFrame:
     c = _cat(spark, base_dir)
     return resolve.tasks_by_project(c.tasks, c.projects, c.ventures)
+
+
+# ------------------------------------------------------------------- KPIs
+
+def ledger_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return kpis.ledger_totals(c.finance_entries, c.projects)
+
+
+def time_block_utilization(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF,
+                           capacity: int = 3) -> DataFrame:
+    return kpis.time_block_utilization(_cat(spark, base_dir).tasks, as_of, capacity)
+
+
+def area_task_distribution(spark: SparkSession, base_dir: str,
+                           as_of: dt.date = AS_OF) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return kpis.area_task_distribution(c.tasks, c.legacy_areas, as_of)
+
+
+def area_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kpis.area_kpis(_cat(spark, base_dir).tasks)
+
+
+def weekly_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return kpis.weekly_kpis(c.tasks, c.domains)
+
+
+def project_pace(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return kpis.project_pace(c.projects, c.milestones, c.tasks, as_of)
