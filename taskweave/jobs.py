@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskweave.operators import audits, capture, kpis, reports, resolve, telemetry, vocabulary
-from taskweave.sources import change_feed
+from taskweave.plans import bulk, sync
+from taskweave.sources import change_feed, staging
+from taskweave.operators import merge
 from taskweave.sources.catalog import Catalog
 
 AS_OF = dt.date(2025, 1, 15)
@@ -360,3 +362,70 @@ def weekly_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 def project_pace(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     c = _cat(spark, base_dir)
     return kpis.project_pace(c.projects, c.milestones, c.tasks, as_of)
+
+
+# ------------------------------------------------- staging, merges, sync
+
+def _state(c: Catalog) -> sync.HierarchyState:
+    return sync.HierarchyState(c.domains, c.ventures, c.projects, c.milestones, c.tasks,
+                               c.task_links)
+
+
+def load_staging(spark: SparkSession, base_dir: str) -> DataFrame:
+    checked = staging.validate_staging(_cat(spark, base_dir).bulk_task_rows)
+    return checked.select("source_file", "line_no", "title", "venture", "status", "priority",
+                          "due_date", "focus_date", "attempts", "accepted", "reject_reason")
+
+
+def _bulk_rows(c: Catalog) -> DataFrame:
+    staged, _ = staging.load_staging(c.bulk_task_rows)
+    rows = bulk.staging_rows(staged, c.ventures)
+    return rows.where(F.col("error").isNull())
+
+
+def ensure_projects(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
+    c = _cat(spark, base_dir)
+    new, _ = merge.ensure_projects(_bulk_rows(c), c.projects, now)
+    return new.select("venture_id", "name_key", "name", "priority", "status", "domain_id")
+
+
+def ensure_milestones(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
+    c = _cat(spark, base_dir)
+    good = _bulk_rows(c)
+    _, project_keys = merge.ensure_projects(good, c.projects, now)
+    new, _ = merge.ensure_milestones(merge.attach_parents(good, project_keys), c.milestones, now)
+    return new.select("id", "project_id", "name_key", "name", "status", "priority")
+
+
+def _sync(spark: SparkSession, base_dir: str, since=SINCE, now=NOW) -> sync.SyncResult:
+    c = _cat(spark, base_dir)
+    return sync.sync_batch(_state(c), c.page_versions, since, now)
+
+
+def merge_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _sync(spark, base_dir).merged.select(
+        "page_id", "task_id", "venture_id", "domain_id", "project_id", "milestone_id",
+        "created", "updated")
+
+
+def patch_tasks(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
+    c = _cat(spark, base_dir)
+    result = _sync(spark, base_dir)
+    _, outcomes = merge.patch_tasks(c.tasks, result.ready_rows, now)
+    return outcomes.select("page_id", "task_id", "action")
+
+
+def upsert_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _sync(spark, base_dir).state.links
+
+
+def incremental_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _sync(spark, base_dir).outcomes
+
+
+def bulk_ingest(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
+    c = _cat(spark, base_dir)
+    staged, _ = staging.load_staging(c.bulk_task_rows)
+    result = bulk.process_staging(staged, _state(c), now)
+    return result.outcomes.join(
+        result.staging.select(F.col("id").alias("bulk_id"), "attempts"), "bulk_id")
