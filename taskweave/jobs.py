@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskweave.operators import audits, capture, kpis, reports, resolve, telemetry, vocabulary
-from taskweave.plans import bulk, sync
+from taskweave.plans import bulk, purge, sync
 from taskweave.sources import change_feed, staging
-from taskweave.operators import merge
+from taskweave.operators import maintenance, merge
 from taskweave.sources.catalog import Catalog
 
 AS_OF = dt.date(2025, 1, 15)
@@ -429,3 +429,74 @@ def bulk_ingest(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
     result = bulk.process_staging(staged, _state(c), now)
     return result.outcomes.join(
         result.staging.select(F.col("id").alias("bulk_id"), "attempts"), "bulk_id")
+
+
+# ------------------------------------------------------------ maintenance
+
+def standardize_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    tasks = maintenance.standardize_tasks(_cat(spark, base_dir).tasks)
+    return tasks.select("id", "priority", "status", "focus_slot")
+
+
+def standardize_plans(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    projects = maintenance.standardize_projects(c.projects).select(
+        F.lit("project").alias("entity"), "id", "priority")
+    milestones = maintenance.standardize_milestones(c.milestones).select(
+        F.lit("milestone").alias("entity"), "id", "priority")
+    return projects.unionByName(milestones)
+
+
+def backfill_domain(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return maintenance.backfill_domain(c.projects, c.ventures, c.domains).select(
+        "id", "domain_id", "area")
+
+
+def build_area_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return maintenance.build_area_map(c.legacy_areas, c.area_map, c.domains, c.ventures)
+
+
+def rekey_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return maintenance.rekey_areas(c.legacy_areas, c.area_map, c.ventures).select(
+        "old_key", "key", "area_type", "parent_domain")
+
+
+def upsert_dimension(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
+    """Load the venture-type legacy areas into the ventures dimension."""
+    c = _cat(spark, base_dir)
+    rows = maintenance.legacy_ventures(c.legacy_areas, c.domains)
+    return maintenance.upsert_dimension(c.ventures, rows, "slug", now, "update", "venture")
+
+
+def insert_children(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Insert the venture-type legacy areas as ventures under the domain
+    their parent slug names; accepted and rejected rows together."""
+    c = _cat(spark, base_dir)
+    children = c.legacy_areas.where(F.col("area_type").isin("venture", "business")).select(
+        F.lower(F.trim("key")).alias("slug"), "name", "description",
+        F.col("parent_domain").alias("parent_slug"))
+    accepted, rejected = maintenance.insert_children(
+        children, c.ventures, c.domains, "parent_slug", "primary_domain_id", True)
+    return accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(
+        rejected).select("slug", "name", "parent_slug", "primary_domain_id",
+                         F.col("reason").isNull().alias("accepted"), "reason")
+
+
+def purge_domain(spark: SparkSession, base_dir: str, slug: str = "relationships") -> DataFrame:
+    c = _cat(spark, base_dir)
+    tables = {t: c.read(t) for t in ("domains", "ventures", "projects", "area_map", "tasks")}
+    return purge.purge_domain(tables, slug).report
+
+
+def clean_slate(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    report, _ = purge.clean_slate({t: c.read(t) for t in purge.PURGE_ORDER})
+    return report
+
+
+def areas_compat(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return maintenance.areas_compat(c.area_map, c.domains, c.ventures)
