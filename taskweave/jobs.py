@@ -17,7 +17,9 @@ from taskweave.operators import audits, capture, kpis, reports, resolve, telemet
 from taskweave.plans import bulk, purge, sync
 from taskweave.sources import change_feed, staging
 from taskweave.operators import maintenance, merge
+from taskweave.session import run_folder
 from taskweave.sources.catalog import Catalog
+from taskweave.streaming import alerts, sync_stream as sync_streaming
 
 AS_OF = dt.date(2025, 1, 15)
 
@@ -500,3 +502,27 @@ def clean_slate(spark: SparkSession, base_dir: str) -> DataFrame:
 def areas_compat(spark: SparkSession, base_dir: str) -> DataFrame:
     c = _cat(spark, base_dir)
     return maintenance.areas_compat(c.area_map, c.domains, c.ventures)
+
+
+# -------------------------------------------------------------- streaming
+
+def alert_stream(spark: SparkSession, base_dir: str, min_level: str = "warn") -> DataFrame:
+    """The alert feed over the service log read as a stream, into a fresh
+    sink under the session's checkpoint folder."""
+    c = _cat(spark, base_dir)
+    folder = run_folder(spark, "alert-stream")
+    out = alerts.run_alert_stream(spark, c.stream_path("service_logs"), f"{folder}/alerts",
+                                  f"{folder}/checkpoint", min_level)
+    return out.select("log_id", "ts", "service", "level", "priority", "status",
+                      "correlation_id")
+
+
+def sync_stream(spark: SparkSession, base_dir: str, since=SINCE, now=NOW) -> DataFrame:
+    """The sync pass as a stream over the page versions that have landed,
+    committing each micro-batch to a fresh store under the session's
+    checkpoint folder; returns the outcomes of every committed batch."""
+    c = _cat(spark, base_dir)
+    folder = run_folder(spark, "sync-stream")
+    return sync_streaming.run_sync_stream(
+        spark, c.stream_path("page_versions"), f"{folder}/store", f"{folder}/checkpoint", _state(c),
+        since, now)

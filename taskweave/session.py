@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,23 @@ def build_session(
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode (one machine)."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's streaming checkpoint and output, under
+    the shared checkpoint folder.  In a local session without one, a new
+    temporary folder stands in for it."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        if not is_local(spark):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
+        base = checkpoint_dir(spark, tempfile.mkdtemp(prefix="taskweave-"))
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 

@@ -22,6 +22,13 @@ class Catalog:
     def path(self, name: str) -> str:
         return f"{self.base_dir}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """The table's path as a glob matching exactly that table, which the
+        streaming file source accepts whether the table is one file or a
+        folder of part files."""
+        path = self.path(name)
+        return f"{path[:-1]}[{path[-1]}]"
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
