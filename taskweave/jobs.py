@@ -42,6 +42,14 @@ def project_status(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -
         "id", "total_tasks", "completion_percentage", "health_status")
 
 
+def project_progress_status(spark: SparkSession, base_dir: str,
+                            as_of: dt.date = AS_OF) -> DataFrame:
+    """Progress, money and ROI of every project with its health verdict."""
+    c = _cat(spark, base_dir)
+    progress = reports.project_progress(c.projects, c.ventures, c.domains, c.tasks)
+    return reports.project_status(progress, as_of)
+
+
 def domain_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     c = _cat(spark, base_dir)
     return reports.domain_overview(c.domains, c.ventures, c.projects, c.tasks)
