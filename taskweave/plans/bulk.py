@@ -20,6 +20,7 @@ from taskweave.operators import merge
 from taskweave.operators.common import as_timestamp
 from taskweave.operators.resolve import resolve_venture_column
 from taskweave.plans.sync import HierarchyState
+from taskweave.session import materialize
 
 
 @dataclass(frozen=True)
@@ -68,14 +69,17 @@ def process_staging(staging: DataFrame, state: HierarchyState, now: dt.datetime
     (bulk_id, task_id, result ``ok`` or ``error: <message>``).
     """
     batch = pending(staging, limit)
-    rows = staging_rows(batch, state.ventures)
+    rows = materialize(staging_rows(batch, state.ventures))
     good = rows.where(F.col("error").isNull())
 
     new_projects, project_keys = merge.ensure_projects(good, state.projects, now)
     with_project = merge.attach_parents(good, project_keys)
     new_milestones, milestone_keys = merge.ensure_milestones(with_project, state.milestones, now)
+    new_projects = materialize(new_projects)
+    new_milestones = materialize(new_milestones)
     ready = merge.attach_parents(good, project_keys, milestone_keys)
     tasks, merged = merge.merge_tasks(state.tasks, ready, now)
+    merged = materialize(merged)
 
     outcomes = rows.select("row_key", "error").join(
         merged.select("row_key", "task_id"), "row_key", "left"

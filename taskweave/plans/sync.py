@@ -31,6 +31,7 @@ from taskweave.operators import capture, merge
 from taskweave.operators.common import as_timestamp
 from taskweave.operators.resolve import resolve_venture_column
 from taskweave.sources.change_feed import latest_versions
+from taskweave.session import materialize
 from taskweave.sources.store import TableStore
 
 
@@ -88,20 +89,23 @@ def sync_batch(state: HierarchyState, versions: DataFrame, since: dt.datetime |
     routed = capture.route_required(flat)
     checked = capture.detect_changes(routed, state.links)
     stale = merge.stale_versions(checked, state.links).withColumn("stale", F.lit(True))
-    classified = checked.join(stale, "id", "left").withColumn(
-        "stale", F.coalesce(F.col("stale"), F.lit(False)))
+    classified = materialize(checked.join(stale, "id", "left").withColumn(
+        "stale", F.coalesce(F.col("stale"), F.lit(False))))
 
     candidates = classified.where(
         F.col("skip_reason").isNull() & ~F.col("already_synced") & ~F.col("stale"))
     rows = resolve_venture_column(_task_rows(candidates), state.ventures, "venture")
-    rows = rows.withColumn("error", F.coalesce(F.col("date_error"), F.col("error")))
+    rows = materialize(rows.withColumn("error", F.coalesce(F.col("date_error"), F.col("error"))))
     good = rows.where(F.col("error").isNull())
 
     new_projects, project_keys = merge.ensure_projects(good, state.projects, now)
     with_project = merge.attach_parents(good, project_keys)
     new_milestones, milestone_keys = merge.ensure_milestones(with_project, state.milestones, now)
-    ready = merge.attach_parents(good, project_keys, milestone_keys)
+    new_projects = materialize(new_projects)
+    new_milestones = materialize(new_milestones)
+    ready = materialize(merge.attach_parents(good, project_keys, milestone_keys))
     tasks, merged = merge.merge_tasks(state.tasks, ready, now)
+    merged = materialize(merged)
 
     merged_pages = merged.join(
         ready.select("row_key", "hash", "last_edited_time", "linked", "source_task_id"),

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock (dates and ISO weeks are
 # computed in UTC), adaptive execution so shuffle partition counts follow
@@ -52,15 +52,42 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; a local session without one
+    gets a new temporary folder, a cluster session without one is an
+    error."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+        return spark.sparkContext.getCheckpointDir()
+    if not is_local(spark):
+        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
+    return checkpoint_dir(spark, tempfile.mkdtemp(prefix="taskweave-"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a new folder under the shared checkpoint
+    folder and continue from the written files, cutting its lineage.
+
+    Used where one intermediate feeds several outputs of a multi-step job.
+    Writing Parquet computes the plan a single time (an RDD checkpoint
+    computes it twice unless cached) and keeps the columnar format, so
+    later steps still prune columns and push filters into the scan.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's streaming checkpoint and output, under
     the shared checkpoint folder.  In a local session without one, a new
     temporary folder stands in for it."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not is_local(spark):
-            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
-        base = checkpoint_dir(spark, tempfile.mkdtemp(prefix="taskweave-"))
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
