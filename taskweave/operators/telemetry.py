@@ -172,11 +172,13 @@ def _last_n(calls: DataFrame, n: int) -> DataFrame:
 def latency_stats(logs: DataFrame, last_n: int = 100,
                   percentiles: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
     """Per service, over its last ``last_n`` calls (failures included):
-    count, min, max, mean rounded half up, and percentiles taken as the
-    sorted value at zero-based index floor(n * p / 100)."""
+    count, min, max and mean (rounded half up) of their durations, and
+    percentiles taken as the sorted duration at zero-based index
+    floor(n * p / 100), n being the number of durations.  Calls without a
+    duration take part in choosing the last ``last_n`` but have no value."""
     recent = _last_n(_calls(logs), last_n)
     per_service = recent.groupBy("service").agg(
-        F.count(F.lit(1)).alias("count"),
+        F.count("duration_ms").alias("count"),
         F.min("duration_ms").alias("min"),
         F.max("duration_ms").alias("max"),
         F.avg("duration_ms").alias("mean"),
