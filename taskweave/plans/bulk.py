@@ -21,6 +21,7 @@ from taskweave.operators.common import as_timestamp
 from taskweave.operators.resolve import resolve_venture_column
 from taskweave.plans.sync import HierarchyState
 from taskweave.session import materialize
+from taskweave.sources.store import TableStore
 
 
 @dataclass(frozen=True)
@@ -112,3 +113,17 @@ def process_staging(staging: DataFrame, state: HierarchyState, now: dt.datetime
         tasks=tasks,
     )
     return BulkResult(new_state, updated, outcomes, new_projects, new_milestones)
+
+
+def commit_bulk(store: TableStore, result: BulkResult, batch_id: str,
+                now: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """Write a bulk pass as one batch: the projects and milestones tables
+    with the new rows appended, the tasks table, then the staging queue
+    with its updated attempts and outcomes."""
+    tables = {
+        "projects": result.state.projects,
+        "milestones": result.state.milestones,
+        "tasks": result.state.tasks,
+        "bulk_staging": result.staging,
+    }
+    return store.commit(batch_id, tables, now)
