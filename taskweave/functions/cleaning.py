@@ -156,6 +156,19 @@ def strip_slot_prefix(c: ColumnOrName) -> Column:
     return F.regexp_replace(stripped, TRAILING_SPACE_PATTERN, "")
 
 
+# One leading emoji (with its optional variation selector) and the space
+# after it, as in the display spellings of the slots.
+EMOJI_SPACE_PREFIX_PATTERN = (
+    r"^[\x{2190}-\x{2BFF}\x{1F000}-\x{1FAFF}]\x{FE0F}?\s"
+)
+
+
+def drop_emoji_prefix(c: ColumnOrName) -> Column:
+    """Remove one leading emoji and the space after it; other text is left
+    exactly as it is."""
+    return F.regexp_replace(_col(c), EMOJI_SPACE_PREFIX_PATTERN, "")
+
+
 def canonical_slot_for_hash(c: ColumnOrName, slots: Sequence[str] = SLOTS) -> Column:
     """Stripped slot text, replaced by a slot's spelling on an exact
     case-insensitive match; empty text for NULL or empty input."""

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskweave.functions.cleaning import clean_priority, clean_status, strip_slot_prefix
+from taskweave.functions.cleaning import clean_priority, clean_status, drop_emoji_prefix
 from taskweave.functions.vocab import BUSINESS_DOMAINS, P1_FORMS, SLOTS
 from taskweave.operators.common import (
     DateLike,
@@ -69,15 +69,15 @@ def day_slot_grid(spark, as_of: DateLike = AS_OF, days: int = 7,
 def time_block_utilization(tasks: DataFrame, as_of: DateLike = AS_OF, capacity: int = 3,
                            days: int = 7, slots: Sequence[str] = SLOTS) -> DataFrame:
     """Open tasks per day and slot for the coming week, zero-filled, flagged
-    when above ``capacity``.  A stored slot counts after losing a leading
-    emoji and space."""
+    when above ``capacity``.  A stored slot counts after losing one leading
+    emoji and the space after it, and must then equal the slot exactly."""
     start = as_date(as_of)
     counts = (
         tasks.where(
             is_open(F.col("status"))
             & F.col("focus_date").between(start, F.date_add(start, days - 1))
         )
-        .select(F.col("focus_date").alias("date"), strip_slot_prefix("focus_slot").alias("slot"))
+        .select(F.col("focus_date").alias("date"), drop_emoji_prefix("focus_slot").alias("slot"))
         .where(F.col("slot").isin(*slots))
         .groupBy("date", "slot").agg(F.count(F.lit(1)).alias("task_count"))
     )

@@ -40,12 +40,13 @@ def normal(value):
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        # A struct: compared by field name, as DuckDB returns it as a dict.
+        return normal(value.asDict())
     if isinstance(value, (list, tuple)):
         return tuple(normal(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, normal(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return tuple(normal(v) for v in value)
+        return tuple(sorted(((k, normal(v)) for k, v in value.items()), key=repr))
     return value
 
 
