@@ -123,10 +123,12 @@ def fingerprint_column() -> Column:
     )
     text = F.to_json(fields)
     # The JSON writer escapes rare control characters with upper-case hex;
-    # JSON.stringify and Python's json use lower case.
+    # JSON.stringify and Python's json use lower case.  Only texts holding
+    # such an escape pay for the rewrite.
+    lowered = text
     for code in ("000B", "000E", "000F", "001A", "001B", "001C", "001D", "001E", "001F"):
-        text = F.regexp_replace(text, r"(?<!\\)\\u" + code, "\\\\u" + code.lower())
-    return F.sha2(text, 256)
+        lowered = F.regexp_replace(lowered, r"(?<!\\)\\u" + code, "\\\\u" + code.lower())
+    return F.sha2(F.when(text.contains("\\u00"), lowered).otherwise(text), 256)
 
 
 def page_fingerprint(pages: DataFrame) -> DataFrame:
@@ -171,14 +173,17 @@ def readiness_totals(report: DataFrame) -> DataFrame:
     )
 
 
-def detect_changes(pages: DataFrame, links: DataFrame) -> DataFrame:
+def detect_changes(pages: DataFrame, links: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Whether each page is already synced.
 
     ``pages`` carries id, linked, source_task_id and hash.  A page is
     already synced only if it is linked, carries a task id, has a link row
-    and the link's stored hash equals its hash.
+    and the link's stored hash equals its hash.  Link columns named in
+    ``carry`` come along (NULL without a link), so a caller needing more of
+    the link row joins the links once.
     """
-    stored = links.select(F.col("page_id").alias("id"), F.col("external_hash").alias("stored_hash"))
+    stored = links.select(F.col("page_id").alias("id"), F.col("external_hash").alias("stored_hash"),
+                          *carry)
     same = F.col("stored_hash").eqNullSafe(F.col("hash")) & F.col("stored_hash").isNotNull()
     synced = F.col("linked") & F.col("source_task_id").isNotNull() & same
     return pages.join(stored, "id", "left").withColumn(

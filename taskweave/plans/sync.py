@@ -87,10 +87,10 @@ def sync_batch(state: HierarchyState, versions: DataFrame, since: dt.datetime |
     current = latest_versions(versions, since).withColumn("hash", capture.fingerprint_column())
     flat = capture.flatten_pages(current, keep=("id", "last_edited_time", "hash"))
     routed = capture.route_required(flat)
-    checked = capture.detect_changes(routed, state.links)
-    stale = merge.stale_versions(checked, state.links).withColumn("stale", F.lit(True))
-    classified = materialize(checked.join(stale, "id", "left").withColumn(
-        "stale", F.coalesce(F.col("stale"), F.lit(False))))
+    # One join with the links decides both "already synced" and "stale".
+    checked = capture.detect_changes(routed, state.links, carry=("source_edited_at",))
+    classified = materialize(
+        checked.withColumn("stale", merge.is_stale()).drop("source_edited_at"))
 
     candidates = classified.where(
         F.col("skip_reason").isNull() & ~F.col("already_synced") & ~F.col("stale"))

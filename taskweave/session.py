@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings every job relies on: UTC wall clock (dates and ISO weeks are
 # computed in UTC), adaptive execution so shuffle partition counts follow
 # the data, and skew-join splitting for hot keys such as one busy venture.
+# Constraint propagation is off: the capture plans carry wide projections
+# of cleaning expressions, and inferring constraints through their aliases
+# costs seconds of planning per join while adding only IsNotNull filters.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
