@@ -8,7 +8,7 @@ the compact JSON of the business fields.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,35 +121,123 @@ def fingerprint_column() -> Column:
         canonical_slot_for_hash(_prop(p["focus_slot"])["select"]["name"]).alias("focusSlot"),
         F.coalesce(_date(p["focus_date"]), empty).alias("focusDate"),
     )
-    text = F.to_json(fields)
-    # The JSON writer escapes rare control characters with upper-case hex;
-    # JSON.stringify and Python's json use lower case.  Only texts holding
-    # such an escape pay for the rewrite.
+    return _json_sha256(F.to_json(fields))
+
+
+def _json_sha256(text: Column) -> Column:
+    """Lower-case hex SHA-256 of a compact JSON text, with control
+    characters escaped in lower-case hex as JSON.stringify writes them (the
+    JSON writer uses upper case).  Only texts holding such an escape pay
+    for the rewrite."""
     lowered = text
     for code in ("000B", "000E", "000F", "001A", "001B", "001C", "001D", "001E", "001F"):
         lowered = F.regexp_replace(lowered, r"(?<!\\)\\u" + code, "\\\\u" + code.lower())
     return F.sha2(F.when(text.contains("\\u00"), lowered).otherwise(text), 256)
 
 
+# ----------------------------------------------------- legacy page profile
+#
+# Pages of the older task database name their fields differently and carry
+# one free ``Area`` select instead of domain and venture.  Nothing is
+# cleaned: priority, status and slot stay as typed.
+
+# Page property names of the older task database.
+LEGACY_PROPERTY_NAMES = {
+    "title": "Title",
+    "area": "Area",
+    "project": "Project",
+    "milestone": "Milestone",
+    "priority": "Priority",
+    "status": "Status",
+    "assignee": "Assignee",
+    "due_date": "Due",
+    "focus_date": "Focus Date",
+    "focus_slot": "Focus Slot",
+    "linked": "Linked ✅",
+    "source_task_id": "Supabase Task ID",
+}
+
+LEGACY_FLAT_COLUMNS = (
+    "title", "area", "project", "milestone", "priority", "status", "assignee", "due_date",
+    "focus_date", "focus_slot", "linked", "source_task_id",
+)
+
+# Skip label of a legacy page without an area.
+LEGACY_SKIP_LABELS = {"area": "no_area"}
+
+
+def flatten_legacy_pages(pages: DataFrame,
+                         keep: Sequence[str] = ("id", "last_edited_time")) -> DataFrame:
+    """Legacy pages to flat fields: first text fragment, empty text NULL,
+    title defaulting to ``Untitled``, area lower-cased, linked defaulting to
+    false; nothing else is cleaned."""
+    p = LEGACY_PROPERTY_NAMES
+    flat = {
+        "title": F.coalesce(_first_text(p["title"], "title"), F.lit("Untitled")),
+        "area": F.lower(_select(p["area"])),
+        "project": _first_text(p["project"], "rich_text"),
+        "milestone": _first_text(p["milestone"], "rich_text"),
+        "priority": _select(p["priority"]),
+        "status": _select(p["status"]),
+        "assignee": _first_text(p["assignee"], "rich_text"),
+        "due_date": _date(p["due_date"]),
+        "focus_date": _date(p["focus_date"]),
+        "focus_slot": _select(p["focus_slot"]),
+        "linked": F.coalesce(_prop(p["linked"])["checkbox"], F.lit(False)),
+        "source_task_id": _first_text(p["source_task_id"], "rich_text"),
+    }
+    return pages.select(*keep, *[flat[c].alias(c) for c in LEGACY_FLAT_COLUMNS])
+
+
+def legacy_fingerprint_column() -> Column:
+    """SHA-256 of the compact JSON of a legacy page's fields, keys in order
+    title, area, project, milestone, priority, due, assignee, status,
+    focusSlot, focusDate; missing values are empty text and nothing is
+    cleaned."""
+    p = LEGACY_PROPERTY_NAMES
+    empty = F.lit("")
+    fields = F.struct(
+        F.coalesce(_first_text(p["title"], "title"), empty).alias("title"),
+        F.coalesce(F.lower(_select(p["area"])), empty).alias("area"),
+        F.coalesce(_first_text(p["project"], "rich_text"), empty).alias("project"),
+        F.coalesce(_first_text(p["milestone"], "rich_text"), empty).alias("milestone"),
+        F.coalesce(_select(p["priority"]), empty).alias("priority"),
+        F.coalesce(_date(p["due_date"]), empty).alias("due"),
+        F.coalesce(_first_text(p["assignee"], "rich_text"), empty).alias("assignee"),
+        F.coalesce(_select(p["status"]), empty).alias("status"),
+        F.coalesce(_select(p["focus_slot"]), empty).alias("focusSlot"),
+        F.coalesce(_date(p["focus_date"]), empty).alias("focusDate"),
+    )
+    return _json_sha256(F.to_json(fields))
+
+
+def route_legacy(flat: DataFrame) -> DataFrame:
+    """Tag each flat legacy page without an area as a ``no_area`` skip."""
+    return route_required(flat, ("area",), LEGACY_SKIP_LABELS)
+
+
 def page_fingerprint(pages: DataFrame) -> DataFrame:
     """(id, hash) of each page."""
     return pages.select("id", fingerprint_column().alias("hash"))
 
 
-def skip_reason(required: Sequence[str] = REQUIRED_FIELDS) -> Column:
-    """``missing_<field>`` for the first required field that is NULL."""
+def skip_reason(required: Sequence[str] = REQUIRED_FIELDS,
+                labels: Mapping[str, str] | None = None) -> Column:
+    """The label of the first required field that is NULL:
+    ``missing_<field>`` unless ``labels`` names another."""
     reason = None
     for field in required:
         cond = F.col(field).isNull()
-        label = F.lit(f"missing_{field}")
+        label = F.lit((labels or {}).get(field, f"missing_{field}"))
         reason = F.when(cond, label) if reason is None else reason.when(cond, label)
     return reason
 
 
-def route_required(flat: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
+def route_required(flat: DataFrame, required: Sequence[str] = REQUIRED_FIELDS,
+                   labels: Mapping[str, str] | None = None) -> DataFrame:
     """Tag each flat page with the first missing required field (NULL when
     complete).  Tagged pages are skips, not errors."""
-    return flat.withColumn("skip_reason", skip_reason(required))
+    return flat.withColumn("skip_reason", skip_reason(required, labels))
 
 
 def readiness_report(flat: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:

@@ -222,3 +222,57 @@ def test_flatten_missing_properties(spark):
     row = capture.flatten_pages(_page(spark, props)).first()
     assert row["title"] == "Untitled"
     assert row["domain"] is None and row["area"] is None and row["linked"] is False
+
+
+def _legacy_props(**overrides):
+    # Made-up page of the older task database layout.
+    props = {
+        "Title": {"title": [{"plain_text": "Call the bank"}, {"plain_text": " later"}],
+                  "rich_text": None, "select": None, "date": None, "checkbox": None},
+        "Area": {"title": None, "rich_text": None, "select": {"name": "Finance"}, "date": None,
+                 "checkbox": None},
+        "Project": _text(""),
+        "Priority": {"title": None, "rich_text": None, "select": {"name": "🔴 P1"}, "date": None,
+                     "checkbox": None},
+        "Status": {"title": None, "rich_text": None, "select": {"name": "in progress"},
+                   "date": None, "checkbox": None},
+        "Due": {"title": None, "rich_text": None, "select": None,
+                "date": {"start": "2025-02-01"}, "checkbox": None},
+        "Focus Slot": {"title": None, "rich_text": None,
+                       "select": {"name": "📋 Admin Block 1"}, "date": None, "checkbox": None},
+        "Linked ✅": {"title": None, "rich_text": None, "select": None, "date": None,
+                      "checkbox": True},
+    }
+    props.update(overrides)
+    return props
+
+
+def test_legacy_flatten_reads_old_names_and_cleans_nothing(spark):
+    row = capture.flatten_legacy_pages(_page(spark, _legacy_props())).first()
+    assert row["title"] == "Call the bank"
+    assert row["area"] == "finance"
+    assert row["project"] is None and row["milestone"] is None
+    assert row["priority"] == "🔴 P1" and row["status"] == "in progress"
+    assert row["due_date"] == "2025-02-01" and row["focus_slot"] == "📋 Admin Block 1"
+    assert row["linked"] is True
+
+
+def test_legacy_fingerprint_is_raw_compact_json(spark):
+    expected = {
+        "title": "Call the bank", "area": "finance", "project": "", "milestone": "",
+        "priority": "🔴 P1", "due": "2025-02-01", "assignee": "", "status": "in progress",
+        "focusSlot": "📋 Admin Block 1", "focusDate": "",
+    }
+    digest = hashlib.sha256(
+        json.dumps(expected, separators=(",", ":"), ensure_ascii=False).encode()).hexdigest()
+    page = _page(spark, _legacy_props())
+    assert page.select(capture.legacy_fingerprint_column().alias("h")).first()["h"] == digest
+
+
+def test_legacy_route_skips_pages_without_area(spark):
+    no_area = _legacy_props(Area={"title": None, "rich_text": None, "select": {"name": ""},
+                                  "date": None, "checkbox": None})
+    flat = capture.flatten_legacy_pages(_page(spark, no_area))
+    assert capture.route_legacy(flat).first()["skip_reason"] == "no_area"
+    flat = capture.flatten_legacy_pages(_page(spark, _legacy_props()))
+    assert capture.route_legacy(flat).first()["skip_reason"] is None
