@@ -25,35 +25,50 @@ def _winners(candidates: DataFrame, key: str = "key") -> DataFrame:
     ).select(key, *[F.col(f"w.{c}").alias(c) for c in payload])
 
 
-def venture_keys(ventures: DataFrame) -> DataFrame:
+def venture_keys(ventures: DataFrame, domains: DataFrame | None = None) -> DataFrame:
     """(key, id, domain_id): lower-cased slug and name of each venture, a
-    slug match beating a name match, then the lowest venture id."""
+    slug match beating a name match, then the lowest venture id.
+
+    With ``domains`` (the older resolver's fallback), a lower-cased domain
+    name that matches no venture resolves to the domain's venture with the
+    lowest id."""
     def spelling(column: str, tier: int) -> DataFrame:
         return ventures.select(
             F.lower(F.col(column)).alias("key"), F.lit(tier).alias("tier"), "id",
             F.col("primary_domain_id").alias("domain_id"))
-    return _winners(spelling("slug", 0).unionByName(spelling("name", 1)))
-
-
-def resolve_venture(texts: DataFrame, ventures: DataFrame, column: str = "venture") -> DataFrame:
+    candidates = spelling("slug", 0).unionByName(spelling("name", 1))
+    if domains is not None:
+        by_domain = domains.select(F.lower("name").alias("key"),
+                                   F.col("id").alias("domain_id")).join(
+            ventures.select("id", F.col("primary_domain_id").alias("domain_id")), "domain_id")
+        candidates = candidates.unionByName(by_domain.select(
+            "key", F.lit(2).alias("tier"), "id", "domain_id"))
+    return _winners(candidates)
+
+
+def resolve_venture(texts: DataFrame, ventures: DataFrame, column: str = "venture",
+                    domains: DataFrame | None = None) -> DataFrame:
     """Each distinct non-NULL venture text with its venture and domain.
 
     Matching ignores case but not surrounding spaces.  No match leaves the
-    ids NULL and sets ``error`` to ``Venture not found: <text>``.
+    ids NULL and sets ``error`` to ``Venture not found: <text>`` (with the
+    domain fallback, ``Venture or domain not found: <text>``).
     """
     distinct = texts.where(F.col(column).isNotNull()).select(
         F.col(column).alias("venture_text")).distinct()
-    return resolve_venture_column(distinct, ventures, "venture_text").select(
+    return resolve_venture_column(distinct, ventures, "venture_text", domains).select(
         "venture_text", "venture_id", "domain_id", "error")
 
 
-def resolve_venture_column(df: DataFrame, ventures: DataFrame, column: str) -> DataFrame:
-    """``df`` plus venture_id, domain_id and error for its ``column`` text."""
-    keys = venture_keys(ventures).select(
+def resolve_venture_column(df: DataFrame, ventures: DataFrame, column: str,
+                           domains: DataFrame | None = None) -> DataFrame:
+    """``df`` plus venture_id, domain_id and error for its ``column`` text;
+    ``domains`` turns on the domain-name fallback."""
+    keys = venture_keys(ventures, domains).select(
         "key", F.col("id").alias("venture_id"), "domain_id")
     joined = df.withColumn("key", F.lower(F.col(column))).join(keys, "key", "left").drop("key")
-    error = F.when(
-        F.col("venture_id").isNull(), F.concat(F.lit("Venture not found: "), F.col(column)))
+    message = "Venture not found: " if domains is None else "Venture or domain not found: "
+    error = F.when(F.col("venture_id").isNull(), F.concat(F.lit(message), F.col(column)))
     return joined.withColumn("error", error)
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from taskweave.operators import merge
+from taskweave.operators import merge, resolve
 from taskweave.plans import bulk
 from taskweave.plans.sync import HierarchyState, commit_sync, sync_batch
 from taskweave.sources import staging
@@ -193,3 +193,57 @@ def test_patch_tasks_collapses_equal_content(spark):
     task = new_tasks.first()
     assert (task["priority"], task["status"], task["page_id"]) == ("P1", "Done", "pa")
     assert {r["task_id"] for r in outcomes.collect()} == {task["id"]}
+
+
+ROWS = "row_key string, seq int, venture_id string, area string, project string, " \
+       "priority string, domain_id string"
+
+
+def test_project_scopes(spark):
+    t = NOW - dt.timedelta(days=30)
+    projects = spark.createDataFrame([
+        ("p-old", "Spring Launch", None, "v-acme", "d-work", "acme", "Active", "P2", None, None,
+         None, None, None, t, t),
+        ("p-free", "Loose Ends", None, None, "d-work", "work", "Active", "P2", None, None,
+         None, None, None, t, t),
+    ], PROJECTS)
+    rows = spark.createDataFrame([
+        ("r1", 1, "v-acme", "acme", "spring launch", "P1", "d-work"),
+        ("r2", 2, None, "work", "LOOSE ENDS", "P1", "d-work"),
+        ("r3", 3, None, "work", "New Thing", "P3", "d-work"),
+        ("r4", 4, None, "work", "new thing", "P1", "d-work"),
+    ], ROWS)
+
+    new, keys = merge.ensure_projects(rows, projects, NOW)
+    assert new.count() == 0
+    found = merge.attach_parents(rows, keys).select("row_key", "project_id").collect()
+    assert {r["row_key"]: r["project_id"] for r in found} == {
+        "r1": "p-old", "r2": None, "r3": None, "r4": None}
+
+    new, keys = merge.ensure_projects(rows, projects, NOW, scope="venture_null_safe")
+    assert [(r["name"], r["priority"], r["venture_id"]) for r in new.collect()] == [
+        ("New Thing", "P3", None)]
+    found = {r["row_key"]: r["project_id"] for r in
+             merge.attach_parents(rows, keys, scope="venture_null_safe").collect()}
+    assert found["r1"] == "p-old" and found["r2"] == "p-free"
+    assert found["r3"] == found["r4"] == new.first()["id"]
+
+    new, keys = merge.ensure_projects(rows, projects, NOW, scope="area")
+    assert sorted((r["area"], r["name"]) for r in new.collect()) == [("work", "New Thing")]
+    found = {r["row_key"]: r["project_id"] for r in
+             merge.attach_parents(rows, keys, scope="area").collect()}
+    assert found["r1"] == "p-old" and found["r2"] == "p-free"
+
+
+def test_venture_resolution_with_domain_fallback(spark):
+    state = _state(spark)
+    texts = spark.createDataFrame([("ACME",), ("work",), ("Health",), ("nobody",)], "venture string")
+    plain = {r["venture_text"]: (r["venture_id"], r["error"]) for r in
+             resolve.resolve_venture(texts, state.ventures).collect()}
+    assert plain["ACME"] == ("v-acme", None)
+    assert plain["work"] == (None, "Venture not found: work")
+    fallback = {r["venture_text"]: (r["venture_id"], r["domain_id"], r["error"]) for r in
+                resolve.resolve_venture(texts, state.ventures, domains=state.domains).collect()}
+    assert fallback["work"] == ("v-acme", "d-work", None)
+    assert fallback["Health"] == (None, None, "Venture or domain not found: Health")
+    assert fallback["nobody"][2] == "Venture or domain not found: nobody"
