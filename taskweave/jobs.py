@@ -154,6 +154,12 @@ def _pages_with_hash(spark: SparkSession, base_dir: str, since=SINCE) -> DataFra
         current.withColumn("hash", capture.fingerprint_column()), keep=("id", "hash"))
 
 
+def readiness_totals(spark: SparkSession, base_dir: str, since=SINCE) -> DataFrame:
+    """One row: current pages ready to sync and pages that would be skipped."""
+    flat = capture.flatten_pages(_current_pages(spark, base_dir, since))
+    return capture.readiness_totals(capture.readiness_report(flat))
+
+
 def detect_changes(spark: SparkSession, base_dir: str, since=SINCE) -> DataFrame:
     pages = _pages_with_hash(spark, base_dir, since)
     return capture.detect_changes(pages, _cat(spark, base_dir).task_links).select(
@@ -275,6 +281,14 @@ def relationship_profile(spark: SparkSession, base_dir: str, child: str = "tasks
     return audits.relationship_profile(c.read(child), c.read(parent), fk)
 
 
+def relationship_summary(spark: SparkSession, base_dir: str, child: str = "tasks",
+                         parent: str = "projects", fk: str = "project_id") -> DataFrame:
+    """One row: parent count, distinct keys the children reference and
+    children without a key."""
+    c = _cat(spark, base_dir)
+    return audits.relationship_summary(c.read(child), c.read(parent), fk)
+
+
 def issue_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     c = _cat(spark, base_dir)
     return audits.issue_summary(audits.hierarchy_findings(c.tasks, c.projects, c.milestones))
@@ -412,6 +426,12 @@ def _sync(spark: SparkSession, base_dir: str, since=SINCE, now=NOW) -> sync.Sync
     return sync.sync_batch(_state(c), c.page_versions, since, now)
 
 
+def sync_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of one sync pass from its own outcomes: pages processed, tasks
+    created and updated, pages skipped, errors, success rate and alert."""
+    return _sync(spark, base_dir).summary
+
+
 def merge_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
     return _sync(spark, base_dir).merged.select(
         "page_id", "task_id", "venture_id", "domain_id", "project_id", "milestone_id",
