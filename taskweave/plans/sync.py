@@ -95,7 +95,9 @@ def sync_batch(state: HierarchyState, versions: DataFrame, since: dt.datetime |
     candidates = classified.where(
         F.col("skip_reason").isNull() & ~F.col("already_synced") & ~F.col("stale"))
     rows = resolve_venture_column(_task_rows(candidates), state.ventures, "venture")
-    rows = materialize(rows.withColumn("error", F.coalesce(F.col("date_error"), F.col("error"))))
+    # A projection of the written pages and a join with the small ventures
+    # table: cheaper to recompute for its two readers than to write again.
+    rows = rows.withColumn("error", F.coalesce(F.col("date_error"), F.col("error")))
     good = rows.where(F.col("error").isNull())
 
     new_projects, project_keys = merge.ensure_projects(good, state.projects, now)
