@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taskweave.functions.vocab import SLOT_EMOJI, SLOTS, STATUSES
@@ -270,10 +270,28 @@ def constraint_violations(tables: Mapping[str, DataFrame], vocabulary: str = STR
     """
     rules = rules or Rules()
     parts: list[DataFrame] = []
+    # Rules judged on one row at a time (NOT NULL, CHECK) are evaluated in
+    # one pass per table: each row yields the array of rules it fails,
+    # which is then exploded into findings.
+    row_rules: dict[str, list[tuple[str, str, Column]]] = {}
     for table, columns in rules.not_null.items():
         for column in columns:
-            df = tables[table]
-            parts.append(_finding(df.where(F.col(column).isNull()), table, "not_null", column))
+            row_rules.setdefault(table, []).append(
+                ("not_null", column, F.col(column).isNull()))
+    for (table, column), allowed in Rules.checks(vocabulary).items():
+        row_rules.setdefault(table, []).append(
+            ("check", column, F.col(column).isNotNull() & ~F.col(column).isin(*allowed)))
+    for table, checks in row_rules.items():
+        failed = F.array_compact(F.array(*[
+            F.when(condition, F.struct(
+                F.lit(rule_type).alias("rule_type"), F.lit(column).alias("column_name"),
+                F.col(column).cast("string").alias("value")))
+            for rule_type, column, condition in checks
+        ]))
+        parts.append(tables[table].select(
+            F.col("id").cast("string").alias("row_id"), F.explode(failed).alias("f")
+        ).select(F.lit(table).alias("table_name"), "f.rule_type", "f.column_name", "row_id",
+                 "f.value"))
     for table, columns in rules.unique.items():
         for column in columns:
             df = tables[table]
@@ -281,10 +299,6 @@ def constraint_violations(tables: Mapping[str, DataFrame], vocabulary: str = STR
                         .where(F.col("count") > 1).select(column))
             parts.append(_finding(df.join(repeated, column, "left_semi"), table, "unique",
                                   column))
-    for (table, column), allowed in Rules.checks(vocabulary).items():
-        df = tables[table]
-        bad = df.where(F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
-        parts.append(_finding(bad, table, "check", column))
     for (table, column), (parent, parent_column) in rules.foreign.items():
         df = tables[table]
         keys = tables[parent].select(F.col(parent_column).alias(column))
