@@ -17,7 +17,7 @@ from taskweave.operators import audits, capture, kpis, reports, resolve, telemet
 from taskweave.plans import bulk, purge, sync
 from taskweave.sources import change_feed, staging
 from taskweave.operators import maintenance, merge
-from taskweave.session import run_folder
+from taskweave.session import apply_sql_defaults, run_folder
 from taskweave.sources.catalog import Catalog
 from taskweave.streaming import alerts, sync_stream as sync_streaming
 
@@ -25,6 +25,7 @@ AS_OF = dt.date(2025, 1, 15)
 
 
 def _cat(spark: SparkSession, base_dir: str) -> Catalog:
+    apply_sql_defaults(spark)
     return Catalog(spark, base_dir)
 
 

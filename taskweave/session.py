@@ -51,6 +51,18 @@ def build_session(
     return spark
 
 
+def apply_sql_defaults(spark: SparkSession) -> SparkSession:
+    """Set the library's SQL settings on a session built elsewhere.
+
+    Dates, ISO weeks and day partitions are defined in UTC, so a job run
+    from a session with another time zone would shift them; the SQL
+    settings are runtime settings and are set here for the session."""
+    for key, value in DEFAULT_CONF.items():
+        if key.startswith("spark.sql.") and spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in local mode (one machine)."""
     return spark.sparkContext.master.startswith("local")
