@@ -1,11 +1,13 @@
-"""Constraint findings against a brute-force check of every rule in pandas."""
+"""Constraint findings and project pace against brute-force versions in pandas."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 
-from taskweave.operators import audits
+from taskweave.operators import audits, kpis
 from taskweave.sources.catalog import Catalog
 
 TABLES = ("domains", "ventures", "projects", "milestones", "tasks")
@@ -55,3 +57,72 @@ def test_constraint_violations_match_brute_force(spark, small_dir, odd_dir, fold
     got = sorted((tuple(r) for r in audits.constraint_violations(tables, vocabulary).collect()),
                  key=repr)
     assert got == _brute_force(frames, vocabulary)
+
+
+def _pace_brute_force(base: str, as_of: dt.date, tolerance: float = 10.0) -> list[tuple]:
+    projects = pd.read_parquet(f"{base}/projects.parquet")
+    milestones = pd.read_parquet(f"{base}/milestones.parquet")
+    tasks = pd.read_parquet(f"{base}/tasks.parquet")
+    done = {"Done", "✅ Done", "completed"}
+    by_milestone: dict[str, list[int]] = {}
+    for _, t in tasks.iterrows():
+        if t["milestone_id"] is None:
+            continue
+        counts = by_milestone.setdefault(t["milestone_id"], [0, 0])
+        counts[0] += 1
+        counts[1] += int(t["status"] in done)
+    per_project: dict[str, list[int]] = {}
+    for _, m in milestones.iterrows():
+        if m["project_id"] is None:
+            continue
+        total, finished = by_milestone.get(m["id"], [0, 0])
+        agg = per_project.setdefault(m["project_id"], [0, 0, 0])
+        agg[0] += 1
+        agg[1] += total
+        agg[2] += finished
+    out = []
+    for _, p in projects.iterrows():
+        n_milestones, total, finished = per_project.get(p["id"], [0, 0, 0])
+        start, target = p["start_date"], p["target_date"]
+        start = None if pd.isna(start) else start
+        target = None if pd.isna(target) else target
+        expected = None
+        if start is not None and target is not None and (target - start).days > 0:
+            expected = max(0.0, min(100.0, (as_of - start).days * 100.0 / (target - start).days))
+        progress = finished * 100.0 / total if total > 0 else None
+        elapsed = (as_of - start).days if start is not None else None
+        per_day = finished / elapsed if elapsed is not None and elapsed > 0 else None
+        if expected is None or progress is None:
+            verdict = None
+        elif progress > expected + tolerance:
+            verdict = "ahead"
+        elif progress < expected - tolerance:
+            verdict = "behind"
+        else:
+            verdict = "on_pace"
+        out.append((p["id"], n_milestones, total, finished, progress, expected, per_day, verdict))
+    return out
+
+
+def _close(a, b) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return abs(a - b) < 1e-9
+    return a == b
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_project_pace_matches_brute_force(spark, small_dir, odd_dir, folder):
+    base = small_dir if folder == "small" else odd_dir
+    catalog = Catalog(spark, base)
+    as_of = dt.date(2025, 1, 15)
+    got = {r["project_id"]: (r["project_id"], r["milestones"], r["total_tasks"], r["done_tasks"],
+                             r["progress_pct"], r["expected_pct"], r["tasks_per_day"],
+                             r["pace_status"])
+           for r in kpis.project_pace(catalog.projects, catalog.milestones, catalog.tasks,
+                                      as_of).collect()}
+    expected = _pace_brute_force(base, as_of)
+    assert len(got) == len(expected)
+    for row in expected:
+        assert all(_close(a, b) for a, b in zip(got[row[0]], row)), (got[row[0]], row)
