@@ -127,11 +127,17 @@ def fingerprint_column() -> Column:
 def _json_sha256(text: Column) -> Column:
     """Lower-case hex SHA-256 of a compact JSON text, with control
     characters escaped in lower-case hex as JSON.stringify writes them (the
-    JSON writer uses upper case).  Only texts holding such an escape pay
-    for the rewrite."""
-    lowered = text
+    JSON writer uses upper case).
+
+    Escaped backslashes are set aside first (as a NUL character, which the
+    writer never emits unescaped), so a literal backslash followed by the
+    letters of an escape is left alone.  Only texts holding a ``\\u00``
+    sequence pay for the rewrite."""
+    hold = "\u0000"
+    lowered = F.regexp_replace(text, r"\\\\", hold)
     for code in ("000B", "000E", "000F", "001A", "001B", "001C", "001D", "001E", "001F"):
-        lowered = F.regexp_replace(lowered, r"(?<!\\)\\u" + code, "\\\\u" + code.lower())
+        lowered = F.replace(lowered, F.lit("\\u" + code), F.lit("\\u" + code.lower()))
+    lowered = F.replace(lowered, F.lit(hold), F.lit("\\\\"))
     return F.sha2(F.when(text.contains("\\u00"), lowered).otherwise(text), 256)
 
 

@@ -276,3 +276,15 @@ def test_legacy_route_skips_pages_without_area(spark):
     assert capture.route_legacy(flat).first()["skip_reason"] == "no_area"
     flat = capture.flatten_legacy_pages(_page(spark, _legacy_props()))
     assert capture.route_legacy(flat).first()["skip_reason"] is None
+
+
+def test_fingerprint_escapes_control_characters_like_json_stringify(spark):
+    # Made-up title mixing a literal backslash, control characters and the
+    # text of an escape sequence.
+    title = "x\\\x0b y \\u000B z \x1f\x1b end\\"
+    props = _props(Task={"title": [{"plain_text": title}], "rich_text": None, "select": None,
+                         "date": None, "checkbox": None})
+    fields = dict(EXPECTED_JSON, title=title)
+    expected = hashlib.sha256(
+        json.dumps(fields, separators=(",", ":"), ensure_ascii=False).encode()).hexdigest()
+    assert capture.page_fingerprint(_page(spark, props)).first()["hash"] == expected
