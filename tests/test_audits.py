@@ -126,3 +126,44 @@ def test_project_pace_matches_brute_force(spark, small_dir, odd_dir, folder):
     assert len(got) == len(expected)
     for row in expected:
         assert all(_close(a, b) for a, b in zip(got[row[0]], row)), (got[row[0]], row)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_issue_summary_matches_brute_force(spark, small_dir, odd_dir, folder):
+    base = small_dir if folder == "small" else odd_dir
+    catalog = Catalog(spark, base)
+    tasks = pd.read_parquet(f"{base}/tasks.parquet")
+    projects = pd.read_parquet(f"{base}/projects.parquet")
+    milestones = pd.read_parquet(f"{base}/milestones.parquet")
+    project_ids = set(projects["id"])
+    items: dict[str, list[str]] = {}
+    weights: dict[str, int] = {}
+
+    def add(issue, item, weight=1):
+        items.setdefault(issue, []).append(item)
+        weights[issue] = weights.get(issue, 0) + weight
+
+    for prefix, child in (("task", tasks), ("milestone", milestones)):
+        for _, row in child.iterrows():
+            if row["project_id"] is None:
+                add(f"{prefix}_null_project", row["id"])
+            elif row["project_id"] not in project_ids:
+                add(f"{prefix}_dangling_project", row["id"])
+    used = {p for p in tasks["project_id"] if p is not None}
+    for pid in projects["id"]:
+        if pid not in used:
+            add("unused_project", pid)
+    for key, n in projects["name"].dropna().str.lower().value_counts().items():
+        if n > 1:
+            add("duplicate_project_name", key, n - 1)
+
+    summary = audits.issue_summary(
+        audits.hierarchy_findings(catalog.tasks, catalog.projects, catalog.milestones))
+    got = {r["issue_type"]: r for r in summary.collect()}
+    assert sorted(got) == sorted(k for k, w in weights.items() if w > 0)
+    for issue, row in got.items():
+        assert row["count"] == weights[issue]
+        assert row["more"] == max(weights[issue] - 5, 0)
+        samples = list(row["samples"])
+        assert len(samples) == len(set(samples)) == min(5, len(items[issue]))
+        assert set(samples) <= set(items[issue])
