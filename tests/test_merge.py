@@ -116,7 +116,8 @@ def _prop_select(name):
             "checkbox": None}
 
 
-def _page(page_id, edited, title, status="To Do", venture="acme", file="e1", linked=False):
+def _page(page_id, edited, title, status="To Do", venture="acme", file="e1", linked=False,
+          assignee=None):
     props = {
         "Task": {"title": [{"plain_text": title}], "rich_text": None, "select": None,
                  "date": None, "checkbox": None},
@@ -127,6 +128,9 @@ def _page(page_id, edited, title, status="To Do", venture="acme", file="e1", lin
         "Linked": {"title": None, "rich_text": None, "select": None, "date": None,
                    "checkbox": linked},
     }
+    if assignee is not None:
+        props["Assignee"] = {"title": None, "rich_text": [{"plain_text": assignee}],
+                             "select": None, "date": None, "checkbox": None}
     return (page_id, edited, edited, False, file, edited + dt.timedelta(minutes=5), props)
 
 
@@ -247,3 +251,27 @@ def test_venture_resolution_with_domain_fallback(spark):
     assert fallback["work"] == ("v-acme", "d-work", None)
     assert fallback["Health"] == (None, None, "Venture or domain not found: Health")
     assert fallback["nobody"][2] == "Venture or domain not found: nobody"
+
+
+def test_merge_overwrites_nulls_and_keeps_identity(spark):
+    t = NOW - dt.timedelta(days=3)
+    first = sync_batch(_state(spark), spark.createDataFrame(
+        [_page("p1", t, "Write plan", assignee="a@example.com")], PAGE_VERSION_SCHEMA),
+        NOW - dt.timedelta(days=7), NOW)
+    task = first.state.tasks.first()
+    assert task["assignee"] == "a@example.com"
+    state = HierarchyState(first.state.domains, first.state.ventures, first.state.projects,
+                           first.state.milestones, first.state.tasks, first.state.links)
+    later = NOW + dt.timedelta(hours=1)
+    edited = _page("p1", t + dt.timedelta(hours=2), "Write plan v2")
+    second = sync_batch(state, spark.createDataFrame([edited], PAGE_VERSION_SCHEMA),
+                        NOW - dt.timedelta(days=7), later)
+    rows = second.state.tasks.collect()
+    assert len(rows) == 1
+    again = rows[0]
+    assert again["id"] == task["id"] and again["created_at"] == task["created_at"]
+    assert again["title"] == "Write plan v2" and again["assignee"] is None
+    link = second.state.links.first()
+    assert again["external_hash"] == link["external_hash"] != task["external_hash"]
+    outcome = second.outcomes.first()
+    assert (outcome["outcome"], outcome["task_id"]) == ("updated", task["id"])
