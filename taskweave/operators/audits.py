@@ -70,13 +70,11 @@ def relationship_profile(child: DataFrame, parent: DataFrame, fk: str,
 def relationship_summary(child: DataFrame, parent: DataFrame, fk: str) -> DataFrame:
     """One row: parent count, distinct keys referenced (dangling included)
     and children without a key."""
-    child_side = child.agg(
-        F.lit(1).alias("k"),
+    parent_count = parent.select(F.count(F.lit(1))).scalar()
+    return child.agg(
         F.count_distinct(F.col(fk)).alias("distinct_keys"),
         F.count_if(F.col(fk).isNull()).alias("children_without_key"),
-    )
-    parent_side = parent.agg(F.lit(1).alias("k"), F.count(F.lit(1)).alias("parent_count"))
-    return parent_side.join(child_side, "k").drop("k")
+    ).select(parent_count.alias("parent_count"), "distinct_keys", "children_without_key")
 
 
 def _top_samples(findings: DataFrame, k: int) -> DataFrame:
