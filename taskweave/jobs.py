@@ -127,7 +127,8 @@ def _current_pages(spark: SparkSession, base_dir: str, since=SINCE) -> DataFrame
 
 
 def change_feed_latest(spark: SparkSession, base_dir: str, since=SINCE) -> DataFrame:
-    return _current_pages(spark, base_dir, since).select(
+    versions = _cat(spark, base_dir).page_versions
+    return change_feed.latest_versions(versions, since, columns=()).select(
         "id", "last_edited_time", "exported_at", "export_file")
 
 

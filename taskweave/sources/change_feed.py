@@ -14,6 +14,7 @@ being shipped whole to one reducer.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +54,21 @@ def edited_since(versions: DataFrame, since: dt.datetime | str = SINCE) -> DataF
 
 
 def latest_versions(versions: DataFrame, since: dt.datetime | str = SINCE,
-                    keep_archived: bool = False) -> DataFrame:
+                    keep_archived: bool = False,
+                    columns: Sequence[str] | None = None) -> DataFrame:
     """One row per page: its newest version edited at or after ``since``.
 
     Ties on edit time go to the later export (``exported_at``, then file
     name); exact repeats are interchangeable.  Pages whose newest version is
-    archived are dropped unless ``keep_archived``.
+    archived are dropped unless ``keep_archived``.  ``columns`` limits the
+    carried columns (the version order and ``archived`` are always kept):
+    the aggregate carries its value as one struct, which Catalyst cannot
+    prune afterwards, so a caller that needs no properties says so here
+    and the property map is never read.
     """
-    others = [c for c in versions.columns if c != "id"]
+    wanted = set(columns) | set(VERSION_ORDER) | {"archived"} if columns is not None else None
+    others = [c for c in versions.columns
+              if c != "id" and (wanted is None or c in wanted)]
     order = F.struct(*[F.col(c) for c in VERSION_ORDER])
     latest = (
         edited_since(versions, since)
