@@ -123,7 +123,8 @@ SINCE = change_feed.SINCE
 
 
 def _current_pages(spark: SparkSession, base_dir: str, since=SINCE) -> DataFrame:
-    return change_feed.latest_versions(_cat(spark, base_dir).page_versions, since)
+    return change_feed.latest_versions(_cat(spark, base_dir).page_versions, since,
+                                       columns=("properties",))
 
 
 def change_feed_latest(spark: SparkSession, base_dir: str, since=SINCE) -> DataFrame:

@@ -84,7 +84,8 @@ def _task_rows(pages: DataFrame) -> DataFrame:
 def sync_batch(state: HierarchyState, versions: DataFrame, since: dt.datetime | str,
                now: dt.datetime | str, source: str = "pages") -> SyncResult:
     """Run one sync pass of ``versions`` (page versions) over ``state``."""
-    current = latest_versions(versions, since).withColumn("hash", capture.fingerprint_column())
+    current = latest_versions(versions, since, columns=("properties",)).withColumn(
+        "hash", capture.fingerprint_column())
     flat = capture.flatten_pages(current, keep=("id", "last_edited_time", "hash"))
     routed = capture.route_required(flat)
     # One join with the links decides both "already synced" and "stale".
