@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taskweave.llm.chat import conversation_digests, expand_conversations
+from taskweave.llm.mixing import mix_sources
 from taskweave.llm.quality import judge_quality
 
 
@@ -27,3 +29,15 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     judged = judge_quality(docs, trusted_documents(spark, base_dir))
     return judged.select("doc_id", "verdict.*")
+
+
+def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document the balanced mixture takes."""
+    mixed = mix_sources(_table(spark, base_dir, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc_id", "size", "source_size", "target",
+                        (F.col("size") * F.col("copies")).alias("taken"), "rate")
+
+
+def conversation_examples(turns: DataFrame) -> DataFrame:
+    """Format conversations into examples and report what they hold."""
+    return conversation_digests(expand_conversations(turns))
