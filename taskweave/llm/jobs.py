@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskweave.llm.chat import conversation_digests, expand_conversations
+from taskweave.llm.decontamination import find_contamination, is_contaminated
 from taskweave.llm.mixing import mix_sources
 from taskweave.llm.quality import judge_quality
 
@@ -41,3 +42,11 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 def conversation_examples(turns: DataFrame) -> DataFrame:
     """Format conversations into examples and report what they hold."""
     return conversation_digests(expand_conversations(turns))
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, and how much of them."""
+    found = find_contamination(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), is_contaminated())
