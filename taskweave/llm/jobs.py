@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from taskweave.llm.chat import conversation_digests, expand_conversations
 from taskweave.llm.decontamination import find_contamination, is_contaminated
+from taskweave.llm.jaccard import join_similar
 from taskweave.llm.mixing import mix_sources
 from taskweave.llm.quality import judge_quality
 
@@ -50,3 +51,9 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), is_contaminated())
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that links of similar texts connect."""
+    return join_similar(_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id", "class_id")

@@ -121,16 +121,20 @@ class Words:
         return mix(total), self.texts[:size] == self.texts[n - 1:n - 1 + size]
 
 
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of marked bytes; none spans two texts."""
+    before, after = np.zeros(len(inside), bool), np.zeros(len(inside), bool)
+    before[1:], after[:-1] = inside[:-1], inside[1:]
+    cuts = offsets[(offsets > 0) & (offsets < len(inside))]
+    before[cuts], after[cuts - 1] = False, False
+    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+
+
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     """Split texts into runs of ``word_bytes`` (a mask over byte values) and
     hash each run with A-Z in lower case."""
     data, offsets = raw_bytes(texts)
-    inside = word_bytes[data]
-    before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
-    before[1:], after[:-1] = inside[:-1], inside[1:]
-    cuts = offsets[(offsets > 0) & (offsets < len(data))]
-    before[cuts], after[cuts - 1] = False, False
-    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    starts, ends = runs(word_bytes[data], offsets)
     hashes = span_hashes(prefix_hashes(LOWER_CODES[data]), starts, ends)
     firsts = np.searchsorted(starts, offsets)
     return Words(hashes, np.repeat(np.arange(len(offsets) - 1), np.diff(firsts)), firsts)
