@@ -7,7 +7,7 @@ conversation; call the operators directly for their full outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskweave.llm.chat import conversation_digests, expand_conversations
@@ -15,6 +15,8 @@ from taskweave.llm.decontamination import find_contamination, is_contaminated
 from taskweave.llm.jaccard import join_similar
 from taskweave.llm.mixing import mix_sources
 from taskweave.llm.quality import judge_quality
+from taskweave.llm.secret_scan import find_secrets, span_list
+from taskweave.llm.toxicity import score_toxicity, train_toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -57,3 +59,27 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that links of similar texts connect."""
     return join_similar(_table(spark, base_dir, "documents")).select(
         "doc_id", "n_shingles", "component_id", "class_id")
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where documents hold keys, passwords and random tokens."""
+    found = find_secrets(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    known = F.filter("secrets", lambda x: x["kind"] != "random")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(span_list(known), 256).alias("base_sha256"),
+                        span_list(F.col("secrets")).alias("spans"))
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity scores of all documents by a model that has not seen the labels
+    of a fifth of them, the held-out documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    model = train_toxicity(docs, _table(spark, base_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "sentences")

@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is handled alone.
 CHUNK_BYTES = 1 << 20
+#: Most texts handled at once.
+CHUNK_ROWS = 1 << 15
 
 _BYTES = np.arange(256)
 #: Bytes of words made of letters, digits and non-ASCII characters.
@@ -24,7 +26,6 @@ NON_SPACE = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
 
 _STEP = 0x9E3779B97F4A7C15
 _BASE = 0xD6E8FEB86659FD93
-_MASK = (1 << 64) - 1
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -87,14 +88,14 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds at most ``limit`` bytes in each,
-    or a single row."""
+    """Cut batches so that each has at most ``CHUNK_ROWS`` rows, and ``column``
+    at most ``limit`` bytes or a single row."""
     for batch in batches:
         offsets = raw_bytes(batch.column(column))[1]
         start = 0
         while start < batch.num_rows:
             end = int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1
-            end = min(max(end, start + 1), batch.num_rows)
+            end = min(max(end, start + 1), start + CHUNK_ROWS, batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
 
