@@ -7,16 +7,21 @@ conversation; call the operators directly for their full outputs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskweave.llm.chat import conversation_digests, expand_conversations
 from taskweave.llm.decontamination import find_contamination, is_contaminated
 from taskweave.llm.jaccard import join_similar
+from taskweave.llm.licenses import scan_licenses
 from taskweave.llm.mixing import mix_sources
 from taskweave.llm.quality import judge_quality
 from taskweave.llm.secret_scan import find_secrets, span_list
 from taskweave.llm.toxicity import score_toxicity, train_toxicity
+from taskweave.llm.warc import page_of, read_archives, write_archives
+from taskweave.session import run_folder
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -83,3 +88,29 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "sentences")
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which licenses documents name, or quote at length."""
+    found = scan_licenses(_table(spark, base_dir, "documents"))
+
+    def labels(column: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(column)), ",")
+
+    starts = F.col("phrases.start")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(F.col("phrases.label")).alias("base_labels"),
+        labels(F.concat("phrases.label", "passages.label")).alias("labels"),
+        F.coalesce(F.array_max("passages.cover"), F.lit(0.0)).alias("score"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive all pages and report the records that the archives hold."""
+    pages, path = _table(spark, base_dir, "pages"), run_folder(spark, "archives")
+    write_archives(pages, path, dt.datetime.now(dt.timezone.utc))
+    kind = pages.schema["page_id"].dataType
+    return read_archives(spark, path, payload=False).select(
+        page_of(F.col("record_id")).cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page_of(F.col("refers_to")).cast(kind).alias("refers_to"), "url")
