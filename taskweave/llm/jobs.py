@@ -18,6 +18,7 @@ from taskweave.llm.jaccard import join_similar
 from taskweave.llm.licenses import scan_licenses
 from taskweave.llm.mixing import mix_sources
 from taskweave.llm.quality import judge_quality
+from taskweave.llm.repeats import remove_repeats
 from taskweave.llm.secret_scan import find_secrets, span_list
 from taskweave.llm.toxicity import score_toxicity, train_toxicity
 from taskweave.llm.warc import page_of, read_archives, write_archives
@@ -114,3 +115,11 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_archives(spark, path, payload=False).select(
         page_of(F.col("record_id")).cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page_of(F.col("refers_to")).cast(kind).alias("refers_to"), "url")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the text of earlier ones."""
+    left = remove_repeats(_table(spark, base_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
