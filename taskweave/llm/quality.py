@@ -31,21 +31,21 @@ MIN_LOG_RATIO = -0.12
 
 def words_of(text: Column) -> Column:
     """The runs of non-space characters of ``text``; none for NULL."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
-def _buckets(words: Column, buckets: int) -> Column:
-    """Hash buckets (from 1) of the words and the pairs of neighbouring words."""
-    size = F.lit(buckets)
-    single = F.transform(words, lambda w: (F.pmod(F.xxhash64(w), size) + 1).cast("int"))
-    pairs = F.transform(words, lambda w, i: (
-        F.pmod(F.xxhash64(w, F.get(words, i + 1)), size) + 1).cast("int"))
-    return F.concat(single, F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+def _hashes(text: Column) -> Column:
+    return F.transform(words_of(text), lambda w: F.xxhash64(w))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
-               max_trusted: int = MAX_TRUSTED) -> list[float]:
-    """Log of target over raw probability for every n-gram bucket.
+def _bucket(*hashes: Column) -> Column:
+    """The bucket of an n-gram, given the hashes of its words."""
+    return F.pmod(F.xxhash64(*hashes), F.lit(BUCKETS)).cast("int")
+
+
+def log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> list[float]:
+    """Log of target over raw probability for every bucket of word n-grams
+    (single words and pairs of neighbours).
 
     ``docs`` (doc_id, text) is counted whole as the raw corpus; the target is
     the part of it whose ids are in ``trusted`` (doc_id), of which at most
@@ -57,19 +57,22 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
         .select("doc_id", F.lit(1).alias("in_target"))
     )
-    counts = (
-        docs.select("doc_id", words_of(F.col("text")).alias("words"))
+    words = (
+        docs.select("doc_id", _hashes(F.col("text")).alias("hashes"))
         .join(F.broadcast(target), "doc_id", "left")
-        .select("in_target", F.explode(_buckets(F.col("words"), buckets)).alias("bucket"))
-        .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("in_target").alias("target"))
-        .collect()
+        .select("in_target", F.explode(F.arrays_zip("hashes", F.slice("hashes", 2, 1 << 30).alias("next"))).alias("w"))
     )
-    raw, good = [1.0] * buckets, [1.0] * buckets
+    grams = words.select("in_target", F.explode(F.array(
+        _bucket(F.col("w.hashes")), F.when(F.col("w.next").isNotNull(), _bucket(F.col("w.hashes"), F.col("w.next"))),
+    )).alias("bucket"))
+    counts = grams.where("bucket IS NOT NULL").groupBy("bucket").agg(
+        F.count("*").alias("raw"), F.count("in_target").alias("target")).collect()
+    raw, good = [1.0] * BUCKETS, [1.0] * BUCKETS
     for row in counts:
-        raw[row.bucket - 1] += row.raw
-        good[row.bucket - 1] += row.target
-    if sum(good) == buckets:
-        return [0.0] * buckets
+        raw[row.bucket] += row.raw
+        good[row.bucket] += row.target
+    if sum(good) == BUCKETS:
+        return [0.0] * BUCKETS
     shift = math.log(sum(raw)) - math.log(sum(good))
     return [math.log(g) - math.log(r) + shift for g, r in zip(good, raw)]
 
@@ -87,26 +90,25 @@ def judge_quality(docs: DataFrame, trusted: DataFrame,
     ratios = F.split(F.lit(",".join(f"{x:.6g}" for x in log_ratios(docs, trusted))), ",")
     ratios = ratios.cast("array<double>")
     text, kept = F.coalesce(F.col("text"), F.lit("")), [c for c in docs.columns if c != "verdict"]
-    row, work = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col("words")
-    n = F.size("words")
+    row, hashes, n = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col("hashes"), F.size("hashes")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
     # Each step is a projection of its own: lambdas below refer to finished
     # columns, which are computed once per row.
-    steps = docs.select(row, words_of(text).alias("words"), lines.alias("lines"),
-                        F.length(text).alias("chars"),
+    steps = docs.select(row, _hashes(text).alias("hashes"), lines.alias("lines"), F.length(text).alias("chars"),
+                        F.length(F.regexp_replace(text, SPACES, "")).alias("word_chars"),
                         F.length(F.regexp_replace(text, SYMBOLS, "")).alias("plain_chars"))
     windows = F.when(n >= WINDOW, F.transform(
-        F.sequence(F.lit(1), n - WINDOW + 1), lambda i: F.xxhash64(F.slice(work, i, WINDOW))))
+        F.sequence(F.lit(1), n - WINDOW + 1), lambda i: F.xxhash64(F.slice(hashes, i, WINDOW))))
+    total = F.aggregate(hashes, F.lit(0.0), lambda s, h: s + F.get(ratios, _bucket(h))) + F.aggregate(
+        F.zip_with(hashes, F.slice(hashes, 2, F.greatest(n - 1, F.lit(0))), lambda a, b: F.when(
+            b.isNotNull(), F.get(ratios, _bucket(a, b))).otherwise(0.0)), F.lit(0.0), lambda s, x: s + x)
     steps = steps.select(
-        "row", n.cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        "row", n.cast("long").alias("n_words"), F.col("word_chars").cast("long").alias("word_chars"),
         (F.col("chars") - F.col("plain_chars")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        windows.alias("windows"), _buckets(work, BUCKETS).alias("buckets"))
-    steps = steps.withColumn("log_ratio", F.when(F.size("buckets") > 0, F.aggregate(
-        "buckets", F.lit(0.0), lambda s, b: s + F.get(ratios, b - 1)) / F.size("buckets")))
-    steps = steps.drop("buckets").withColumn("ordered", F.when(
+        windows.alias("windows"), F.when(n > 0, total / (2 * n - 1)).alias("log_ratio"))
+    steps = steps.withColumn("ordered", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
         F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
     ordered = F.col("ordered")
