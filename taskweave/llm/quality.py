@@ -123,6 +123,10 @@ def judge_quality(docs: DataFrame, trusted: DataFrame,
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     good = ~failed & (F.coalesce("log_ratio", F.lit(0.0)) >= min_log_ratio)
-    return steps.select("row.*", F.struct(
+    verdict = F.struct(
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ratio",
-        failed.alias("base_failed"), good.alias("kept")).alias("verdict"))
+        failed.alias("base_failed"), good.alias("kept")).alias("verdict")
+    # Going through a generator keeps a caller's filter on the verdict above
+    # these steps.  Pushed down, it would hold a copy of them for every mention.
+    judged = steps.select(F.inline(F.array(F.struct("row", verdict))))
+    return judged.select("row.*", "verdict")
