@@ -498,10 +498,16 @@ def rekey_areas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_dimension(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
-    """Load the venture-type legacy areas into the ventures dimension."""
+    """Load the venture-type legacy areas into the ventures dimension.  Areas
+    whose parent names no domain are left out, with the action ``rejected``:
+    every venture belongs to a domain."""
     c = _cat(spark, base_dir)
     rows = maintenance.legacy_ventures(c.legacy_areas, c.domains)
-    return maintenance.upsert_dimension(c.ventures, rows, "slug", now, "update", "venture")
+    placed = F.col("primary_domain_id").isNotNull()
+    loaded = maintenance.upsert_dimension(
+        c.ventures, rows.where(placed), "slug", now, "update", "venture")
+    rejected = rows.where(~placed).withColumn("action", F.lit("rejected"))
+    return loaded.unionByName(rejected, allowMissingColumns=True)
 
 
 def insert_children(spark: SparkSession, base_dir: str) -> DataFrame:

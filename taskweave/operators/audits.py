@@ -35,7 +35,7 @@ def orphans(child: DataFrame, parent: DataFrame, fk: str, parent_key: str = "id"
 def unused_parents(parent: DataFrame, child: DataFrame, fk: str, parent_key: str = "id",
                    label: str = "name") -> DataFrame:
     """Parent rows that no child refers to."""
-    used = child.where(F.col(fk).isNotNull()).select(F.col(fk).alias(parent_key))
+    used = child.where(F.col(fk).isNotNull()).select(F.col(fk).alias(parent_key)).distinct()
     return parent.join(used, parent_key, "left_anti").select(
         F.col(parent_key).alias("id"), F.col(label).alias("name"))
 

@@ -54,9 +54,15 @@ def name_lookup(parent: DataFrame, key: str, label: str) -> DataFrame:
 
 
 def half_up_percent(numerator: Column, denominator: Column) -> Column:
-    """round_half_up(100 * numerator / denominator) in exact decimals, as bigint."""
-    num = numerator.cast("decimal(38,4)") * F.lit(100)
-    return F.round(num / denominator.cast("decimal(38,4)"), 0).cast("bigint")
+    """100 * numerator / denominator, rounded once with halves away from zero,
+    as bigint.  Both sides are scaled to whole numbers (four decimals), so no
+    digit is lost before the rounding.  A zero denominator gives NULL."""
+    def whole(c: Column) -> Column:
+        return F.abs(c.cast("decimal(30,4)") * 10000).cast("decimal(34,0)")
+
+    above, below = whole(numerator), F.nullif(whole(denominator), F.lit(0))
+    size = F.call_function("div", 200 * above + below, 2 * below)
+    return F.when((numerator < 0) != (denominator < 0), -size).otherwise(size)
 
 
 def js_round(value: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskweave.functions.vocab import LOG_LEVELS
-from taskweave.operators.common import as_timestamp, js_round
+from taskweave.operators.common import as_timestamp, half_up_percent, js_round
 
 NOW = dt.datetime(2025, 1, 15, tzinfo=dt.timezone.utc)
 LIFECYCLE = ("start", "step", "complete", "fail")
@@ -79,8 +79,7 @@ def run_summary(logs: DataFrame) -> DataFrame:
     written = F.col("created") + F.col("updated")
     rate = F.when(
         pages > 0,
-        F.round((written + F.col("skipped")).cast("decimal(38,4)") * 100
-                / pages.cast("decimal(38,4)"), 0).cast("bigint"),
+        half_up_percent(written + F.col("skipped"), pages),
     )
     alert = (
         F.when(F.col("errors") == 0, F.lit("none"))
@@ -95,22 +94,15 @@ def run_summary(logs: DataFrame) -> DataFrame:
 
 
 def format_duration(ms: Column) -> Column:
-    """``1d 2h 3m``, ``2h 3m``, ``3m 4s`` or ``4s`` by the largest unit."""
-    seconds = F.floor(ms / 1000)
-    minutes = F.floor(seconds / 60)
-    hours = F.floor(minutes / 60)
-    days = F.floor(hours / 24)
-
-    def s(c: Column) -> Column:
-        return c.cast("bigint").cast("string")
-
-    return (
-        F.when(days > 0, F.concat(s(days), F.lit("d "), s(hours % 24), F.lit("h "),
-                                  s(minutes % 60), F.lit("m")))
-        .when(hours > 0, F.concat(s(hours), F.lit("h "), s(minutes % 60), F.lit("m")))
-        .when(minutes > 0, F.concat(s(minutes), F.lit("m "), s(seconds % 60), F.lit("s")))
-        .otherwise(F.concat(s(seconds), F.lit("s")))
-    )
+    """A length of time in words such as ``1d 2h 3m`` or ``4s``: every unit
+    from the largest that fits down to minutes, and seconds below an hour."""
+    total = F.floor(ms / 1000)
+    units = {"d": (86400, None), "h": (3600, 24), "m": (60, 60)}
+    shown = [
+        F.when(total >= size, F.concat(F.floor(total / size) % (wrap or 2 ** 40), F.lit(unit)))
+        for unit, (size, wrap) in units.items()
+    ]
+    return F.concat_ws(" ", *shown, F.when(total < 3600, F.concat(total % 60, F.lit("s"))))
 
 
 def service_health(logs: DataFrame, now: dt.datetime | str = NOW) -> DataFrame:

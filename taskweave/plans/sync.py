@@ -20,6 +20,7 @@ the real outcomes of the same plan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from taskweave.functions.cleaning import clean_priority, clean_status, match_slot
 from taskweave.functions.dates import parse_day_text
 from taskweave.operators import capture, merge
-from taskweave.operators.common import as_timestamp
+from taskweave.operators.common import as_timestamp, half_up_percent
 from taskweave.operators.resolve import resolve_venture_column
 from taskweave.sources.change_feed import latest_versions
 from taskweave.session import materialize
@@ -165,8 +166,7 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
     return summary.withColumn(
         "success_rate",
         F.when(F.col("pages_processed") > 0,
-               F.round(ok.cast("decimal(38,4)") * 100
-                       / F.col("pages_processed").cast("decimal(38,4)"), 0).cast("bigint")),
+               half_up_percent(ok, F.col("pages_processed"))),
     ).withColumn(
         "alert",
         F.when(F.col("errors_count") == 0, F.lit("none"))
@@ -176,8 +176,10 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
 
 
 def commit_sync(store: TableStore, result: SyncResult, batch_id: str,
-                now: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """Write a pass's tables as one batch, the cursor last, and commit."""
+                now: dt.datetime | None = None,
+                more: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Write a pass's tables and ``more`` as one batch, the cursor last, and
+    commit."""
     tables = {
         "projects": result.state.projects,
         "milestones": result.state.milestones,
@@ -185,6 +187,7 @@ def commit_sync(store: TableStore, result: SyncResult, batch_id: str,
         "task_links": result.state.links,
         "writeback_outbox": result.writeback,
         "sync_outcomes": result.outcomes,
+        **(more or {}),
         "sync_state": result.cursor,
     }
     return store.commit(batch_id, tables, now)

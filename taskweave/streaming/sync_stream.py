@@ -1,13 +1,17 @@
 """The sync pass run continuously over newly landed export files.
 
 Each micro-batch of page versions goes through ``plans.sync.sync_batch``
-inside ``foreachBatch`` and is committed to a ``TableStore`` under the
-micro-batch id, the cursor last.  The stream's checkpoint records which
+inside ``foreachBatch`` and is committed to a ``TableStore`` under the ids of
+the stream and the micro-batch, the cursor last.  The stream's checkpoint records which
 files were consumed, so a stopped stream resumes where it left off; a
 micro-batch replayed after a failure finds its batch id already committed
-and writes nothing twice.  Versions older than the one already applied to a
-page (late exports) are skipped by the pass itself, and unchanged pages
-are skipped by their fingerprint, so an A -> B -> A edit still lands.
+and writes nothing twice.  A stream with a new checkpoint has an id of its own,
+so its batches are never taken for those of an earlier one.
+
+The store also keeps the newest version seen of every page, whatever became of
+it.  Older versions (late exports) are stale, also when the newer one was
+archived, skipped or failed.  Unchanged pages are skipped by their fingerprint,
+so an A -> B -> A edit still lands.
 """
 
 from __future__ import annotations
@@ -51,6 +55,23 @@ def current_cursor(store: TableStore, since: dt.datetime) -> dt.datetime:
     return row["c"] if row and row["c"] is not None else since
 
 
+def split_late(store: TableStore, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Versions of ``batch`` that are not older than the newest one seen of
+    their page, outcomes of pages that have only older ones, and the newest
+    versions seen so far (id, newest)."""
+    newest = batch.groupBy("id").agg(F.max("last_edited_time").alias("newest"))
+    seen = store.read("seen_versions")
+    if seen is None:
+        seen = newest.limit(0)
+    before = seen.withColumnRenamed("newest", "before")
+    late = F.coalesce(F.col("last_edited_time") < F.col("before"), F.lit(False))
+    fresh = batch.join(before, "id", "left").where(~late).select(batch.columns)
+    stale = newest.join(before, "id").where("newest < before").select(
+        "id", F.lit("stale").alias("outcome"), F.lit(None).cast("string").alias("detail"),
+        F.lit(None).cast("string").alias("task_id"))
+    return fresh, stale, seen.unionByName(newest).groupBy("id").agg(F.max("newest").alias("newest"))
+
+
 def start_sync_stream(spark: SparkSession, exports_path: str, store_root: str,
                       checkpoint_path: str, initial: HierarchyState, since: dt.datetime,
                       now: dt.datetime | None = None, available_now: bool = True,
@@ -65,19 +86,21 @@ def start_sync_stream(spark: SparkSession, exports_path: str, store_root: str,
     store = TableStore(spark, store_root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        key = f"{batch_id:012d}"
+        stream_id = spark.read.json(f"{checkpoint_path}/metadata").first()["id"]
+        key = f"{stream_id}-{batch_id:012d}"
         if store.is_committed(key):
             return
         clock = now or dt.datetime.now(dt.timezone.utc)
         state = current_state(store, initial)
         previous = current_cursor(store, since)
         # Files are tracked by the checkpoint, so late exports are read
-        # whole; the pass skips versions older than the applied ones, and
-        # the cursor only moves forward.
-        result = sync_batch(state, batch, since, clock)
+        # whole, and the cursor only moves forward.
+        fresh, stale, seen = split_late(store, batch)
+        result = sync_batch(state, fresh, since, clock)
         forward = result.cursor.withColumn(
             "last_synced_at", F.greatest(F.col("last_synced_at"), F.lit(previous)))
-        commit_sync(store, replace(result, cursor=forward), key, clock)
+        result = replace(result, cursor=forward, outcomes=result.outcomes.unionByName(stale))
+        commit_sync(store, result, key, clock, {"seen_versions": seen})
 
     reader = spark.readStream.schema(PAGE_VERSION_SCHEMA)
     if max_files_per_trigger:

@@ -9,6 +9,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from taskweave.functions import cleaning
 from taskweave.functions.cleaning import (
     canonical_slot_for_hash,
     clean_priority,
@@ -288,3 +289,10 @@ def test_fingerprint_escapes_control_characters_like_json_stringify(spark):
     expected = hashlib.sha256(
         json.dumps(fields, separators=(",", ":"), ensure_ascii=False).encode()).hexdigest()
     assert capture.page_fingerprint(_page(spark, props)).first()["hash"] == expected
+
+
+def test_only_emoji_are_stripped_from_slots(spark):
+    rows = spark.createDataFrame([("\u2600 Deep Work",), ("\u25cf Morning",), ("\u2713 Admin",), ("\u2192 Next",),
+                                  ("\U0001f680 3 # Admin",)], "slot string")
+    got = [r[0] for r in rows.select(cleaning.strip_slot_prefix("slot")).collect()]
+    assert got == ["Deep Work", "\u25cf Morning", "\u2713 Admin", "\u2192 Next", "Admin"]

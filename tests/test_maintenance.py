@@ -54,17 +54,27 @@ def test_insert_children_rejects_unknown_parents_and_duplicate_slugs(spark):
         ("acme", "Acme again", "work"),      # slug taken
         ("twin", "Twin A", "work"),
         ("twin", "Twin B", "work"),          # repeated in the batch
+        ("twin", "A Twin", "nowhere"),       # takes no turn
         ("lost", "Lost", "nowhere"),         # unknown parent
         ("orphan", "Orphan", None),          # parent required
     ], "slug string, name string, parent_slug string")
     accepted, rejected = maintenance.insert_children(
         children, _ventures(spark), domains, "parent_slug", "primary_domain_id", True)
-    assert [(r["slug"], r["primary_domain_id"]) for r in accepted.collect()] == [
-        ("newco", "d-work")]
+    assert sorted((r["name"], r["primary_domain_id"]) for r in accepted.collect()) == [
+        ("NewCo", "d-work"), ("Twin A", "d-work")]
     reasons = sorted((r["slug"], r["reason"]) for r in rejected.collect())
     assert reasons == [("acme", "duplicate_slug"), ("lost", "unknown_parent"),
                        ("orphan", "missing_parent"), ("twin", "duplicate_slug"),
-                       ("twin", "duplicate_slug")]
+                       ("twin", "unknown_parent")]
+
+
+def test_insert_projects_under_ventures(spark):
+    children = spark.createDataFrame([("Site", "acme"), ("Site", "acme"), ("Lost", "nowhere")],
+                                     "name string, venture string")
+    accepted, rejected = maintenance.insert_children(
+        children, children, _ventures(spark), "venture", "venture_id")
+    assert [r["name"] for r in accepted.collect()] == ["Site", "Site"]
+    assert [r["reason"] for r in rejected.collect()] == ["unknown_parent"]
 
 
 def test_conform_table_renames_defaults_and_drops(spark):

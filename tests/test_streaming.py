@@ -54,10 +54,36 @@ def test_sync_stream_late_file_and_restart(spark, scratch):
     start_sync_stream(spark, f"{exports}/*", store, ckpt, initial, since, NOW).awaitTermination()
     start_sync_stream(spark, f"{exports}/*", store, ckpt, initial, since, NOW).awaitTermination()
     outcomes = spark.read.parquet(f"{store}/sync_outcomes")
-    got = sorted((r["batch"], r["id"], r["outcome"]) for r in outcomes.collect())
+    got = sorted((int(r["batch"].rsplit("-", 1)[1]), r["id"], r["outcome"]) for r in outcomes.collect())
     assert got == [(0, "p1", "created"), (1, "p1", "stale"), (1, "p2", "created")]
     commits = spark.read.parquet(f"{store}/_commits")
     latest = commits.agg(F.max("batch_id")).first()[0]
     tasks = spark.read.parquet(f"{store}/tasks/batch={latest}")
     assert {r["title"] for r in tasks.collect()} == {"Title B", "Other"}
     assert commits.count() == 2
+
+
+def test_sync_stream_keeps_newer_archived_version_and_serves_new_checkpoints(spark, scratch):
+    exports, store = f"{scratch}/exports", f"{scratch}/store"
+    t, since, initial = NOW - dt.timedelta(days=2), NOW - dt.timedelta(days=7), _state(spark)
+
+    def land(name, *pages):
+        spark.createDataFrame(list(pages), PAGE_VERSION_SCHEMA).write.parquet(f"{exports}/{name}")
+
+    def sync(checkpoint, files="*"):
+        start_sync_stream(spark, f"{exports}/{files}", store, f"{scratch}/{checkpoint}", initial,
+                          since, NOW).awaitTermination()
+        rows = spark.read.parquet(f"{store}/sync_outcomes").collect()
+        return sorted((r["id"], r["outcome"]) for r in rows)
+
+    land("f1", _page("p1", t, "First"))
+    sync("one")
+    archived = _page("p1", t + dt.timedelta(hours=5), "Gone")
+    at = [f.name for f in PAGE_VERSION_SCHEMA].index("archived")
+    land("f2", (*archived[:at], True, *archived[at + 1:]))
+    sync("one")
+    land("f3", _page("p1", t + dt.timedelta(hours=2), "Late"))
+    assert sync("one")[-1] == ("p1", "stale")
+    # A second stream over the same store counts its batches from 0 again.
+    land("g1", _page("p9", t, "New"))
+    assert ("p9", "created") in sync("two", "g*")
