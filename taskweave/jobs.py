@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from taskweave.operators import audits, capture, kpis, reports, resolve, telemetry, vocabulary
 from taskweave.plans import bulk, purge, sync
-from taskweave.sources import change_feed, staging
+from taskweave.sources import change_feed, sinks, staging
 from taskweave.operators import maintenance, merge
 from taskweave.session import apply_sql_defaults, run_folder
 from taskweave.sources.catalog import Catalog
@@ -563,3 +563,33 @@ def sync_stream(spark: SparkSession, base_dir: str, since=SINCE, now=NOW) -> Dat
     return sync_streaming.run_sync_stream(
         spark, c.stream_path("page_versions"), f"{folder}/store", f"{folder}/checkpoint", _state(c),
         since, now)
+
+
+def alert_table_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The alert table after a feed has been appended twice, as when a job is
+    run again: every alert is there once."""
+    feed = telemetry.alert_feed(_cat(spark, base_dir).service_logs)
+    path = f"{run_folder(spark, 'alert-table')}/alerts"
+    for _ in range(2):
+        sinks.append_alerts(feed, path)
+    return spark.read.parquet(path).select(
+        F.col(sinks.ALERT_DAY).alias("day"), "log_id", "ts", "service", "level", "priority",
+        "status", "correlation_id")
+
+
+def legacy_page_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of the current pages in the older page layout."""
+    pages = change_feed.latest_versions(
+        _cat(spark, base_dir).legacy_page_versions, "1970-01-01", columns=("properties",))
+    return pages.select("id", capture.legacy_fingerprint_column().alias("hash"))
+
+
+def area_map_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules of the alias map that its rows break, or would break with the
+    areas that projects name added to it."""
+    c = _cat(spark, base_dir)
+    targets = ("domain_id", "venture_id")
+    offered = c.projects.select(F.col("area").alias("legacy_area_key"), *targets).distinct()
+    aliases = c.area_map.select(F.lit("area_map").alias("source"), "legacy_area_key", *targets).unionByName(
+        offered.select(F.lit("projects").alias("source"), "*"))
+    return audits.alias_violations(aliases, c.domains, c.ventures)

@@ -315,3 +315,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     for df in frames[1:]:
         out = out.unionByName(df)
     return out
+
+
+def alias_violations(aliases: DataFrame, domains: DataFrame, ventures: DataFrame) -> DataFrame:
+    """Alias rows (source, legacy_area_key, domain_id, venture_id) that break a
+    rule of the alias map, one row per rule broken: the key is set
+    (``missing_key``) and unique (``duplicate_key``), both references exist
+    (``unknown_domain``, ``unknown_venture``) and one of them is set
+    (``no_target``)."""
+    key, domain, venture = (F.col(c) for c in ("legacy_area_key", "domain_id", "venture_id"))
+    repeated = aliases.where(key.isNotNull()).groupBy("legacy_area_key").agg(
+        (F.count("*") > 1).alias("_repeated"))
+    checked = (
+        aliases.join(repeated, "legacy_area_key", "left")
+        .join(domains.select(F.col("id").alias("domain_id"), F.lit(True).alias("_domain")).distinct(),
+              "domain_id", "left")
+        .join(ventures.select(F.col("id").alias("venture_id"), F.lit(True).alias("_venture")).distinct(),
+              "venture_id", "left")
+    )
+    rules = F.array_compact(F.array(
+        F.when(key.isNull(), F.lit("missing_key")),
+        F.when(F.col("_repeated"), F.lit("duplicate_key")),
+        F.when(domain.isNotNull() & F.col("_domain").isNull(), F.lit("unknown_domain")),
+        F.when(venture.isNotNull() & F.col("_venture").isNull(), F.lit("unknown_venture")),
+        F.when(domain.isNull() & venture.isNull(), F.lit("no_target"))))
+    return checked.select(
+        "source", "legacy_area_key", "domain_id", "venture_id", F.explode(rules).alias("rule"))

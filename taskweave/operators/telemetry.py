@@ -55,7 +55,7 @@ def alert_feed(logs: DataFrame, min_level: str = "warn") -> DataFrame:
     icon = F.coalesce(*[F.when(level == k, F.lit(v)) for k, v in ALERT_ICON.items()],
                       F.lit(DEFAULT_ICON))
     return logs.where(F.coalesce(passes, F.lit(False))).select(
-        "log_id", "ts", "service", "level",
+        "log_id", "ts", "service", level.alias("level"),
         priority.alias("priority"),
         F.lit("Open").alias("status"),
         F.coalesce(F.col("correlation_id"), F.lit("N/A")).alias("correlation_id"),
@@ -223,34 +223,21 @@ def _lifecycle(logs: DataFrame) -> DataFrame:
     )
 
 
-def _first_starts(events: DataFrame) -> DataFrame:
-    order = F.struct(F.col("ts"), F.col("log_id"))
-    return events.where(F.col("event_kind") == "start").groupBy("operation_id").agg(
-        F.min_by(F.struct("ts", "log_id", "operation_type", "service", "context"), order)
-        .alias("s")
-    ).select(
-        "operation_id", F.col("s.ts").alias("start_ts"), F.col("s.log_id").alias("start_id"),
-        F.col("s.operation_type").alias("operation_type"), F.col("s.service").alias("service"),
-        F.col("s.context").alias("start_context"),
-    )
-
+def _placed(events: DataFrame) -> DataFrame:
+    """Events of operations that were started, each with its own place in time
+    (``at``) and those of the operation's first start and of the first end
+    after it (``begin``, ``end``).  Both windows share one shuffle."""
+    operation, kind = Window.partitionBy("operation_id"), F.col("event_kind")
+    placed = events.withColumn("at", F.struct("ts", "log_id")).withColumn(
+        "begin", F.min(F.when(kind == "start", F.col("at"))).over(operation))
+    ends = kind.isin("complete", "fail") & (F.col("at") > F.col("begin"))
+    return placed.where(F.col("begin").isNotNull()).withColumn(
+        "end", F.min(F.when(ends, F.col("at"))).over(operation))
 
-def _after(ts: str, log_id: str, ref_ts: str, ref_id: str) -> Column:
-    """(ts, log_id) strictly after (ref_ts, ref_id)."""
-    return (F.col(ts) > F.col(ref_ts)) | ((F.col(ts) == F.col(ref_ts)) & (F.col(log_id) > F.col(ref_id)))
 
-
-def _first_ends(events: DataFrame, starts: DataFrame) -> DataFrame:
-    ends = events.where(F.col("event_kind").isin("complete", "fail")).join(
-        starts.select("operation_id", "start_ts", "start_id"), "operation_id")
-    return ends.where(_after("ts", "log_id", "start_ts", "start_id")).groupBy(
-        "operation_id").agg(
-        F.min_by(F.struct("ts", "log_id", "event_kind", "context"),
-                 F.struct(F.col("ts"), F.col("log_id"))).alias("e")
-    ).select(
-        "operation_id", F.col("e.ts").alias("end_ts"), F.col("e.log_id").alias("end_id"),
-        F.col("e.event_kind").alias("end_kind"),
-    )
+def _value_at(place: str, column: str) -> Column:
+    """The column's value at the operation's begin or end."""
+    return F.first(F.when(F.col("at") == F.col(place), F.col(column)), ignorenulls=True)
 
 
 def operation_spans(logs: DataFrame) -> DataFrame:
@@ -261,27 +248,23 @@ def operation_spans(logs: DataFrame) -> DataFrame:
     or fail after it; events of operations never started, and events after
     the end, are ignored.
     """
-    events = _lifecycle(logs)
-    starts = _first_starts(events)
-    spans = starts.join(_first_ends(events, starts), "operation_id")
-    steps = (
-        events.where(F.col("event_kind") == "step")
-        .join(spans.select("operation_id", "start_ts", "start_id", "end_ts", "end_id"),
-              "operation_id")
-        .where(_after("ts", "log_id", "start_ts", "start_id")
-               & _after("end_ts", "end_id", "ts", "log_id"))
-        .groupBy("operation_id")
-        .agg(F.sort_array(F.collect_list(F.struct(
-            "ts", "log_id", "step_name",
-            millis_between(F.col("start_ts"), F.col("ts")).alias("offset_ms"),
-        ))).alias("ordered"))
-    )
+    step = F.when(
+        (F.col("event_kind") == "step") & (F.col("at") > F.col("begin")) & (F.col("at") < F.col("end")),
+        F.struct("ts", "log_id", "step_name",
+                 millis_between(F.col("begin.ts"), F.col("ts")).alias("offset_ms")))
+    spans = _placed(_lifecycle(logs)).where(F.col("end").isNotNull()).groupBy("operation_id").agg(
+        _value_at("begin", "operation_type").alias("operation_type"),
+        _value_at("begin", "service").alias("service"),
+        _value_at("begin", "context").alias("start_context"),
+        _value_at("end", "event_kind").alias("end_kind"),
+        F.min("begin.ts").alias("start_ts"), F.min("end.ts").alias("end_ts"),
+        F.sort_array(F.collect_list(step)).alias("ordered"))
     step_list = F.coalesce(
         F.transform("ordered", lambda s: F.struct(s["step_name"].alias("step_name"),
                                                   s["offset_ms"].alias("offset_ms"))),
         F.array().cast("array<struct<step_name:string,offset_ms:bigint>>"),
     )
-    return spans.join(steps, "operation_id", "left").select(
+    return spans.select(
         "operation_id", "operation_type", "service",
         F.col("start_ts").alias("started_at"),
         millis_between(F.col("start_ts"), F.col("end_ts")).alias("duration_ms"),
@@ -297,21 +280,13 @@ def operation_spans(logs: DataFrame) -> DataFrame:
 def active_operations(logs: DataFrame, now: dt.datetime | str = NOW) -> DataFrame:
     """Operations started and not ended by ``now``: time so far, steps
     completed after the start, and the start's context."""
-    events = _lifecycle(logs).where(F.col("ts") <= as_timestamp(now))
-    starts = _first_starts(events)
-    ended = _first_ends(events, starts).select("operation_id")
-    open_ops = starts.join(ended, "operation_id", "left_anti")
-    steps = (
-        events.where(F.col("event_kind") == "step")
-        .join(open_ops.select("operation_id", "start_ts", "start_id"), "operation_id")
-        .where(_after("ts", "log_id", "start_ts", "start_id"))
-        .groupBy("operation_id").agg(F.count(F.lit(1)).alias("steps_completed"))
-    )
-    return open_ops.join(steps, "operation_id", "left").select(
-        "operation_id", "operation_type",
-        millis_between(F.col("start_ts"), as_timestamp(now)).alias("duration_ms"),
-        F.coalesce(F.col("steps_completed"), F.lit(0).cast("bigint")).alias("steps_completed"),
-        F.col("start_context").alias("context"),
+    events = _placed(_lifecycle(logs).where(F.col("ts") <= as_timestamp(now)))
+    after = (F.col("event_kind") == "step") & (F.col("at") > F.col("begin"))
+    return events.where(F.col("end").isNull()).groupBy("operation_id").agg(
+        _value_at("begin", "operation_type").alias("operation_type"),
+        millis_between(F.min("begin.ts"), as_timestamp(now)).alias("duration_ms"),
+        F.count_if(after).alias("steps_completed"),
+        _value_at("begin", "context").alias("context"),
     )
 
 

@@ -167,3 +167,15 @@ def test_issue_summary_matches_brute_force(spark, small_dir, odd_dir, folder):
         samples = list(row["samples"])
         assert len(samples) == len(set(samples)) == min(5, len(items[issue]))
         assert set(samples) <= set(items[issue])
+
+
+def test_alias_violations_lists_every_broken_rule(spark):
+    ids = spark.createDataFrame([("d",), ("v",)], "id string")
+    rows = [("m", "a", "d", None), ("m", "b", None, None), ("p", "a", "gone", "v"), ("p", None, "d", "gone"),
+            ("p", None, "d", "v"), ("p", "A", "d", "v")]
+    aliases = spark.createDataFrame(rows, "source string, legacy_area_key string, domain_id string, venture_id string")
+    got = sorted((r["source"], r["legacy_area_key"] or "", r["rule"])
+                 for r in audits.alias_violations(aliases, ids, ids).collect())
+    assert got == [("m", "a", "duplicate_key"), ("m", "b", "no_target"), ("p", "", "missing_key"),
+                   ("p", "", "missing_key"), ("p", "", "unknown_venture"), ("p", "a", "duplicate_key"),
+                   ("p", "a", "unknown_domain")]
