@@ -19,9 +19,12 @@ from taskweave.sources import change_feed, sinks, staging
 from taskweave.operators import maintenance, merge
 from taskweave.session import apply_sql_defaults, run_folder
 from taskweave.sources.catalog import Catalog
+from taskweave.sources.store import TableStore
 from taskweave.streaming import alerts, sync_stream as sync_streaming
 
 AS_OF = dt.date(2025, 1, 15)
+#: Cursor of the sync before its first daily pass.
+SINCE_TIME = dt.datetime(2025, 1, 8)
 
 
 def _cat(spark: SparkSession, base_dir: str) -> Catalog:
@@ -593,3 +596,23 @@ def area_map_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     aliases = c.area_map.select(F.lit("area_map").alias("source"), "legacy_area_key", *targets).unionByName(
         offered.select(F.lit("projects").alias("source"), "*"))
     return audits.alias_violations(aliases, c.domains, c.ventures)
+
+
+def resumed_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily sync passes that each start at the cursor the one before stored,
+    and what became of every page they took."""
+    c = _cat(spark, base_dir)
+    store = TableStore(spark, run_folder(spark, "resumed-sync"))
+    first, since, passes = dt.datetime(2025, 1, 9), SINCE_TIME, None
+    for day in range(8):
+        now = first + dt.timedelta(days=day)
+        start = sync.current_cursor(store, since)
+        landed = c.page_versions.where(F.col("exported_at") <= F.lit(now))
+        sync.resume_sync(store, _state(c), landed, now, start)
+        named = F.when(F.col("outcome") == "skipped", F.col("detail")).when(
+            F.col("outcome") == "error", F.lit("failed")).otherwise(F.col("outcome"))
+        outcomes = store.read("sync_outcomes").select(
+            F.lit(now).alias("pass_time"), F.lit(start).alias("since"),
+            F.col("id").alias("page_id"), named.alias("outcome"))
+        passes = outcomes if passes is None else passes.unionByName(outcomes)
+    return passes

@@ -83,8 +83,13 @@ def _task_rows(pages: DataFrame) -> DataFrame:
 
 
 def sync_batch(state: HierarchyState, versions: DataFrame, since: dt.datetime | str,
-               now: dt.datetime | str, source: str = "pages") -> SyncResult:
-    """Run one sync pass of ``versions`` (page versions) over ``state``."""
+               now: dt.datetime | str, source: str = "pages",
+               skip_stale: bool = True) -> SyncResult:
+    """Run one sync pass of ``versions`` (page versions) over ``state``.
+
+    ``skip_stale`` leaves out versions older than the one their link names.
+    Turn it off where ``versions`` is the whole feed up to now, whose newest
+    version of a page is the right one by itself."""
     current = latest_versions(versions, since, columns=("properties",)).withColumn(
         "hash", capture.fingerprint_column())
     flat = capture.flatten_pages(current, keep=("id", "last_edited_time", "hash"))
@@ -92,7 +97,7 @@ def sync_batch(state: HierarchyState, versions: DataFrame, since: dt.datetime |
     # One join with the links decides both "already synced" and "stale".
     checked = capture.detect_changes(routed, state.links, carry=("source_edited_at",))
     classified = materialize(
-        checked.withColumn("stale", merge.is_stale()).drop("source_edited_at"))
+        checked.withColumn("stale", merge.is_stale() & F.lit(skip_stale)).drop("source_edited_at"))
 
     candidates = classified.where(
         F.col("skip_reason").isNull() & ~F.col("already_synced") & ~F.col("stale"))
@@ -191,3 +196,41 @@ def commit_sync(store: TableStore, result: SyncResult, batch_id: str,
         "sync_state": result.cursor,
     }
     return store.commit(batch_id, tables, now)
+
+
+def current_state(store: TableStore, initial: HierarchyState) -> HierarchyState:
+    """The newest committed tables, falling back to ``initial``."""
+    def pick(name: str, fallback: DataFrame) -> DataFrame:
+        found = store.read(name)
+        return fallback if found is None else found
+
+    return HierarchyState(
+        domains=initial.domains, ventures=initial.ventures,
+        projects=pick("projects", initial.projects),
+        milestones=pick("milestones", initial.milestones),
+        tasks=pick("tasks", initial.tasks),
+        links=pick("task_links", initial.links),
+    )
+
+
+def current_cursor(store: TableStore, since: dt.datetime) -> dt.datetime:
+    """The committed cursor, or ``since`` before the first batch (a tiny
+    one-row read)."""
+    cursor = store.read("sync_state")
+    if cursor is None:
+        return since
+    row = cursor.agg(F.max("last_synced_at").alias("c")).first()
+    return row["c"] if row and row["c"] is not None else since
+
+
+def resume_sync(store: TableStore, initial: HierarchyState, versions: DataFrame,
+                now: dt.datetime, since: dt.datetime | None = None) -> SyncResult:
+    """Run a pass from where the last one stopped and commit it.
+
+    It starts at ``since`` if given, else at the cursor in ``store``, else one
+    hour before ``now``; the tables are those that the last pass left, or
+    ``initial`` before the first.  ``versions`` is the whole feed so far."""
+    start = since or current_cursor(store, now - dt.timedelta(hours=1))
+    result = sync_batch(current_state(store, initial), versions, start, now, skip_stale=False)
+    commit_sync(store, result, f"pass-{now:%Y%m%dT%H%M%S}", now)
+    return result

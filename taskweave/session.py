@@ -96,9 +96,16 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    delete_at_exit(spark, path)
     return spark.read.parquet(path)
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this session has written when its JVM ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's streaming checkpoint and output, under
     the shared checkpoint folder.  In a local session without one, a new

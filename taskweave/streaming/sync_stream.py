@@ -23,38 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from taskweave.plans.sync import HierarchyState, commit_sync, sync_batch
+from taskweave.plans.sync import (
+    HierarchyState, commit_sync, current_cursor, current_state, sync_batch,
+)
 from taskweave.sources.change_feed import PAGE_VERSION_SCHEMA
 from taskweave.sources.store import TableStore
 
-STATE_TABLES = ("projects", "milestones", "tasks", "task_links")
-
-
-def current_state(store: TableStore, initial: HierarchyState) -> HierarchyState:
-    """The newest committed tables, falling back to ``initial``."""
-    def pick(name: str, fallback: DataFrame) -> DataFrame:
-        found = store.read(name)
-        return fallback if found is None else found
-
-    return HierarchyState(
-        domains=initial.domains, ventures=initial.ventures,
-        projects=pick("projects", initial.projects),
-        milestones=pick("milestones", initial.milestones),
-        tasks=pick("tasks", initial.tasks),
-        links=pick("task_links", initial.links),
-    )
-
-
-def current_cursor(store: TableStore, since: dt.datetime) -> dt.datetime:
-    """The committed cursor, or ``since`` before the first batch (a tiny
-    one-row read)."""
-    cursor = store.read("sync_state")
-    if cursor is None:
-        return since
-    row = cursor.agg(F.max("last_synced_at").alias("c")).first()
-    return row["c"] if row and row["c"] is not None else since
-
-
 def split_late(store: TableStore, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Versions of ``batch`` that are not older than the newest one seen of
     their page, outcomes of pages that have only older ones, and the newest

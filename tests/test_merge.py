@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from taskweave.operators import merge, resolve
 from taskweave.plans import bulk
-from taskweave.plans.sync import HierarchyState, commit_sync, sync_batch
+from taskweave.plans.sync import HierarchyState, commit_sync, resume_sync, sync_batch
 from taskweave.sources import staging
 from taskweave.sources.change_feed import PAGE_VERSION_SCHEMA
 from taskweave.sources.schemas import TASKS_DDL
@@ -275,3 +275,19 @@ def test_merge_overwrites_nulls_and_keeps_identity(spark):
     assert again["external_hash"] == link["external_hash"] != task["external_hash"]
     outcome = second.outcomes.first()
     assert (outcome["outcome"], outcome["task_id"]) == ("updated", task["id"])
+
+
+def test_resumed_sync_starts_at_the_stored_cursor(spark, scratch):
+    store, initial = TableStore(spark, scratch), _state(spark)
+    early = _page("p1", NOW - dt.timedelta(minutes=30), "First")
+    before = _page("p0", NOW - dt.timedelta(hours=2), "Before the hour")
+    feed = spark.createDataFrame([early, before], PAGE_VERSION_SCHEMA)
+    taken = resume_sync(store, initial, feed, NOW).outcomes
+    assert {r["id"] for r in taken.collect()} == {"p1"}
+    later = _page("p2", NOW - dt.timedelta(minutes=20), "Second")
+    feed = spark.createDataFrame([early, before, later], PAGE_VERSION_SCHEMA)
+    resume_sync(store, initial, feed, NOW + dt.timedelta(days=1))
+    got = {r["id"]: r["outcome"] for r in store.read("sync_outcomes").collect()}
+    # The feed still shows p1 without its Linked mark, so it is written again.
+    assert got == {"p1": "updated", "p2": "created"}
+    assert store.read("tasks").where("page_id IN ('p1', 'p2')").count() == 2
