@@ -10,9 +10,6 @@ from __future__ import annotations
 # Canonical task statuses.
 STATUSES = ("To Do", "In Progress", "Done", "On Hold")
 
-# Priorities, most urgent first.
-PRIORITIES = ("P0", "P1", "P2", "P3")
-
 # Status spellings that mean a task is finished.
 DONE_STATUSES = ("Done", "✅ Done", "completed")
 

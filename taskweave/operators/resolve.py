@@ -63,12 +63,12 @@ def resolve_venture(texts: DataFrame, ventures: DataFrame, column: str = "ventur
 def resolve_venture_column(df: DataFrame, ventures: DataFrame, column: str,
                            domains: DataFrame | None = None) -> DataFrame:
     """``df`` plus venture_id, domain_id and error for its ``column`` text;
-    ``domains`` turns on the domain-name fallback."""
+    ``domains`` turns on the domain-name fallback.  NULL text is not found."""
     keys = venture_keys(ventures, domains).select(
         "key", F.col("id").alias("venture_id"), "domain_id")
     joined = df.withColumn("key", F.lower(F.col(column))).join(keys, "key", "left").drop("key")
     message = "Venture not found: " if domains is None else "Venture or domain not found: "
-    error = F.when(F.col("venture_id").isNull(), F.concat(F.lit(message), F.col(column)))
+    error = F.when(F.col("venture_id").isNull(), F.concat(F.lit(message), F.coalesce(F.col(column), F.lit(""))))
     return joined.withColumn("error", error)
 
 
