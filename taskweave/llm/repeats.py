@@ -3,11 +3,19 @@
 A byte goes if some string of ``LENGTH`` bytes over it also starts in a document
 with a smaller id.  Every such string has an anchor, the smallest hash of the
 short grams inside it; equal strings have equal anchors.  Neighbouring strings
-with one anchor form a piece of text.  A first pass over the corpus finds the
-anchors that occur more than once, and those whose pieces differ.  A second
-pass reports the pieces of repeated anchors, whole where all pieces of an anchor
-are equal and string by string where they differ; the smallest document with
-each of them then tells what to remove.
+with one anchor form a piece of text.
+
+* A first pass over the corpus finds the anchors that occur more than once.
+* A second pass sends their pieces to where equal anchors meet.  All of a piece
+  goes from every document but the first that has it.  Pieces that share an
+  anchor and yet differ carry their text; only the first document with each of
+  them is compared string by string.
+* The stretches found are then cut out of the texts.
+
+Pieces that repeat among neighbouring texts are settled before they are sent, so
+a passage that fills the corpus arrives once per group of texts.  Anchors with
+very many different pieces are not gathered: their strings are sent one by one,
+each to a place of its own.
 """
 
 from __future__ import annotations
@@ -19,18 +27,69 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskweave.llm.text import BYTE_CODES, chunks, constants, mix, prefix_hashes, raw_bytes, span_hashes
-from taskweave.session import materialize
+from taskweave.llm.text import BYTE_CODES, chunks, prefix_hashes, raw_bytes, runs, span_hashes
 
 #: Bytes of a repeated string, and of the grams that anchors are taken from.
 LENGTH, GRAM = 50, 20
-#: Slots (as a power of two) of the tables of repeated anchors.  Their size is
-#: fixed; fuller tables only let more pieces through to the exact comparison.
+#: Most strings in a piece.  Only text that repeats within itself has longer runs
+#: of one anchor.
+MOST = LENGTH - GRAM + 1
+#: Slots (as a power of two) of the table of repeated anchors.  Its size is
+#: fixed; a fuller table only lets more pieces through to the exact comparison.
 SLOT_BITS = 27
-#: Chunks of text whose anchors are sent on together.
+#: Bits kept of the hashes of anchors and of pieces.  Equal pieces agree in both.
+KEY_BITS = 40
+#: Chunks of text that are sent on together.
 TOGETHER = 8
+#: Different pieces from which on the strings of an anchor are sent one by one.
+CROWD = 50_000
+
+#: What the table says of an anchor.
+_ONCE, _SAME, _MIXED, _CROWDED = range(4)
+#: Bytes of each number sent for a piece: anchor, hash, text, start, strings.
+_WIDTHS = (5, 5, 4, 4, 1)
+#: Marks a piece that carries its text, beside the number of its strings.
+_CARRIES = 128
+
+
+def _pack(columns: list[np.ndarray], widths: tuple[int, ...]) -> bytes:
+    """The low bytes of whole numbers, all first bytes before all second ones:
+    sorted and small numbers then compress well."""
+    return b"".join(np.ascontiguousarray(c, "<u8").view(np.uint8).reshape(-1, 8)[:, :w].T.tobytes()
+                    for c, w in zip(columns, widths))
+
+
+def _unpack(data: bytes, widths: tuple[int, ...]) -> list[np.ndarray]:
+    table, columns, at = np.frombuffer(data, np.uint8).reshape(sum(widths), -1), [], 0
+    for w in widths:
+        column = np.zeros((table.shape[1], 8), np.uint8)
+        column[:, :w] = table[at:at + w].T
+        columns.append(column.view("<u8").ravel().astype(np.int64))
+        at += w
+    return columns
+
+
+def _key(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers from each start on, as many as its size."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
 
-_WHOLE, _SINGLE = constants(2, seed=20)
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether a row differs from the one before it."""
+    new = np.ones(len(columns[0]), bool)
+    if len(new):
+        new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
+
+
+def _later(group: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Whether each row's rank is above the smallest one of its group; rows are
+    sorted by group and rank, and ``group`` marks where groups begin."""
+    return rank > rank[group][np.cumsum(group) - 1]
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -56,31 +115,35 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     # A text of its own begins at each offset, also between valid strings.
     change[offsets[offsets < size]] = True
     first = np.flatnonzero(change)
-    last = np.append(first[1:], size) - 1
-    keep = inside[first]
-    return sums, low[first[keep]], first[keep], last[keep]
+    sizes = np.diff(first, append=size)[inside[first]]
+    first = first[inside[first]]
+    parts = -(-sizes // MOST)
+    last = np.repeat(first + sizes, parts) - 1
+    first = np.repeat(first, parts) + MOST * _ranges(np.zeros(len(parts), np.int64), parts)
+    return sums, low[first], first, np.minimum(first + MOST - 1, last)
 
 
 def _send_anchors(parts: int):
     """Anchors with the hash of their piece, packed by part of the hash range.
     More than two equal ones tell no more than two do."""
     def pack(found: list[np.ndarray]) -> pa.RecordBatch:
-        rows = np.concatenate(found)
-        rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-        third = np.zeros(len(rows), bool)
-        third[2:] = (rows[2:] == rows[:-2]).all(axis=1)
-        rows = rows[~third]
-        cuts = np.searchsorted(rows[:, 0] >> np.uint64(64 - SLOT_BITS),
-                               np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << SLOT_BITS) // parts))
+        anchor, piece = np.concatenate(found, axis=1)
+        order = np.lexsort((piece, anchor))
+        anchor, piece = anchor[order], piece[order]
+        new = _changes(anchor, piece)
+        keep = new.copy()
+        keep[1:] |= new[:-1]
+        anchor, piece = anchor[keep], piece[keep]
+        cuts = np.searchsorted(anchor, np.arange(parts + 1) * ((1 << KEY_BITS) // parts))
         return pa.RecordBatch.from_pydict({
             "part": np.arange(parts, dtype=np.int32),
-            "anchors": pa.array([rows[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+            "anchors": pa.array([_pack([anchor[a:b], piece[a:b]], _WIDTHS[:2]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[np.ndarray] = []
         for batch in chunks(batches):
             sums, anchors, first, last = _pieces(*raw_bytes(batch.column("text")))
-            found.append(np.stack([anchors, span_hashes(sums, first, last + LENGTH)], axis=1))
+            found.append(np.stack([_key(anchors), _key(span_hashes(sums, first, last + LENGTH))]))
             if len(found) == TOGETHER:
                 yield pack(found)
                 found = []
@@ -90,107 +153,210 @@ def _send_anchors(parts: int):
     return scan
 
 
-def _mark_slots(parts: int):
-    """Bit tables of the anchors of one part: repeated, and with pieces that differ."""
+def _mark_slots(parts: int, crowd: int):
+    """The table of one part of the anchors, as the low and the high bits."""
     size = (1 << SLOT_BITS) // parts
 
     def mark(table: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(table.column("anchors").to_pylist()), np.uint64).reshape(-1, 2)
-        rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-        slots = (rows[:, 0] >> np.uint64(64 - SLOT_BITS)).astype(np.int64) % size
-        again = rows[1:, 0] == rows[:-1, 0]
-        tables = []
-        for chosen in (again, again & (rows[1:, 1] != rows[:-1, 1])):
-            bits = np.zeros(size, bool)
-            bits[slots[1:][chosen]] = True
-            tables.append(np.packbits(bits).tobytes())
-        return pa.table({"part": table.column("part")[:1], "repeated": pa.array([tables[0]], pa.binary()),
-                         "mixed": pa.array([tables[1]], pa.binary())})
+        anchor, piece = np.concatenate([_unpack(x, _WIDTHS[:2]) for x in table.column("anchors").to_pylist()], axis=1)
+        order = np.lexsort((piece, anchor))
+        anchor, piece = anchor[order], piece[order]
+        slots = (anchor >> (KEY_BITS - SLOT_BITS)) % size
+        new, other = _changes(anchor), _changes(anchor, piece)
+        state = np.full(size, _ONCE, np.uint8)
+        state[slots[~new]] = _SAME
+        state[slots[~new & other]] = _MIXED
+        if len(anchor):
+            first = np.flatnonzero(new)
+            state[slots[first[np.add.reduceat(other.astype(np.int64), first) > crowd]]] = _CROWDED
+        return pa.table({"part": table.column("part")[:1], "low": pa.array([np.packbits(state & 1).tobytes()], pa.binary()),
+                         "high": pa.array([np.packbits(state >> 1).tobytes()], pa.binary())})
 
     return mark
 
 
-def _send_pieces(repeated: bytes, mixed: bytes):
-    tables = [np.frombuffer(x, np.uint8) for x in (repeated, mixed)]
+def _owners(doc_ids: pa.Array, text_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of each row's id, and the first row with the same id and text."""
+    rank = np.unique(doc_ids.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+    order = np.lexsort((text_ids, rank))
+    new = _changes(rank[order], text_ids[order])
+    row = np.empty(len(order), np.int64)
+    row[order] = order[new][np.cumsum(new) - 1]
+    return rank, row
+
+
+def _send_pieces(low: bytes, high: bytes, parts: int):
+    """Pieces of repeated anchors, packed by part of the hash range."""
+    bits = [np.frombuffer(x, np.uint8) for x in (low, high)]
+
+    def find(batch: pa.RecordBatch) -> np.ndarray:
+        """Anchor, hash, text, place in the batch, strings and state of each piece."""
+        data, offsets = raw_bytes(batch.column("text"))
+        sums, anchors, first, last = _pieces(data, offsets)
+        key = _key(anchors)
+        slots = key >> (KEY_BITS - SLOT_BITS)
+        one, two = ((b[slots >> 3] >> (7 - (slots & 7))) & 1 for b in bits)
+        state, sizes = one + 2 * two, last - first + 1
+        # Strings of crowded anchors go singly, by their own hashes.
+        crowded, known = state == _CROWDED, (state == _SAME) | (state == _MIXED)
+        single = _ranges(first[crowded], sizes[crowded])
+        start = np.concatenate([first[known], single])
+        sizes = np.concatenate([sizes[known], np.ones(len(single), np.int64)])
+        hashes = span_hashes(sums, start, start + sizes + LENGTH - 1)
+        key = np.concatenate([key[known], _key(hashes[known.sum():])])
+        state = np.concatenate([state[known], np.full(len(single), _SAME)])
+        piece = (hashes & np.uint64((1 << KEY_BITS) - 1)).astype(np.int64)
+        return np.stack([key, piece, np.searchsorted(offsets, start, "right") - 1, start, sizes, state])
+
+    def pack(held: list[pa.RecordBatch], found: list[np.ndarray], number: int) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        data, offsets = raw_bytes(table.column("text"))
+        doc_ids, text_ids = table.column("doc_id").combine_chunks(), table.column("text_id").to_numpy()
+        rows = np.cumsum([0] + [b.num_rows for b in held])
+        for part, row in zip(found, rows):
+            part[2] += row
+            part[3] += offsets[row]
+        key, piece, text, start, sizes, state = np.concatenate(found, axis=1)
+        rank, row = _owners(doc_ids, text_ids)
+        place, text = start - offsets[text], row[text]
+        order = np.lexsort((place, text, rank[text], piece, key))
+        order = order[_changes(key[order], piece[order], text[order], place[order])]
+        later = _later(_changes(key[order], piece[order]), rank[text[order]])
+        settled, order = order[later], order[~later]
+        settled = settled[np.lexsort((place[settled], text[settled]))]
+        cuts = np.searchsorted(key[order], np.arange(parts + 1) * ((1 << KEY_BITS) // parts))
+        out: dict[str, list] = {k: [] for k in ("part", "settled", "doc_ids", "text_ids", "pieces", "content")}
+        for n, some in [*enumerate(order[a:b] for a, b in zip(cuts, cuts[1:])), (number % parts, settled)]:
+            if not len(some):
+                continue
+            used, owner = np.unique(text[some], return_inverse=True)
+            done = some is settled
+            carries = some[(state[some] == _MIXED) & (not done)]
+            out["part"].append(n)
+            out["settled"].append(done)
+            out["doc_ids"].append(doc_ids.take(pa.array(used)).to_pylist())
+            out["text_ids"].append(text_ids[used])
+            out["pieces"].append(_pack(
+                [key[some] * (not done), piece[some] * (not done), owner, place[some],
+                 sizes[some] + _CARRIES * ((state[some] == _MIXED) & (not done))], _WIDTHS))
+            out["content"].append(data[_ranges(start[carries], sizes[carries] + LENGTH - 1)].tobytes())
+        return pa.RecordBatch.from_pydict(out, schema=pa.schema({
+            "part": pa.int32(), "settled": pa.bool_(), "doc_ids": pa.list_(doc_ids.type),
+            "text_ids": pa.list_(pa.int64()), "pieces": pa.binary(), "content": pa.binary()}))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, found, number = [], [], 0
         for batch in chunks(batches):
-            offsets = raw_bytes(batch.column("text"))[1]
-            sums, anchors, first, last = _pieces(*raw_bytes(batch.column("text")))
-            slots = (anchors >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-            again, differ = ((t[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1 for t in tables)
-            whole, parts = again & ~differ, np.flatnonzero(differ)
-            sizes = last[parts] - first[parts] + 1
-            single = np.repeat(first[parts] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            start = np.concatenate([first[whole], single])
-            end = np.concatenate([last[whole], single]) + LENGTH
-            piece = span_hashes(sums, start, end)
-            piece[:whole.sum()] ^= _WHOLE
-            piece[whole.sum():] ^= _SINGLE
-            order = np.argsort(start, kind="stable")
-            start, end, piece = start[order], end[order], piece[order]
-            owner = np.searchsorted(offsets, start, "right") - 1
-            zero = offsets[owner]
-            rows = pa.StructArray.from_arrays(
-                [pa.array(mix(piece).view(np.int64)), pa.array(start - zero), pa.array(end - zero)], ["piece", "start", "end"])
-            cuts = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "text_id": batch.column("text_id"),
-                "pieces": pa.ListArray.from_arrays(pa.array(cuts), rows)})
+            held.append(batch)
+            found.append(find(batch))
+            if len(held) == TOGETHER:
+                yield pack(held, found, number)
+                held, found, number = [], [], number + 1
+        if held:
+            yield pack(held, found, number)
 
     return scan
 
 
+def _compare(table: pa.Table) -> pa.Table:
+    """The stretches to remove, by text, as start * 2**31 + end."""
+    doc_ids = table.column("doc_ids").combine_chunks().flatten()
+    text_ids = table.column("text_ids").combine_chunks().flatten().to_numpy()
+    rank, row = _owners(doc_ids, text_ids)
+    blocks = [_unpack(x, _WIDTHS) for x in table.column("pieces").to_pylist()]
+    lengths = [len(b[0]) for b in blocks]
+    key, piece, text, start, sizes = np.concatenate(blocks, axis=1)
+    known = np.cumsum([0] + [len(x) for x in table.column("doc_ids").to_pylist()])[:-1]
+    text = row[text + np.repeat(known, lengths)]
+    settled = np.repeat(table.column("settled").to_numpy(), lengths)
+    carries, sizes = sizes >= _CARRIES, sizes % _CARRIES
+    content = np.frombuffer(b"".join(table.column("content").to_pylist()), np.uint8)
+    room = np.where(carries, sizes + LENGTH - 1, 0)
+    at = np.cumsum(room) - room
+
+    # Whole pieces: all but the first document's.
+    order = np.flatnonzero(~settled)
+    order = order[np.lexsort((rank[text[order]], piece[order], key[order]))]
+    new = _changes(key[order], piece[order])
+    later = _later(new, rank[text[order]])
+    whole = np.concatenate([np.flatnonzero(settled), order[later]])
+
+    # The first document's pieces: those strings that an earlier one has in another piece.
+    lead = order[new]
+    number = (np.cumsum(new) - 1)[~later & carries[order]]
+    mine = order[~later & carries[order]]
+    counts = np.where(carries[lead], sizes[lead], 0)
+    string = _ranges(at[lead], counts)
+    hashes = span_hashes(prefix_hashes(BYTE_CODES[content]), string, string + LENGTH)
+    ranks = np.repeat(rank[text[lead]], counts)
+    order = np.lexsort((ranks, hashes))
+    gone = np.zeros(len(string), bool)
+    gone[order] = _later(_changes(hashes[order]), ranks[order])
+    ends = np.cumsum(counts)
+    a, b = runs(gone, np.append(0, ends))
+    of = np.searchsorted(ends, a, "right")
+    a, b = a - (ends - counts)[of], b - (ends - counts)[of]
+    low, high = np.searchsorted(of, number), np.searchsorted(of, number, "right")
+    run, mine = _ranges(low, high - low), np.repeat(mine, high - low)
+
+    text = np.concatenate([text[whole], text[mine]])
+    first = np.concatenate([start[whole], start[mine] + a[run]])
+    last = np.concatenate([start[whole] + sizes[whole], start[mine] + b[run]]) + LENGTH - 1
+    order = np.lexsort((first, text))
+    used = np.flatnonzero(_changes(text[order]))
+    return pa.table({
+        "doc_id": doc_ids.take(pa.array(text[order[used]])), "text_id": text_ids[text[order[used]]],
+        "spans": pa.ListArray.from_arrays(pa.array(np.append(used, len(order)).astype(np.int32)),
+                                          pa.array((first << 31 | last)[order]))})
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the marked stretches out of every text."""
     for batch in batches:
         spans, kept, sizes = [], [], []
-        for i in range(batch.num_rows):
-            text = (batch.column("text")[i].as_py() or "").encode()
-            merged: list[list[int]] = []
-            for x in batch.column("found")[i].as_py() or []:
-                if merged and x["start"] <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], x["end"])
-                else:
-                    merged.append([x["start"], x["end"]])
-            edges = [0, *(e for span in merged for e in span), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+        for text, found in zip(batch.column("text"), batch.column("found")):
+            data = (text.as_py() or "").encode()
+            found = np.array(found.as_py() or [], np.int64)
+            start, end = found >> 31, np.maximum.accumulate(found & (1 << 31) - 1)
+            gap = np.flatnonzero(start[1:] > end[:-1])
+            merged = list(zip(start[np.append(0, gap + 1)].tolist(), end[np.append(gap, -1)].tolist())) if len(found) else []
+            edges = [0, *(e for span in merged for e in span), len(data)]
+            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
             spans.append([{"start": a, "end": b} for a, b in merged])
-            sizes.append(len(text))
+            sizes.append(len(data))
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()),
             "removed": pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}.items()))),
             "kept": pa.array(kept, pa.binary())})
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Take text that an earlier document has out of ``docs`` (doc_id, text).
 
     Returns doc_id, n_bytes (of the text in UTF-8), removed (the stretches taken
     out: start and end byte) and kept (the bytes that are left).  Strings are
     compared on the input, so a passage stays only in the document with the
     smallest id, and rows with equal ids take nothing from each other.  NULL is
-    empty; texts shorter than ``LENGTH`` bytes stay whole.
+    empty; texts shorter than ``LENGTH`` bytes and those without an id stay whole.
+    The strings of anchors with more than ``crowd`` different pieces are compared
+    one by one, which changes the spread of the work but not the result.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+    named = docs.where("doc_id IS NOT NULL")
     parts = 1 << max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1, 1).bit_length()
     tables = (
-        docs.select("text").mapInArrow(_send_anchors(parts), "part int, anchors binary")
-        .groupBy("part").applyInArrow(_mark_slots(parts), "part int, repeated binary, mixed binary")
+        named.select("text").mapInArrow(_send_anchors(parts), "part int, anchors binary")
+        .groupBy("part").applyInArrow(_mark_slots(parts, crowd), "part int, low binary, high binary")
         .orderBy("part").collect()
     )
-    repeated, mixed = (b"".join(bytes(r[c]) for r in tables) for c in ("repeated", "mixed"))
-    if not tables:
-        repeated = mixed = bytes(1 << SLOT_BITS - 3)
-    pieces = materialize(docs.mapInArrow(
-        _send_pieces(repeated, mixed),
-        f"doc_id {id_type}, text_id long, pieces array<struct<piece: long, start: long, end: long>>",
-    ).select("doc_id", "text_id", F.inline("pieces")))
-    firsts = pieces.groupBy("piece").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    low, high = (b"".join(bytes(r[c]) for r in tables) or bytes(1 << SLOT_BITS - 3) for c in ("low", "high"))
     found = (
-        pieces.join(firsts.where("first_id < last_id"), "piece").where("first_id < doc_id")
-        .groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
+        named.mapInArrow(_send_pieces(low, high, parts), f"part int, settled boolean, doc_ids array<{id_type}>, "
+                         "text_ids array<long>, pieces binary, content binary")
+        .groupBy("part").applyInArrow(_compare, f"doc_id {id_type}, text_id long, spans array<long>")
+        .select("doc_id", "text_id", F.explode("spans").alias("span"))
+        .groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_set("span")).alias("found"))
     )
     return docs.join(found, ["doc_id", "text_id"], "left").select("doc_id", "text", "found").mapInArrow(
         _cut, f"doc_id {id_type}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
