@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskweave.llm.text import BYTE_CODES, chunks, prefix_hashes, raw_bytes, runs, span_hashes
+from taskweave.llm.text import BYTE_CODES, chunks, mix, prefix_hashes, raw_bytes, runs, span_hashes
 
 #: Bytes of a repeated string, and of the grams that anchors are taken from.
 LENGTH, GRAM = 50, 20
@@ -120,7 +120,8 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     parts = -(-sizes // MOST)
     last = np.repeat(first + sizes, parts) - 1
     first = np.repeat(first, parts) + MOST * _ranges(np.zeros(len(parts), np.int64), parts)
-    return sums, low[first], first, np.minimum(first + MOST - 1, last)
+    # The smallest hashes crowd near zero; mixing spreads them over the whole range.
+    return sums, mix(low[first]), first, np.minimum(first + MOST - 1, last)
 
 
 def _send_anchors(parts: int):
@@ -208,7 +209,7 @@ def _send_pieces(low: bytes, high: bytes, parts: int):
         piece = (hashes & np.uint64((1 << KEY_BITS) - 1)).astype(np.int64)
         return np.stack([key, piece, np.searchsorted(offsets, start, "right") - 1, start, sizes, state])
 
-    def pack(held: list[pa.RecordBatch], found: list[np.ndarray], number: int) -> pa.RecordBatch:
+    def pack(held: list[pa.RecordBatch], found: list[np.ndarray]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
         data, offsets = raw_bytes(table.column("text"))
         doc_ids, text_ids = table.column("doc_id").combine_chunks(), table.column("text_id").to_numpy()
@@ -226,7 +227,7 @@ def _send_pieces(low: bytes, high: bytes, parts: int):
         settled = settled[np.lexsort((place[settled], text[settled]))]
         cuts = np.searchsorted(key[order], np.arange(parts + 1) * ((1 << KEY_BITS) // parts))
         out: dict[str, list] = {k: [] for k in ("part", "settled", "doc_ids", "text_ids", "pieces", "content")}
-        for n, some in [*enumerate(order[a:b] for a, b in zip(cuts, cuts[1:])), (number % parts, settled)]:
+        for n, some in [*enumerate(order[a:b] for a, b in zip(cuts, cuts[1:])), (int(text_ids[0]) % parts, settled)]:
             if not len(some):
                 continue
             used, owner = np.unique(text[some], return_inverse=True)
@@ -245,15 +246,15 @@ def _send_pieces(low: bytes, high: bytes, parts: int):
             "text_ids": pa.list_(pa.int64()), "pieces": pa.binary(), "content": pa.binary()}))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, found, number = [], [], 0
+        held, found = [], []
         for batch in chunks(batches):
             held.append(batch)
             found.append(find(batch))
             if len(held) == TOGETHER:
-                yield pack(held, found, number)
-                held, found, number = [], [], number + 1
+                yield pack(held, found)
+                held, found = [], []
         if held:
-            yield pack(held, found, number)
+            yield pack(held, found)
 
     return scan
 
