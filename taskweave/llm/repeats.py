@@ -260,7 +260,7 @@ def _send_pieces(low: bytes, high: bytes, parts: int):
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """The stretches to remove, by text, as start * 2**31 + end."""
+    """The stretches to remove from each text, as start * 2**31 + end."""
     doc_ids = table.column("doc_ids").combine_chunks().flatten()
     text_ids = table.column("text_ids").combine_chunks().flatten().to_numpy()
     rank, row = _owners(doc_ids, text_ids)
@@ -303,12 +303,7 @@ def _compare(table: pa.Table) -> pa.Table:
     text = np.concatenate([text[whole], text[mine]])
     first = np.concatenate([start[whole], start[mine] + a[run]])
     last = np.concatenate([start[whole] + sizes[whole], start[mine] + b[run]]) + LENGTH - 1
-    order = np.lexsort((first, text))
-    used = np.flatnonzero(_changes(text[order]))
-    return pa.table({
-        "doc_id": doc_ids.take(pa.array(text[order[used]])), "text_id": text_ids[text[order[used]]],
-        "spans": pa.ListArray.from_arrays(pa.array(np.append(used, len(order)).astype(np.int32)),
-                                          pa.array((first << 31 | last)[order]))})
+    return pa.table({"doc_id": doc_ids.take(pa.array(text)), "text_id": text_ids[text], "span": first << 31 | last})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -355,8 +350,7 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     found = (
         named.mapInArrow(_send_pieces(low, high, parts), f"part int, settled boolean, doc_ids array<{id_type}>, "
                          "text_ids array<long>, pieces binary, content binary")
-        .groupBy("part").applyInArrow(_compare, f"doc_id {id_type}, text_id long, spans array<long>")
-        .select("doc_id", "text_id", F.explode("spans").alias("span"))
+        .groupBy("part").applyInArrow(_compare, f"doc_id {id_type}, text_id long, span long")
         .groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_set("span")).alias("found"))
     )
     return docs.join(found, ["doc_id", "text_id"], "left").select("doc_id", "text", "found").mapInArrow(
