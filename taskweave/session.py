@@ -11,12 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings every job relies on: UTC wall clock (dates and ISO weeks are
 # computed in UTC), adaptive execution so shuffle partition counts follow
 # the data, and skew-join splitting for hot keys such as one busy venture.
-# Constraint propagation is off: the capture plans carry wide projections
-# of cleaning expressions, and inferring constraints through their aliases
-# costs seconds of planning per join while adding only IsNotNull filters.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -52,14 +48,9 @@ def build_session(
 
 
 def apply_sql_defaults(spark: SparkSession) -> SparkSession:
-    """Set the library's SQL settings on a session built elsewhere.
-
-    Dates, ISO weeks and day partitions are defined in UTC, so a job run
-    from a session with another time zone would shift them; the SQL
-    settings are runtime settings and are set here for the session."""
-    for key, value in DEFAULT_CONF.items():
-        if key.startswith("spark.sql.") and spark.conf.get(key, None) != value:
-            spark.conf.set(key, value)
+    """Set what results depend on in a session built elsewhere: dates, ISO
+    weeks and day partitions are defined in UTC.  All else stays as it is."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
 
