@@ -4,29 +4,38 @@ Two verdicts decide whether a document stays.  Fixed rules reject texts that
 are too short or repeat themselves.  The rest is scored by how much likelier
 its words are under a trusted target corpus than under the raw corpus: both
 are multinomials over hashed word n-grams, and the mean log-likelihood ratio
-per n-gram must reach a threshold.  Everything runs as DataFrame expressions.
+per n-gram must reach a threshold, which trusted documents that the model has
+not seen set.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taskweave.session import materialize
+
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]+"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-#: Hashed n-gram buckets of the two multinomials; also the size of the
-#: log-ratio table that is sent to every task.
-BUCKETS = 1 << 14
-#: Most trusted documents that the target multinomial is fitted on.
-MAX_TRUSTED = 10_000
-#: Lowest mean log-likelihood ratio per n-gram of a kept document.
-MIN_LOG_RATIO = -0.12
+#: Characters of text per slot of the table of hashed n-grams, which grows with
+#: the corpus, and its least size.
+SLOT_CHARS, MIN_SLOTS = 1 << 11, 1 << 17
+#: Largest table that is sent to every task; larger ones are joined.
+MAX_SENT = 1 << 20
+#: Most trusted documents that are used.  One in HELD_OUT of them is kept from
+#: the model and helps to set the threshold.
+MAX_TRUSTED, HELD_OUT = 10_000, 5
+#: Occurrences added to both sides of a ratio: n-grams too rare to judge score
+#: about 0.
+PRIOR = 1.0
+#: Share of the held-out documents that may score below the threshold, and how
+#: many of them it takes to set one.
+MAX_LOST, MIN_HELD_OUT = 0.005, 10
 
 
 def words_of(text: Column) -> Column:
@@ -38,57 +47,97 @@ def _hashes(text: Column) -> Column:
     return F.transform(words_of(text), lambda w: F.xxhash64(w))
 
 
-def _bucket(*hashes: Column) -> Column:
-    """The bucket of an n-gram, given the hashes of its words."""
-    return F.pmod(F.xxhash64(*hashes), F.lit(BUCKETS)).cast("int")
+def _slot(slots: int, *hashes: Column) -> Column:
+    """The slot of an n-gram, given the hashes of its words."""
+    return F.pmod(F.xxhash64(*hashes), F.lit(slots)).cast("int")
+
 
+def table_size(docs: DataFrame) -> int:
+    """Slots for the n-grams of ``docs``: a power of 2 that grows with the text."""
+    chars = docs.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
+    return max(MIN_SLOTS, 1 << (chars // SLOT_CHARS).bit_length())
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> list[float]:
-    """Log of target over raw probability for every bucket of word n-grams
-    (single words and pairs of neighbours).
+
+def log_ratios(docs: DataFrame, target: DataFrame, slots: int) -> DataFrame:
+    """Log of target over raw probability (slot, ratio) for every slot that
+    word n-grams (single words and pairs of neighbours) fall into.
 
     ``docs`` (doc_id, text) is counted whole as the raw corpus; the target is
-    the part of it whose ids are in ``trusted`` (doc_id), of which at most
-    ``max_trusted``, picked by hash, are used.  Add-one smoothing keeps every
-    ratio finite; without trusted documents all ratios are 0.
+    the part of it whose ids are in ``target`` (distinct doc_id), smoothed with
+    the raw distribution.  Without target documents all ratios are 0.
     """
-    target = (
-        trusted.where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-        .select("doc_id", F.lit(1).alias("in_target"))
-    )
     words = (
         docs.select("doc_id", _hashes(F.col("text")).alias("hashes"))
-        .join(F.broadcast(target), "doc_id", "left")
+        .join(F.broadcast(target.select("doc_id", F.lit(1).alias("in_target"))), "doc_id", "left")
         .select("in_target", F.explode(F.arrays_zip("hashes", F.slice("hashes", 2, 1 << 30).alias("next"))).alias("w"))
     )
     grams = words.select("in_target", F.explode(F.array(
-        _bucket(F.col("w.hashes")), F.when(F.col("w.next").isNotNull(), _bucket(F.col("w.hashes"), F.col("w.next"))),
-    )).alias("bucket"))
-    counts = grams.where("bucket IS NOT NULL").groupBy("bucket").agg(
-        F.count("*").alias("raw"), F.count("in_target").alias("target")).collect()
-    raw, good = [1.0] * BUCKETS, [1.0] * BUCKETS
-    for row in counts:
-        raw[row.bucket] += row.raw
-        good[row.bucket] += row.target
-    if sum(good) == BUCKETS:
-        return [0.0] * BUCKETS
-    shift = math.log(sum(raw)) - math.log(sum(good))
-    return [math.log(g) - math.log(r) + shift for g, r in zip(good, raw)]
-
-
-def judge_quality(docs: DataFrame, trusted: DataFrame,
-                  min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
+        _slot(slots, F.col("w.hashes")),
+        F.when(F.col("w.next").isNotNull(), _slot(slots, F.col("w.hashes"), F.col("w.next"))),
+    )).alias("slot"))
+    counts = materialize(grams.where("slot IS NOT NULL").groupBy("slot").agg(
+        F.count("*").alias("raw"), F.count("in_target").alias("target")))
+    raw, good = counts.agg(F.sum("raw"), F.sum("target")).first()
+    expected = F.col("raw") * ((good or 0) / (raw or 1))
+    return counts.select("slot", F.log((F.col("target") + PRIOR) / (expected + PRIOR)).alias("ratio"))
+
+
+def _as_array(ratios: DataFrame, slots: int) -> Column:
+    """The ratios of all slots as one literal."""
+    found, table = ratios.toPandas(), np.zeros(slots)
+    table[found["slot"].to_numpy(int)] = found["ratio"]
+    return F.split(F.lit(",".join(f"{x:.4g}" for x in table)), ",").cast("array<float>")
+
+
+def _add_score(docs: DataFrame, ratios: DataFrame | Column, slots: int) -> DataFrame:
+    """``docs`` (with the word hashes) and log_ratio, the mean ratio of their
+    n-grams; NULL without words."""
+    hashes, n = F.col("hashes"), F.size("hashes")
+    pairs = F.zip_with(hashes, F.slice(hashes, 2, F.greatest(n - 1, F.lit(0))),
+                       lambda a, b: F.when(b.isNotNull(), _slot(slots, a, b)))
+    if isinstance(ratios, Column):
+        total = F.aggregate(hashes, F.lit(0.0), lambda s, h: s + F.get(ratios, _slot(slots, h))) + F.aggregate(
+            pairs, F.lit(0.0), lambda s, x: s + F.coalesce(F.get(ratios, x), F.lit(0.0)))
+        return docs.withColumn("log_ratio", F.when(n > 0, total / (2 * n - 1)))
+    # Equal texts share a key; their mean is that of each.
+    key = F.xxhash64("hashes")
+    grams = docs.select(key.alias("key"), F.explode(
+        F.concat(F.transform(hashes, lambda h: _slot(slots, h)), pairs)).alias("slot"))
+    means = grams.join(ratios, "slot").groupBy("key").agg(F.avg("ratio").alias("log_ratio"))
+    return docs.withColumn("key", key).join(means, "key", "left").drop("key")
+
+
+def _threshold(docs: DataFrame, held_out: DataFrame, ratios: DataFrame | Column, slots: int) -> float:
+    """The score that all but ``MAX_LOST`` of the held-out documents reach."""
+    seen = docs.join(F.broadcast(held_out), "doc_id").select(_hashes(F.col("text")).alias("hashes"))
+    scores = _add_score(seen.where(F.size("hashes") >= MIN_WORDS), ratios, slots)
+    n, low = scores.agg(F.count("log_ratio"), F.percentile("log_ratio", MAX_LOST)).first()
+    return low if n >= MIN_HELD_OUT else float("-inf")
+
+
+def judge_quality(docs: DataFrame, trusted: DataFrame, min_log_ratio: float | None = None,
+                  max_sent: int = MAX_SENT) -> DataFrame:
     """``docs`` with the column ``verdict``: a struct of the measures
     (n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words), the score
     log_ratio, base_failed and kept.
 
+    At most ``MAX_TRUSTED`` documents of ``trusted`` (doc_id), picked by hash,
+    are used.  Without ``min_log_ratio`` those held out from the model set the
+    threshold; if they are too few, only the rules reject.
+
     NULL and empty texts have no words and fail the rules.  Rows are judged
     one by one, so repeated rows get equal verdicts.  A column of ``docs``
     that is itself called ``verdict`` is replaced.
     """
-    ratios = F.split(F.lit(",".join(f"{x:.6g}" for x in log_ratios(docs, trusted))), ",")
-    ratios = ratios.cast("array<double>")
+    picked = (trusted.where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED))
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) == 0
+    slots = table_size(docs)
+    ratios = log_ratios(docs, picked.where(~held_out), slots)
+    if slots <= max_sent:
+        ratios = _as_array(ratios, slots)
+    if min_log_ratio is None:
+        min_log_ratio = _threshold(docs, picked.where(held_out), ratios, slots)
     text, kept = F.coalesce(F.col("text"), F.lit("")), [c for c in docs.columns if c != "verdict"]
     row, hashes, n = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col("hashes"), F.size("hashes")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -100,14 +149,12 @@ def judge_quality(docs: DataFrame, trusted: DataFrame,
                         F.length(F.regexp_replace(text, SYMBOLS, "")).alias("plain_chars"))
     windows = F.when(n >= WINDOW, F.transform(
         F.sequence(F.lit(1), n - WINDOW + 1), lambda i: F.xxhash64(F.slice(hashes, i, WINDOW))))
-    total = F.aggregate(hashes, F.lit(0.0), lambda s, h: s + F.get(ratios, _bucket(h))) + F.aggregate(
-        F.zip_with(hashes, F.slice(hashes, 2, F.greatest(n - 1, F.lit(0))), lambda a, b: F.when(
-            b.isNotNull(), F.get(ratios, _bucket(a, b))).otherwise(0.0)), F.lit(0.0), lambda s, x: s + x)
+    steps = _add_score(steps, ratios, slots)
     steps = steps.select(
         "row", n.cast("long").alias("n_words"), F.col("word_chars").cast("long").alias("word_chars"),
         (F.col("chars") - F.col("plain_chars")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        windows.alias("windows"), F.when(n > 0, total / (2 * n - 1)).alias("log_ratio"))
+        windows.alias("windows"), "log_ratio")
     steps = steps.withColumn("ordered", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
         F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
