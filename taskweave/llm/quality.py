@@ -27,6 +27,9 @@ MAX_REPEAT_PERCENT = 30
 SLOT_CHARS, MIN_SLOTS = 1 << 11, 1 << 17
 #: Largest table that is sent to every task; larger ones are joined.
 MAX_SENT = 1 << 20
+#: Mean words of the passages that texts are cut into for counting, each distinct
+#: one of which counts once, and how many words tell two of them apart at least.
+PASSAGE, CONTEXT = 16, 8
 #: Most trusted documents that are used.  One in HELD_OUT of them is kept from
 #: the model and helps to set the threshold.
 MAX_TRUSTED, HELD_OUT = 10_000, 5
@@ -47,8 +50,13 @@ def _hashes(text: Column) -> Column:
     return F.transform(words_of(text), lambda w: F.xxhash64(w))
 
 
+def _short(hash: Column) -> Column:
+    """The upper 32 bits of a hash."""
+    return F.shiftright(hash, 32).cast("int")
+
+
 def _slot(slots: int, *hashes: Column) -> Column:
-    """The slot of an n-gram, given the hashes of its words."""
+    """The slot of an n-gram, given the short hashes of its words."""
     return F.pmod(F.xxhash64(*hashes), F.lit(slots)).cast("int")
 
 
@@ -58,19 +66,39 @@ def table_size(docs: DataFrame) -> int:
     return max(MIN_SLOTS, 1 << (chars // SLOT_CHARS).bit_length())
 
 
+def _passages(hashes: Column) -> Column:
+    """Cut a text into passages: structs of the number of words and the words
+    (hashed to 32 bits), with those that follow up to ``CONTEXT``, one at least.
+
+    The cuts depend on the three words after them alone, so copies are cut
+    alike, also around a change.
+    """
+    n = F.size(hashes)
+    inner = F.filter(F.sequence(F.lit(1), n), lambda i: (i == 1) | (F.pmod(F.xxhash64(
+        F.get(hashes, i - 1), F.get(hashes, i), F.get(hashes, i + 1)), F.lit(PASSAGE)) == 0))
+    return F.transform(F.arrays_zip(inner.alias("start"), F.slice(inner, 2, 1 << 30).alias("next")), lambda x: F.struct(
+        (F.coalesce(x["next"], n + 1) - x["start"]).alias("n"),
+        F.slice(hashes, x["start"], F.greatest(F.coalesce(x["next"], n + 1) - x["start"] + 1, F.lit(CONTEXT))).alias("words")))
+
+
 def log_ratios(docs: DataFrame, target: DataFrame, slots: int) -> DataFrame:
     """Log of target over raw probability (slot, ratio) for every slot that
     word n-grams (single words and pairs of neighbours) fall into.
 
-    ``docs`` (doc_id, text) is counted whole as the raw corpus; the target is
-    the part of it whose ids are in ``target`` (distinct doc_id), smoothed with
-    the raw distribution.  Without target documents all ratios are 0.
+    The raw corpus is every distinct passage of ``docs`` (doc_id, text), counted
+    once, so that copies do not make their own words look common.  The target
+    is the part of it found in documents whose ids are in ``target`` (distinct
+    doc_id), smoothed with the raw distribution.  Without target documents all
+    ratios are 0.
     """
-    words = (
-        docs.select("doc_id", _hashes(F.col("text")).alias("hashes"))
-        .join(F.broadcast(target.select("doc_id", F.lit(1).alias("in_target"))), "doc_id", "left")
-        .select("in_target", F.explode(F.arrays_zip("hashes", F.slice("hashes", 2, 1 << 30).alias("next"))).alias("w"))
+    hashed = docs.select("doc_id", F.transform(_hashes(F.col("text")), _short).alias("hashes")).where("size(hashes) > 0")
+    passages = (
+        hashed.join(F.broadcast(target.select("doc_id", F.lit(1).alias("in_target"))), "doc_id", "left")
+        .select("in_target", F.explode(_passages(F.col("hashes"))).alias("p"))
+        .groupBy("p.n", "p.words").agg(F.max("in_target").alias("in_target"))
     )
+    words = passages.select("in_target", F.explode(F.slice(F.arrays_zip(
+        F.col("words").alias("hashes"), F.slice("words", 2, 1 << 30).alias("next")), F.lit(1), F.col("n"))).alias("w"))
     grams = words.select("in_target", F.explode(F.array(
         _slot(slots, F.col("w.hashes")),
         F.when(F.col("w.next").isNotNull(), _slot(slots, F.col("w.hashes"), F.col("w.next"))),
@@ -94,15 +122,15 @@ def _add_score(docs: DataFrame, ratios: DataFrame | Column, slots: int) -> DataF
     n-grams; NULL without words."""
     hashes, n = F.col("hashes"), F.size("hashes")
     pairs = F.zip_with(hashes, F.slice(hashes, 2, F.greatest(n - 1, F.lit(0))),
-                       lambda a, b: F.when(b.isNotNull(), _slot(slots, a, b)))
+                       lambda a, b: F.when(b.isNotNull(), _slot(slots, _short(a), _short(b))))
     if isinstance(ratios, Column):
-        total = F.aggregate(hashes, F.lit(0.0), lambda s, h: s + F.get(ratios, _slot(slots, h))) + F.aggregate(
+        total = F.aggregate(hashes, F.lit(0.0), lambda s, h: s + F.get(ratios, _slot(slots, _short(h)))) + F.aggregate(
             pairs, F.lit(0.0), lambda s, x: s + F.coalesce(F.get(ratios, x), F.lit(0.0)))
         return docs.withColumn("log_ratio", F.when(n > 0, total / (2 * n - 1)))
     # Equal texts share a key; their mean is that of each.
     key = F.xxhash64("hashes")
     grams = docs.select(key.alias("key"), F.explode(
-        F.concat(F.transform(hashes, lambda h: _slot(slots, h)), pairs)).alias("slot"))
+        F.concat(F.transform(hashes, lambda h: _slot(slots, _short(h))), pairs)).alias("slot"))
     means = grams.join(ratios, "slot").groupBy("key").agg(F.avg("ratio").alias("log_ratio"))
     return docs.withColumn("key", key).join(means, "key", "left").drop("key")
 
