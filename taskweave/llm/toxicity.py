@@ -2,7 +2,9 @@
 
 Labels exist for documents, yet it takes a single sentence to make one toxic.
 So every sentence gets a probability from its words, and a document is toxic
-unless all of its sentences are harmless (noisy-or).  Training this whole from
+unless all of its sentences are harmless (noisy-or).  The small base risk of
+harmless sentences is shared among them, or length alone would make a document
+toxic.  Training this whole from
 document labels teaches the model which sentences offend.
 """
 
@@ -59,18 +61,29 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "sizes": pa.array([sizes[a:b].astype(np.int32).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
 
+def _harm(z: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """What every sentence with log-odds ``z`` adds to the harm of its text, one
+    of ``n``, and the slope of that.  The likelier a sentence is harmless, the
+    more its risk is divided by the number of sentences."""
+    share = 1 / np.bincount(owner, minlength=n)[owner]
+    risk, chance = np.logaddexp(0, z), 1 / (1 + np.exp(-z))
+    part = chance + (1 - chance) * share
+    return risk * part, chance * part + risk * chance * (1 - chance) * (1 - share)
+
+
 def _fit(toxic: np.ndarray, weight: np.ndarray, owner: np.ndarray, slots: np.ndarray,
          sentence: np.ndarray) -> np.ndarray:
     """Weights of the features, and last the bias, by gradient steps (Adam) on
     the noisy-or likelihood of the document labels.  ``owner`` has the document
     of every sentence, ``slots`` and ``sentence`` the features that occur."""
     theta, mean, square = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)
-    theta[-1] = -4.0
+    theta[-1] = -2.0
     for step in range(1, PASSES + 1):
         z = np.clip(np.bincount(sentence, theta[slots], len(owner)) + theta[-1], -30, 30)
-        harm = np.clip(np.bincount(owner, np.logaddexp(0, z), len(toxic)), 1e-9, 300)
+        risk, rise = _harm(z, owner, len(toxic))
+        harm = np.clip(np.bincount(owner, risk, len(toxic)), 1e-9, 300)
         pull = np.where(toxic == 1, -1 / np.expm1(harm), 1.0) * weight
-        slope = pull[owner] / (1 + np.exp(-z))
+        slope = pull[owner] * rise
         gradient = np.append(np.bincount(slots, slope[sentence], SLOTS), slope.sum()) + DECAY * theta
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient ** 2
         theta -= RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
@@ -122,7 +135,7 @@ def score_toxicity(docs: DataFrame, model: np.ndarray) -> DataFrame:
             data, offsets = raw_bytes(batch.column("text"))
             slots, first, owner, start, end = _sentences(batch.column("text"))
             z = (np.add.reduceat(weights[slots].sum(axis=1), first) if len(first) else np.zeros(0)) + weights[-1]
-            harm = np.bincount(owner, np.logaddexp(0, z), batch.num_rows)
+            harm = np.bincount(owner, _harm(z, owner, batch.num_rows)[0], batch.num_rows)
             bad = np.flatnonzero(z >= 0)
             points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
             zero = points[offsets[owner[bad]]]
