@@ -19,6 +19,7 @@ from taskweave.llm.licenses import scan_licenses
 from taskweave.llm.mixing import mix_sources
 from taskweave.llm.quality import judge_quality
 from taskweave.llm.repeats import remove_repeats
+from taskweave.llm.search import search_documents
 from taskweave.llm.secret_scan import find_secrets, span_list
 from taskweave.llm.toxicity import score_toxicity, train_toxicity
 from taskweave.llm.warc import page_of, read_archives, write_archives
@@ -123,3 +124,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
