@@ -31,6 +31,7 @@ class BulkResult:
     outcomes: DataFrame
     new_projects: DataFrame
     new_milestones: DataFrame
+    new_tasks: DataFrame
 
 
 def staging_rows(staging: DataFrame, ventures: DataFrame) -> DataFrame:
@@ -78,9 +79,9 @@ def process_staging(staging: DataFrame, state: HierarchyState, now: dt.datetime
     new_milestones, milestone_keys = merge.ensure_milestones(with_project, state.milestones, now)
     new_projects = materialize(new_projects)
     new_milestones = materialize(new_milestones)
-    ready = merge.attach_parents(good, project_keys, milestone_keys)
-    tasks, merged = merge.merge_tasks(state.tasks, ready, now)
-    merged = materialize(merged)
+    ready = materialize(merge.attach_parents(good, project_keys, milestone_keys))
+    # Bulk rows come from no page, so each adds a task and none changes one.
+    new_tasks, merged = merge.insert_tasks(state.tasks, ready, now)
 
     outcomes = rows.select("row_key", "error").join(
         merged.select("row_key", "task_id"), "row_key", "left"
@@ -110,20 +111,19 @@ def process_staging(staging: DataFrame, state: HierarchyState, now: dt.datetime
         state,
         projects=merge.append_rows(state.projects, new_projects),
         milestones=merge.append_rows(state.milestones, new_milestones),
-        tasks=tasks,
+        tasks=state.tasks.unionByName(new_tasks),
     )
-    return BulkResult(new_state, updated, outcomes, new_projects, new_milestones)
+    return BulkResult(new_state, updated, outcomes, new_projects, new_milestones, new_tasks)
 
 
 def commit_bulk(store: TableStore, result: BulkResult, batch_id: str,
                 now: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """Write a bulk pass as one batch: the projects and milestones tables
-    with the new rows appended, the tasks table, then the staging queue
-    with its updated attempts and outcomes."""
-    tables = {
-        "projects": result.state.projects,
-        "milestones": result.state.milestones,
-        "tasks": result.state.tasks,
-        "bulk_staging": result.staging,
-    }
-    return store.commit(batch_id, tables, now)
+    """Write a bulk pass as one batch: new projects, milestones and tasks are
+    appended to their tables, or written with them where the store does not
+    have them yet; then follows the staging queue with its updated attempts and
+    outcomes."""
+    state = result.state
+    return store.commit(batch_id, {"bulk_staging": result.staging}, now, appended={
+        "projects": (state.projects, merge.append_rows(state.projects.limit(0), result.new_projects)),
+        "milestones": (state.milestones, merge.append_rows(state.milestones.limit(0), result.new_milestones)),
+        "tasks": (state.tasks, merge.append_rows(state.tasks.limit(0), result.new_tasks))})

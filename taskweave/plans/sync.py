@@ -31,9 +31,9 @@ from taskweave.functions.dates import parse_day_text
 from taskweave.operators import capture, merge
 from taskweave.operators.common import as_timestamp, half_up_percent
 from taskweave.operators.resolve import resolve_venture_column
-from taskweave.sources.change_feed import latest_versions
+from taskweave.sources.change_feed import edited_since, latest_versions
 from taskweave.session import materialize
-from taskweave.sources.store import TableStore
+from taskweave.sources.store import KEYS, TableStore
 
 
 @dataclass(frozen=True)
@@ -182,26 +182,32 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
 
 def commit_sync(store: TableStore, result: SyncResult, batch_id: str,
                 now: dt.datetime | None = None,
-                more: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Write a pass's tables and ``more`` as one batch, the cursor last, and
-    commit."""
-    tables = {
-        "projects": result.state.projects,
-        "milestones": result.state.milestones,
-        "tasks": result.state.tasks,
-        "task_links": result.state.links,
-        "writeback_outbox": result.writeback,
-        "sync_outcomes": result.outcomes,
-        **(more or {}),
-        "sync_state": result.cursor,
-    }
-    return store.commit(batch_id, tables, now)
-
-
-def current_state(store: TableStore, initial: HierarchyState) -> HierarchyState:
-    """The newest committed tables, falling back to ``initial``."""
+                more: Mapping[str, tuple[DataFrame, DataFrame]] | None = None) -> dict[str, DataFrame]:
+    """Write what a pass changed as one batch, the cursor last, and commit.
+
+    New projects and milestones are appended.  Tasks and links are merged: only
+    the partitions with a merged page are written, and so are those of ``more``
+    (rows and changed keys by table).  Tables that the store does not have yet
+    are written whole.
+    """
+    state, pages = result.state, result.merged.select("page_id")
+    return store.commit(
+        batch_id,
+        {"writeback_outbox": result.writeback, "sync_outcomes": result.outcomes, "sync_state": result.cursor},
+        now,
+        merged={"tasks": (state.tasks, pages), "task_links": (state.links, pages), **(more or {})},
+        appended={"projects": (state.projects, merge.append_rows(state.projects.limit(0), result.new_projects)),
+                  "milestones": (state.milestones, merge.append_rows(state.milestones.limit(0), result.new_milestones))})
+
+
+def current_state(store: TableStore, initial: HierarchyState, pages: DataFrame | None = None) -> HierarchyState:
+    """The newest committed tables, falling back to ``initial``.  With ``pages``
+    (id), tasks and links come without the partitions that hold none of them."""
+    keys = None if pages is None else pages.select(F.col("id").alias("page_id"))
+
     def pick(name: str, fallback: DataFrame) -> DataFrame:
-        found = store.read(name)
+        parts = store.parts_of(name, keys) if keys is not None and name in KEYS else None
+        found = store.read(name, parts)
         return fallback if found is None else found
 
     return HierarchyState(
@@ -231,6 +237,14 @@ def resume_sync(store: TableStore, initial: HierarchyState, versions: DataFrame,
     hour before ``now``; the tables are those that the last pass left, or
     ``initial`` before the first.  ``versions`` is the whole feed so far."""
     start = since or current_cursor(store, now - dt.timedelta(hours=1))
-    result = sync_batch(current_state(store, initial), versions, start, now, skip_stale=False)
+    state = current_state(store, initial, edited_since(versions, start))
+    result = sync_batch(state, versions, start, now, skip_stale=False)
     commit_sync(store, result, f"pass-{now:%Y%m%dT%H%M%S}", now)
+    compact_tables(store)
     return result
+
+
+def compact_tables(store: TableStore) -> None:
+    """Rewrite tables that have been merged into or appended to very often."""
+    for name in ("tasks", "task_links", "projects", "milestones"):
+        store.compact(name)

@@ -24,17 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taskweave.plans.sync import (
-    HierarchyState, commit_sync, current_cursor, current_state, sync_batch,
+    HierarchyState, commit_sync, compact_tables, current_cursor, current_state, sync_batch,
 )
 from taskweave.sources.change_feed import PAGE_VERSION_SCHEMA
 from taskweave.sources.store import TableStore
 
+
 def split_late(store: TableStore, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Versions of ``batch`` that are not older than the newest one seen of
     their page, outcomes of pages that have only older ones, and the newest
-    versions seen so far (id, newest)."""
+    versions seen so far (id, newest) in the partitions of these pages."""
     newest = batch.groupBy("id").agg(F.max("last_edited_time").alias("newest"))
-    seen = store.read("seen_versions")
+    seen = store.read("seen_versions", store.parts_of("seen_versions", newest))
     if seen is None:
         seen = newest.limit(0)
     before = seen.withColumnRenamed("newest", "before")
@@ -65,7 +66,7 @@ def start_sync_stream(spark: SparkSession, exports_path: str, store_root: str,
         if store.is_committed(key):
             return
         clock = now or dt.datetime.now(dt.timezone.utc)
-        state = current_state(store, initial)
+        state = current_state(store, initial, batch)
         previous = current_cursor(store, since)
         # Files are tracked by the checkpoint, so late exports are read
         # whole, and the cursor only moves forward.
@@ -74,7 +75,9 @@ def start_sync_stream(spark: SparkSession, exports_path: str, store_root: str,
         forward = result.cursor.withColumn(
             "last_synced_at", F.greatest(F.col("last_synced_at"), F.lit(previous)))
         result = replace(result, cursor=forward, outcomes=result.outcomes.unionByName(stale))
-        commit_sync(store, result, key, clock, {"seen_versions": seen})
+        commit_sync(store, result, key, clock, {"seen_versions": (seen, batch)})
+        compact_tables(store)
+        store.compact("seen_versions")
 
     reader = spark.readStream.schema(PAGE_VERSION_SCHEMA)
     if max_files_per_trigger:

@@ -5,9 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from taskweave.sources.change_feed import PAGE_VERSION_SCHEMA
+from taskweave.sources.store import TableStore
 from taskweave.streaming.alerts import start_alert_stream
 from taskweave.streaming.sync_stream import start_sync_stream
 
@@ -57,8 +56,7 @@ def test_sync_stream_late_file_and_restart(spark, scratch):
     got = sorted((int(r["batch"].rsplit("-", 1)[1]), r["id"], r["outcome"]) for r in outcomes.collect())
     assert got == [(0, "p1", "created"), (1, "p1", "stale"), (1, "p2", "created")]
     commits = spark.read.parquet(f"{store}/_commits")
-    latest = commits.agg(F.max("batch_id")).first()[0]
-    tasks = spark.read.parquet(f"{store}/tasks/batch={latest}")
+    tasks = TableStore(spark, store).read("tasks")
     assert {r["title"] for r in tasks.collect()} == {"Title B", "Other"}
     assert commits.count() == 2
 
