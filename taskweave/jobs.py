@@ -13,11 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskweave.operators import audits, capture, kpis, reports, resolve, telemetry, vocabulary
-from taskweave.plans import bulk, purge, sync
+from taskweave.operators import audits, capture, history, kpis, reports, resolve, telemetry, vocabulary
+from taskweave.plans import bulk, legacy, purge, sync
 from taskweave.sources import change_feed, sinks, staging
 from taskweave.operators import maintenance, merge
-from taskweave.session import apply_sql_defaults, run_folder
+from taskweave.session import apply_sql_defaults, materialize, run_folder
 from taskweave.sources.catalog import Catalog
 from taskweave.sources.store import TableStore
 from taskweave.streaming import alerts, sync_stream as sync_streaming
@@ -616,3 +616,58 @@ def resumed_sync(spark: SparkSession, base_dir: str) -> DataFrame:
             F.col("id").alias("page_id"), named.alias("outcome"))
         passes = outcomes if passes is None else passes.unionByName(outcomes)
     return passes
+
+
+# ---------------------------------------------------- pages and their tasks
+
+def page_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.page_history(_cat(spark, base_dir).page_versions)
+
+
+def missed_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.missed_edits(_cat(spark, base_dir).page_versions)
+
+
+def sync_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _cat(spark, base_dir)
+    return history.sync_drift(c.page_versions, c.tasks, c.ventures)
+
+
+def writeback_after_merge(spark: SparkSession, base_dir: str, since=SINCE, now=NOW) -> DataFrame:
+    """The page updates that are due after a sync pass, as written to its
+    outbox."""
+    c = _cat(spark, base_dir)
+    result = sync.sync_batch(_state(c), c.page_versions, since, now, skip_stale=False)
+    store = TableStore(spark, run_folder(spark, "outbox"))
+    return store.commit("pass", {"writeback_outbox": result.writeback})["writeback_outbox"]
+
+
+def bulk_staging_state(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
+    """The staging queue after one pass over all of it."""
+    c = _cat(spark, base_dir)
+    staged, _ = staging.load_staging(c.bulk_task_rows)
+    queue = bulk.process_staging(staged, _state(c), now).staging
+    return queue.select("source_file", "line_no", "title", "venture", "attempts", "created_task_id",
+                        "processed_at", "error_message")
+
+
+def insert_projects(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
+    """Add the projects that bulk rows ask for to the projects table, and tell
+    which requests were accepted."""
+    c = _cat(spark, base_dir)
+    requests = c.bulk_task_rows.where("project != ''").select(
+        F.col("project").alias("name"), F.col("venture").alias("venture_slug"))
+    decided = materialize(maintenance.insert_projects(requests, c.ventures, now))
+    projects = c.projects
+    added = merge.append_rows(projects.limit(0), decided.where("accepted"))
+    TableStore(spark, run_folder(spark, "projects")).commit(
+        "requests", {}, appended={"projects": (projects.unionByName(added), added)})
+    return decided.select("name", "venture_slug", "accepted", "venture_id", "error")
+
+
+def migrate_legacy_pages(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
+    """Turn pages of the older layout into tasks and tell what became of each."""
+    c = _cat(spark, base_dir)
+    pages = materialize(legacy.migrate_pages(c.legacy_page_versions, c.area_map, c.domains, c.ventures))
+    legacy.commit_migration(TableStore(spark, run_folder(spark, "migration")), "legacy", pages, c.tasks, now)
+    return pages.drop("assignee", "hash", "reason")

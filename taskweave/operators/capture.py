@@ -94,21 +94,25 @@ def flatten_pages(pages: DataFrame, keep: Sequence[str] = ("id", "last_edited_ti
     return pages.select(*keep, *[flat[c].alias(c) for c in FLAT_COLUMNS])
 
 
-def fingerprint_column() -> Column:
-    """SHA-256 (lower-case hex) of the compact JSON of a page's business
-    fields, computed from the raw properties.
-
-    Keys in order: title, domain, venture, project, milestone, priority,
-    due, assignee, status, focusSlot, focusDate.  Missing values are empty
-    text (title included); priority and status are cleaned (sync dialect);
-    the slot loses its emoji prefix and takes the canonical spelling; dates
-    stay raw.  Linked and the stored task id do not take part.
+#: What makes up a page's synced content, in the order in which it is hashed.
+CONTENT_FIELDS = ("title", "domain", "venture", "project", "milestone", "priority", "due", "assignee",
+                  "status", "focusSlot", "focusDate")
+
+
+def content_column() -> Column:
+    """A page's synced content from its raw properties, as a struct of
+    ``CONTENT_FIELDS``.
+
+    Missing values are empty text (title included); priority and status are
+    cleaned (sync dialect); the slot loses its emoji prefix and takes the
+    canonical spelling; dates stay raw.  Linked and the stored task id do not
+    take part.
     """
     p = PROPERTY_NAMES
     empty = F.lit("")
     raw_priority = _prop(p["priority"])["select"]["name"]
     raw_status = _prop(p["status"])["select"]["name"]
-    fields = F.struct(
+    return F.struct(
         F.coalesce(_first_text(p["title"], "title"), empty).alias("title"),
         F.coalesce(F.lower(_select(p["domain"])), empty).alias("domain"),
         F.coalesce(F.lower(_select(p["venture"])), empty).alias("venture"),
@@ -121,7 +125,16 @@ def fingerprint_column() -> Column:
         canonical_slot_for_hash(_prop(p["focus_slot"])["select"]["name"]).alias("focusSlot"),
         F.coalesce(_date(p["focus_date"]), empty).alias("focusDate"),
     )
-    return _json_sha256(F.to_json(fields))
+
+
+def content_hash(content: Column) -> Column:
+    """SHA-256 (lower-case hex) of the compact JSON of a page's content."""
+    return _json_sha256(F.to_json(content))
+
+
+def fingerprint_column() -> Column:
+    """The hash of a page's synced content, computed from the raw properties."""
+    return content_hash(content_column())
 
 
 def _json_sha256(text: Column) -> Column:

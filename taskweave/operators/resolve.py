@@ -101,7 +101,8 @@ def resolve_area_slug(projects: DataFrame, ventures: DataFrame, domains: DataFra
         F.when(venture_hit, F.col("v_id")).when(domain_hit, F.col("named_venture"))
         .alias("venture_id"),
         F.when(~venture_hit & ~domain_hit,
-               F.concat(F.lit("No domain for area "), F.col("area"))).alias("error"),
+               F.concat(F.lit('Area "'), F.col("area"),
+                        F.lit('" could not be resolved to a domain or venture'))).alias("error"),
     )
 
 

@@ -15,6 +15,6 @@ SELECT p.id AS project_id,
        CASE WHEN bv.venture_id IS NOT NULL THEN v.primary_domain_id ELSE bd.domain_id END AS domain_id,
        CASE WHEN bv.venture_id IS NOT NULL THEN bv.venture_id
             WHEN bd.domain_id IS NOT NULL THEN n.venture_id END AS venture_id,
-       CASE WHEN bv.venture_id IS NULL AND bd.domain_id IS NULL THEN 'No domain for area ' || p.area END AS error
+       CASE WHEN bv.venture_id IS NULL AND bd.domain_id IS NULL THEN 'Area "' || p.area || '" could not be resolved to a domain or venture' END AS error
 FROM p LEFT JOIN by_venture bv ON bv.id = p.id LEFT JOIN ventures v ON v.id = bv.venture_id
 LEFT JOIN by_domain bd ON bd.id = p.id LEFT JOIN named n ON n.id = p.id

@@ -123,7 +123,8 @@ def sync_batch(state: HierarchyState, versions: DataFrame, since: dt.datetime |
     writeback = merged_pages.where(
         ~F.col("linked") | F.col("source_task_id").isNull()
         | (F.col("source_task_id") != F.col("task_id"))
-    ).select("page_id", "task_id", F.lit(True).alias("linked"))
+    ).select("page_id", "task_id", F.lit(True).alias("linked"),
+             F.when(~F.col("created"), F.col("task_id")).alias("existing_task_id"))
 
     no_task = F.lit(None).cast("string").alias("task_id")
     errors = rows.where(F.col("error").isNotNull()).select(
