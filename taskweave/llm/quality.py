@@ -23,22 +23,23 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 #: Characters of text per slot of the table of hashed n-grams, which grows with
-#: the corpus, and its least size.
-SLOT_CHARS, MIN_SLOTS = 1 << 11, 1 << 17
-#: Largest table that is sent to every task; larger ones are joined.
-MAX_SENT = 1 << 20
-#: Mean words of the passages that texts are cut into for counting, each distinct
-#: one of which counts once, and how many words tell two of them apart at least.
-PASSAGE, CONTEXT = 16, 8
+#: the corpus between these sizes.
+SLOT_CHARS, MIN_SLOTS, MAX_SLOTS = 1 << 11, 1 << 17, 1 << 22
+#: Bits that mark the contexts of an n-gram: groups of levels, of which each is
+#: half as likely as the one before.
+GROUPS, LEVELS = 4, 16
 #: Most trusted documents that are used.  One in HELD_OUT of them is kept from
 #: the model and helps to set the threshold.
 MAX_TRUSTED, HELD_OUT = 10_000, 5
 #: Occurrences added to both sides of a ratio: n-grams too rare to judge score
 #: about 0.
-PRIOR = 1.0
-#: Share of the held-out documents that may score below the threshold, and how
-#: many of them it takes to set one.
-MAX_LOST, MIN_HELD_OUT = 0.005, 10
+PRIOR = 4.0
+#: The threshold lies below all but this share of the held-out documents, by as
+#: much again as that is below their median: texts on topics that the trusted ones
+#: lack score lower, but far above bad texts.
+LOW_SHARE = 0.005
+#: The threshold where fewer held-out documents than this have a score.
+DEFAULT_MIN, MIN_HELD_OUT = -0.15, 10
 
 
 def words_of(text: Column) -> Column:
@@ -63,95 +64,91 @@ def _slot(slots: int, *hashes: Column) -> Column:
 def table_size(docs: DataFrame) -> int:
     """Slots for the n-grams of ``docs``: a power of 2 that grows with the text."""
     chars = docs.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
-    return max(MIN_SLOTS, 1 << (chars // SLOT_CHARS).bit_length())
+    return min(max(MIN_SLOTS, 1 << (chars // SLOT_CHARS).bit_length()), MAX_SLOTS)
 
 
-def _passages(hashes: Column) -> Column:
-    """Cut a text into passages: structs of the number of words and the words
-    (hashed to 32 bits), with those that follow up to ``CONTEXT``, one at least.
+def _context_bit(word: Column) -> Column:
+    """The bit that marks a context word."""
+    h = F.xxhash64(word, F.lit("context"))
+    level = F.least(F.bit_count(h.bitwiseXOR(h - 1)) - 1, F.lit(LEVELS - 1))
+    return F.call_function("shiftleft", F.lit(1).cast("long"), (
+        F.pmod(F.shiftrightunsigned(h, 40), F.lit(GROUPS)) * LEVELS + level).cast("int"))
 
-    The cuts depend on the three words after them alone, so copies are cut
-    alike, also around a change.
-    """
-    n = F.size(hashes)
-    inner = F.filter(F.sequence(F.lit(1), n), lambda i: (i == 1) | (F.pmod(F.xxhash64(
-        F.get(hashes, i - 1), F.get(hashes, i), F.get(hashes, i + 1)), F.lit(PASSAGE)) == 0))
-    return F.transform(F.arrays_zip(inner.alias("start"), F.slice(inner, 2, 1 << 30).alias("next")), lambda x: F.struct(
-        (F.coalesce(x["next"], n + 1) - x["start"]).alias("n"),
-        F.slice(hashes, x["start"], F.greatest(F.coalesce(x["next"], n + 1) - x["start"] + 1, F.lit(CONTEXT))).alias("words")))
+
+def _contexts(bits: Column) -> Column:
+    """Estimated number of distinct contexts that ``bits`` mark."""
+    counts = np.exp(np.arange(0, 20, 0.01))
+    chance = np.concatenate([2.0 ** -np.arange(1, LEVELS), [2.0 ** (1 - LEVELS)]]) / GROUPS
+    marked = GROUPS * (1 - (1 - chance[:, None]) ** counts).sum(axis=0)
+    table = np.interp(np.arange(GROUPS * LEVELS + 1), marked, counts, left=0)
+    table[1] = 1
+    return F.get(F.lit(table), F.bit_count(F.coalesce(bits, F.lit(0))))
 
 
 def log_ratios(docs: DataFrame, target: DataFrame, slots: int) -> DataFrame:
     """Log of target over raw probability (slot, ratio) for every slot that
     word n-grams (single words and pairs of neighbours) fall into.
 
-    The raw corpus is every distinct passage of ``docs`` (doc_id, text), counted
-    once, so that copies do not make their own words look common.  The target
-    is the part of it found in documents whose ids are in ``target`` (distinct
-    doc_id), smoothed with the raw distribution.  Without target documents all
-    ratios are 0.
+    An n-gram counts once for each distinct word that it follows in ``docs``
+    (doc_id, text), so that copies and near copies do not make their own words
+    look common.  The target is the part of it found in documents whose ids are
+    in ``target`` (distinct doc_id), smoothed with the raw distribution.
+    Without target documents all ratios are 0.
     """
-    hashed = docs.select("doc_id", F.transform(_hashes(F.col("text")), _short).alias("hashes")).where("size(hashes) > 0")
-    passages = (
-        hashed.join(F.broadcast(target.select("doc_id", F.lit(1).alias("in_target"))), "doc_id", "left")
-        .select("in_target", F.explode(_passages(F.col("hashes"))).alias("p"))
-        .groupBy("p.n", "p.words").agg(F.max("in_target").alias("in_target"))
-    )
-    words = passages.select("in_target", F.explode(F.slice(F.arrays_zip(
-        F.col("words").alias("hashes"), F.slice("words", 2, 1 << 30).alias("next")), F.lit(1), F.col("n"))).alias("w"))
-    grams = words.select("in_target", F.explode(F.array(
-        _slot(slots, F.col("w.hashes")),
-        F.when(F.col("w.next").isNotNull(), _slot(slots, F.col("w.hashes"), F.col("w.next"))),
+    hashed = docs.select("doc_id", F.transform(_hashes(F.col("text")), _short).alias("hashes"))
+    words = hashed.join(F.broadcast(target.select("doc_id", F.lit(1).alias("in_target"))), "doc_id", "left").select(
+        "in_target", F.inline(F.arrays_zip(
+            F.col("hashes").alias("word"), F.slice("hashes", 2, 1 << 30).alias("next"),
+            F.concat(F.array(F.lit(0)), "hashes").alias("before")))).where("word IS NOT NULL")
+    grams = words.select("in_target", _context_bit(F.col("before")).alias("bit"), F.explode(F.array(
+        _slot(slots, F.col("word")), F.when(F.col("next").isNotNull(), _slot(slots, F.col("word"), F.col("next"))),
     )).alias("slot"))
     counts = materialize(grams.where("slot IS NOT NULL").groupBy("slot").agg(
-        F.count("*").alias("raw"), F.count("in_target").alias("target")))
+        _contexts(F.bit_or("bit")).alias("raw"),
+        _contexts(F.bit_or(F.when(F.col("in_target").isNotNull(), F.col("bit")))).alias("target")))
     raw, good = counts.agg(F.sum("raw"), F.sum("target")).first()
     expected = F.col("raw") * ((good or 0) / (raw or 1))
-    return counts.select("slot", F.log((F.col("target") + PRIOR) / (expected + PRIOR)).alias("ratio"))
+    return counts.select("slot", F.log((F.col("target") + PRIOR) / (expected + PRIOR)).cast("float").alias("ratio"))
 
 
 def _as_array(ratios: DataFrame, slots: int) -> Column:
-    """The ratios of all slots as one literal."""
-    found, table = ratios.toPandas(), np.zeros(slots)
-    table[found["slot"].to_numpy(int)] = found["ratio"]
-    return F.split(F.lit(",".join(f"{x:.4g}" for x in table)), ",").cast("array<float>")
+    """The ratios of all slots as one array, which Spark computes once."""
+    every = ratios.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
+    ordered = F.sort_array(F.collect_list(F.struct("slot", F.coalesce("ratio", F.lit(0.0).cast("float")).alias("ratio"))))
+    return every.join(ratios, "slot", "left").agg(ordered["ratio"]).scalar()
 
 
-def _add_score(docs: DataFrame, ratios: DataFrame | Column, slots: int) -> DataFrame:
+def _add_score(docs: DataFrame, ratios: Column, slots: int) -> DataFrame:
     """``docs`` (with the word hashes) and log_ratio, the mean ratio of their
     n-grams; NULL without words."""
     hashes, n = F.col("hashes"), F.size("hashes")
     pairs = F.zip_with(hashes, F.slice(hashes, 2, F.greatest(n - 1, F.lit(0))),
                        lambda a, b: F.when(b.isNotNull(), _slot(slots, _short(a), _short(b))))
-    if isinstance(ratios, Column):
-        total = F.aggregate(hashes, F.lit(0.0), lambda s, h: s + F.get(ratios, _slot(slots, _short(h)))) + F.aggregate(
-            pairs, F.lit(0.0), lambda s, x: s + F.coalesce(F.get(ratios, x), F.lit(0.0)))
-        return docs.withColumn("log_ratio", F.when(n > 0, total / (2 * n - 1)))
-    # Equal texts share a key; their mean is that of each.
-    key = F.xxhash64("hashes")
-    grams = docs.select(key.alias("key"), F.explode(
-        F.concat(F.transform(hashes, lambda h: _slot(slots, _short(h))), pairs)).alias("slot"))
-    means = grams.join(ratios, "slot").groupBy("key").agg(F.avg("ratio").alias("log_ratio"))
-    return docs.withColumn("key", key).join(means, "key", "left").drop("key")
-
-
-def _threshold(docs: DataFrame, held_out: DataFrame, ratios: DataFrame | Column, slots: int) -> float:
-    """The score that all but ``MAX_LOST`` of the held-out documents reach."""
+    singles = F.transform(hashes, lambda h: _slot(slots, _short(h)))
+    # A lambda may not be written with a query in it, but may refer to its result.
+    # Both columns are used once, so Spark puts them in their place: no row ever
+    # carries a copy of the ratios.
+    found = docs.withColumns({"slots": F.concat(singles, pairs), "ratios": ratios}).withColumn("total", F.aggregate(
+        "slots", F.lit(0.0), lambda s, x: s + F.coalesce(F.get("ratios", x), F.lit(0.0)))).drop("slots", "ratios")
+    return found.withColumn("log_ratio", F.when(n > 0, F.col("total") / (2 * n - 1))).drop("total")
+
+
+def _threshold(docs: DataFrame, held_out: DataFrame, ratios: Column, slots: int) -> float:
+    """The lowest score of a good document, judging by the held-out ones."""
     seen = docs.join(F.broadcast(held_out), "doc_id").select(_hashes(F.col("text")).alias("hashes"))
     scores = _add_score(seen.where(F.size("hashes") >= MIN_WORDS), ratios, slots)
-    n, low = scores.agg(F.count("log_ratio"), F.percentile("log_ratio", MAX_LOST)).first()
-    return low if n >= MIN_HELD_OUT else float("-inf")
+    n, levels = scores.agg(F.count("log_ratio"), F.percentile("log_ratio", [LOW_SHARE, 0.5])).first()
+    return 2 * levels[0] - levels[1] if n >= MIN_HELD_OUT else DEFAULT_MIN
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, min_log_ratio: float | None = None,
-                  max_sent: int = MAX_SENT) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, min_log_ratio: float | None = None) -> DataFrame:
     """``docs`` with the column ``verdict``: a struct of the measures
     (n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words), the score
     log_ratio, base_failed and kept.
 
     At most ``MAX_TRUSTED`` documents of ``trusted`` (doc_id), picked by hash,
     are used.  Without ``min_log_ratio`` those held out from the model set the
-    threshold; if they are too few, only the rules reject.
+    threshold; if they are too few, it is ``DEFAULT_MIN``.
 
     NULL and empty texts have no words and fail the rules.  Rows are judged
     one by one, so repeated rows get equal verdicts.  A column of ``docs``
@@ -161,9 +158,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, min_log_ratio: float | No
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED))
     held_out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) == 0
     slots = table_size(docs)
-    ratios = log_ratios(docs, picked.where(~held_out), slots)
-    if slots <= max_sent:
-        ratios = _as_array(ratios, slots)
+    ratios = _as_array(log_ratios(docs, picked.where(~held_out), slots), slots)
     if min_log_ratio is None:
         min_log_ratio = _threshold(docs, picked.where(held_out), ratios, slots)
     text, kept = F.coalesce(F.col("text"), F.lit("")), [c for c in docs.columns if c != "verdict"]
