@@ -10,6 +10,8 @@ not seen set.  Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +24,9 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-#: Characters of text per slot of the table of hashed n-grams, which grows with
-#: the corpus between these sizes.
-SLOT_CHARS, MIN_SLOTS, MAX_SLOTS = 1 << 11, 1 << 17, 1 << 22
+#: Slots of the table of hashed n-grams per square root of the characters of text,
+#: and its least and largest size.
+SLOT_RATE, MIN_SLOTS, MAX_SLOTS = 8, 1 << 17, 1 << 22
 #: Bits that mark the contexts of an n-gram: groups of levels, of which each is
 #: half as likely as the one before.
 GROUPS, LEVELS = 4, 16
@@ -51,20 +53,19 @@ def _hashes(text: Column) -> Column:
     return F.transform(words_of(text), lambda w: F.xxhash64(w))
 
 
-def _short(hash: Column) -> Column:
-    """The upper 32 bits of a hash."""
-    return F.shiftright(hash, 32).cast("int")
-
-
-def _slot(slots: int, *hashes: Column) -> Column:
-    """The slot of an n-gram, given the short hashes of its words."""
-    return F.pmod(F.xxhash64(*hashes), F.lit(slots)).cast("int")
+def _slot(slots: int, word: Column, after: Column | None = None) -> Column:
+    """The slot of a word, or of the pair it makes with the word ``after`` it,
+    given their hashes."""
+    if after is not None:
+        word = F.shiftleft(word, 7).bitwiseXOR(F.shiftrightunsigned(word, 23)).bitwiseXOR(after)
+    return word.bitwiseAND(slots - 1).cast("int")
 
 
 def table_size(docs: DataFrame) -> int:
-    """Slots for the n-grams of ``docs``: a power of 2 that grows with the text."""
+    """Slots for the n-grams of ``docs``: a power of 2 that grows with the square
+    root of the text, about as fast as its vocabulary."""
     chars = docs.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
-    return min(max(MIN_SLOTS, 1 << (chars // SLOT_CHARS).bit_length()), MAX_SLOTS)
+    return min(max(MIN_SLOTS, 1 << (SLOT_RATE * math.isqrt(chars)).bit_length()), MAX_SLOTS)
 
 
 def _context_bit(word: Column) -> Column:
@@ -95,11 +96,11 @@ def log_ratios(docs: DataFrame, target: DataFrame, slots: int) -> DataFrame:
     in ``target`` (distinct doc_id), smoothed with the raw distribution.
     Without target documents all ratios are 0.
     """
-    hashed = docs.select("doc_id", F.transform(_hashes(F.col("text")), _short).alias("hashes"))
+    hashed = docs.select("doc_id", _hashes(F.col("text")).alias("hashes"))
     words = hashed.join(F.broadcast(target.select("doc_id", F.lit(1).alias("in_target"))), "doc_id", "left").select(
         "in_target", F.inline(F.arrays_zip(
             F.col("hashes").alias("word"), F.slice("hashes", 2, 1 << 30).alias("next"),
-            F.concat(F.array(F.lit(0)), "hashes").alias("before")))).where("word IS NOT NULL")
+            F.concat(F.array(F.lit(0).cast("long")), "hashes").alias("before")))).where("word IS NOT NULL")
     grams = words.select("in_target", _context_bit(F.col("before")).alias("bit"), F.explode(F.array(
         _slot(slots, F.col("word")), F.when(F.col("next").isNotNull(), _slot(slots, F.col("word"), F.col("next"))),
     )).alias("slot"))
@@ -122,14 +123,14 @@ def _add_score(docs: DataFrame, ratios: Column, slots: int) -> DataFrame:
     """``docs`` (with the word hashes) and log_ratio, the mean ratio of their
     n-grams; NULL without words."""
     hashes, n = F.col("hashes"), F.size("hashes")
-    pairs = F.zip_with(hashes, F.slice(hashes, 2, F.greatest(n - 1, F.lit(0))),
-                       lambda a, b: F.when(b.isNotNull(), _slot(slots, _short(a), _short(b))))
-    singles = F.transform(hashes, lambda h: _slot(slots, _short(h)))
+    more = F.greatest(n - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(hashes, 1, more), F.slice(hashes, 2, more), lambda a, b: _slot(slots, a, b))
+    singles = F.transform(hashes, lambda h: _slot(slots, h))
     # A lambda may not be written with a query in it, but may refer to its result.
     # Both columns are used once, so Spark puts them in their place: no row ever
     # carries a copy of the ratios.
     found = docs.withColumns({"slots": F.concat(singles, pairs), "ratios": ratios}).withColumn("total", F.aggregate(
-        "slots", F.lit(0.0), lambda s, x: s + F.coalesce(F.get("ratios", x), F.lit(0.0)))).drop("slots", "ratios")
+        "slots", F.lit(0.0), lambda s, x: s + F.get("ratios", x))).drop("slots", "ratios")
     return found.withColumn("log_ratio", F.when(n > 0, F.col("total") / (2 * n - 1))).drop("total")
 
 
