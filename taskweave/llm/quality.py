@@ -125,13 +125,16 @@ def _add_score(docs: DataFrame, ratios: Column, slots: int) -> DataFrame:
     hashes, n = F.col("hashes"), F.size("hashes")
     more = F.greatest(n - 1, F.lit(0))
     pairs = F.zip_with(F.slice(hashes, 1, more), F.slice(hashes, 2, more), lambda a, b: _slot(slots, a, b))
-    singles = F.transform(hashes, lambda h: _slot(slots, h))
+
+    def total(grams: Column, table: str, slot) -> Column:
+        return F.aggregate(grams, F.lit(0.0), lambda s, x: s + F.get(table, slot(x)))
+
     # A lambda may not be written with a query in it, but may refer to its result.
-    # Both columns are used once, so Spark puts them in their place: no row ever
-    # carries a copy of the ratios.
-    found = docs.withColumns({"slots": F.concat(singles, pairs), "ratios": ratios}).withColumn("total", F.aggregate(
-        "slots", F.lit(0.0), lambda s, x: s + F.get("ratios", x))).drop("slots", "ratios")
-    return found.withColumn("log_ratio", F.when(n > 0, F.col("total") / (2 * n - 1))).drop("total")
+    # All three columns are used once, so Spark puts them in their place: no row
+    # ever carries a copy of the ratios.
+    found = docs.withColumns({"pairs": pairs, "ratios": ratios, "again": ratios}).withColumn(
+        "total", total(hashes, "ratios", lambda h: _slot(slots, h)) + total(F.col("pairs"), "again", lambda x: x))
+    return found.drop("pairs", "ratios", "again").withColumn("log_ratio", F.when(n > 0, F.col("total") / (2 * n - 1))).drop("total")
 
 
 def _threshold(docs: DataFrame, held_out: DataFrame, ratios: Column, slots: int) -> float:
@@ -171,8 +174,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, min_log_ratio: float | No
     steps = docs.select(row, _hashes(text).alias("hashes"), lines.alias("lines"), F.length(text).alias("chars"),
                         F.length(F.regexp_replace(text, SPACES, "")).alias("word_chars"),
                         F.length(F.regexp_replace(text, SYMBOLS, "")).alias("plain_chars"))
-    windows = F.when(n >= WINDOW, F.transform(
-        F.sequence(F.lit(1), n - WINDOW + 1), lambda i: F.xxhash64(F.slice(hashes, i, WINDOW))))
+    windows = F.when(n >= WINDOW, F.transform(F.slice(hashes, 1, n - WINDOW + 1), lambda h, i: F.xxhash64(
+        h, *[F.get(hashes, i + k) for k in range(1, WINDOW)])))
     steps = _add_score(steps, ratios, slots)
     steps = steps.select(
         "row", n.cast("long").alias("n_words"), F.col("word_chars").cast("long").alias("word_chars"),
