@@ -137,3 +137,23 @@ def test_table_profile_reports_absent_tables_and_missing_columns(spark):
     got = {r["table_name"]: (r["exists"], r["row_count"], list(r["missing_columns"]))
            for r in profile.collect()}
     assert got == {"tasks": (True, 1, ["status"]), "sync_state": (False, None, [])}
+
+
+def test_areas_compat_lists_aliases_domains_and_unmapped_ventures(spark):
+    t = dt.datetime(2025, 1, 1)
+
+    def table(rows, more=""):
+        return spark.createDataFrame(
+            [(i, i.upper(), None, t, t, i, *rest) for i, *rest in rows],
+            f"id string, name string, description string, created_at timestamp, updated_at timestamp, slug string{more}")
+
+    domains = table([("work",), ("home",)])
+    ventures = table([("acme", "work"), ("zeta", "home"), ("lost", "nowhere")], ", primary_domain_id string")
+    area_map = spark.createDataFrame(
+        [("job", "work", None), ("shop", None, "acme"), ("store", None, "acme")],
+        "legacy_area_key string, domain_id string, venture_id string")
+    rows = maintenance.areas_compat(area_map, domains, ventures).collect()
+    assert sorted((r.id, r.name, r.source_type, r.slug, r.parent_domain_slug or "") for r in rows) == [
+        ("acme", "ACME", "venture", "acme", "work"), ("acme", "ACME", "venture", "acme", "work"),
+        ("home", "HOME", "domain", "home", ""), ("work", "WORK", "domain", "work", ""),
+        ("zeta", "ZETA", "venture", "zeta", "home")]
