@@ -24,6 +24,8 @@ TOLERANCE = 1e-6
 MAX_STEPS = 60
 #: Documents of one size and source that are ranked together when rounding.
 BLOCK = 10_000
+#: Sets of changes that are followed up when a source is brought to its target.
+TRIALS = 32
 
 
 def token_count(text: Column) -> Column:
@@ -109,56 +111,72 @@ def balance(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _round(counts: DataFrame) -> DataFrame:
-    """Add rate and extra: how many documents of each size get one copy more
-    than the whole part of their rate.  The fractional parts are summed along
-    the sizes of a source, and extra is the whole numbers passed."""
+    """Add rate and total: how many copies the documents of each size get
+    together.  The fractional parts of the rates are summed along the sizes of
+    a source, and each whole number passed is one more copy."""
     by_size = Window.partitionBy("source").orderBy("size", "block")
     part = _rate() - F.floor(_rate())
     passed = F.floor(F.sum(part * F.col("docs")).over(
         by_size.rowsBetween(Window.unboundedPreceding, 0)) + 0.5)
     plan = counts.select("*", _rate().alias("rate"), passed.alias("passed"))
-    return plan.withColumn("extra", F.col("passed") - F.lag("passed", 1, 0).over(by_size))
+    extra = F.col("passed") - F.lag("passed", 1, 0).over(by_size)
+    return plan.withColumn("total", F.col("docs") * F.floor("rate") + extra).drop("passed")
 
 
 def _correct(plan: DataFrame) -> DataFrame:
-    """Bring each source's words close to its target by changing extra for a
-    few sizes, from long documents to short ones.  One size out of each eighth
-    of an octave takes part, so a source has at most some 200 of them."""
-    words = F.col("size") * (F.col("docs") * F.floor("rate") + F.col("extra"))
-    room = F.when(F.col("rate") < MAX_COPIES, F.col("docs") - F.col("extra")).otherwise(0)
-    picked = F.struct("size", "block", "extra", room.alias("room"))
+    """Bring each source's words to its target by changing total for a few sizes.
+
+    From each eighth of an octave two sizes take part, the one that can take
+    most words more and the one that can give most back, so a source has at
+    most some 400 of them.  They are tried from long documents to short ones,
+    keeping the ``TRIALS`` sets of changes that come closest to the target.
+    """
+    def most(room: Column) -> Column:
+        return F.max(F.when(F.col("size") > 0, F.struct(
+            (room * F.col("size")).alias("words"), "size", "block", "docs", "total")))
+
     by_class = plan.groupBy("source", F.floor(8 * F.log2(F.greatest("size", F.lit(1)))).alias("class")).agg(
-        F.sum(words).alias("words"), F.max("target").alias("target"),
-        F.max(F.when(F.col("size") > 0, picked)).alias("picked"))
+        F.sum(F.col("size") * F.col("total")).alias("words"), F.max("target").alias("target"),
+        most(MAX_COPIES * F.col("docs") - F.col("total")).alias("more"), most(F.col("total")).alias("less"))
+    picked = F.array_compact(F.flatten(F.collect_list(F.array("more", "less"))))
     sources = by_class.groupBy("source").agg(
         (F.max("target") - F.sum("words")).alias("left"),
-        F.sort_array(F.collect_list("picked"), asc=False).alias("sizes"))
-
-    def step(state: Column, x: Column) -> Column:
-        change = F.greatest(-x["extra"], F.least(x["room"], F.round(state["left"] / x["size"]).cast("long")))
-        return F.struct(
-            (state["left"] - change * x["size"]).alias("left"),
-            F.concat(state["changes"], F.array(F.struct(
-                x["size"].alias("size"), x["block"].alias("block"), change.alias("change")))).alias("changes"))
-
-    start = F.struct(F.col("left").alias("left"), F.array().cast(
-        "array<struct<size:bigint,block:bigint,change:bigint>>").alias("changes"))
+        F.sort_array(F.array_distinct(F.transform(picked, lambda x: F.struct(
+            x["size"].alias("size"), x["block"].alias("block"), x["docs"].alias("docs"),
+            x["total"].alias("total")))), asc=False).alias("sizes"))
+
+    def state(left: Column, changes: Column) -> Column:
+        return F.struct(F.abs(left).alias("miss"), left.alias("left"), changes.alias("changes"))
+
+    def step(states: Column, x: Column) -> Column:
+        def tried(s: Column) -> Column:
+            fits = F.floor(s["left"] / x["size"])
+            options = F.array_distinct(F.transform(F.array(F.lit(0).cast("long"), fits, fits + 1), lambda c: F.greatest(
+                -x["total"], F.least(MAX_COPIES * x["docs"] - x["total"], c))))
+            return F.transform(options, lambda c: state(s["left"] - c * x["size"], F.when(c == 0, s["changes"]).otherwise(
+                F.concat(s["changes"], F.array(F.struct(
+                    x["size"].alias("size"), x["block"].alias("block"), c.alias("change")))))))
+        return F.slice(F.sort_array(F.flatten(F.transform(states, tried))), 1, TRIALS)
+
+    start = F.array(state(F.col("left"), F.array().cast("array<struct<size:bigint,block:bigint,change:bigint>>")))
     changes = sources.select(
-        F.col("source").alias("of"), F.explode(F.aggregate("sizes", start, step, lambda s: s["changes"])).alias("x"))
+        F.col("source").alias("of"),
+        F.explode(F.aggregate("sizes", start, step, lambda states: states[0]["changes"])).alias("x"))
     changes = changes.select("of", F.col("x.size").alias("of_size"), F.col("x.block").alias("of_block"), "x.change")
     on = (F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("of_size"))
           & (F.col("block") == F.col("of_block")))
     return plan.join(changes, on, "left").withColumn(
-        "extra", F.col("extra") + F.coalesce("change", F.lit(0))).drop("of", "of_size", "of_block", "change")
+        "total", F.col("total") + F.coalesce("change", F.lit(0))).drop("of", "of_size", "of_block", "change")
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
     """How often the mixture takes each document of ``docs`` (doc_id, source,
     text): doc_id, source, size, source_size, target, rate and copies.
 
-    Rounding settles for every size of a source how many documents get one
-    copy more, and a hash of doc_id picks them, so reruns agree.  A source
-    misses its target by less than a short document where it has enough of them.
+    Rounding settles for every size of a source how many copies its documents
+    get together; they share them evenly, and a hash of doc_id picks those that
+    get one more, so reruns agree.  A source comes within a few words of its
+    target where whole copies allow it.
     Texts without words, or NULL, have size 0 and are kept once.  Repeated
     rows are documents of their own.
     """
@@ -182,11 +200,11 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     counts = with_source(dealt.groupBy("source", "size", "block").agg(F.count("*").alias("docs")), tilts)
     plan = _correct(materialize(_round(counts)))
     plan = plan.select("source", F.col("size").alias("of_size"), F.col("block").alias("of_block"),
-                       "source_size", "target", "rate", "extra")
+                       "source_size", "target", "rate", "docs", "total")
     rank = F.row_number().over(Window.partitionBy("source", "size", "block").orderBy(
         F.xxhash64("doc_id", F.lit(2)), "doc_id"))
     mixed = with_source(dealt.withColumn("rank", rank), plan,
                         F.col("size") == F.col("of_size"), F.col("block") == F.col("of_block"))
-    copies = F.floor("rate") + (F.col("rank") <= F.col("extra")).cast("long")
+    copies = F.floor(F.col("total") / F.col("docs")) + (F.col("rank") <= F.col("total") % F.col("docs")).cast("long")
     return mixed.select("doc_id", "source", "size", "source_size", "target", "rate",
                         copies.alias("copies"))
