@@ -4,16 +4,17 @@ Keys and passwords of known form are found by pattern.  For the rest, every
 long token is read in the encoding that its characters suggest, and three tests
 ask whether its symbols could have been drawn at random: chi-squared
 uniformity over the alphabet, runs above and below the middle of it, and serial
-correlation.  A token that passes is compared with ordinary text of its own
-length, which short tokens can hardly be told from, and the corpus-wide share
-of false finds is held down by the Benjamini-Hochberg rule.
+correlation.  A token that passes is then judged by how much likelier a random
+draw makes it than ordinary text does, whose pairs of characters are counted
+over the corpus.  The longer a token, the clearer this ratio; the corpus-wide
+share of false finds is held down by the Benjamini-Hochberg rule.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from math import erfc, sqrt
+from math import erfc, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,12 @@ KINDS = ("assign", "access", "hex", "random")
 MIN_BATTERY = 0.01
 #: Accepted share of ordinary tokens among those reported as random.
 FALSE_SHARE = 0.01
-#: Chance that two letters of ordinary European text are equal.
-COINCIDENCE = 0.065
+#: Percentage of each letter, a to z, in English text: the start of the counts,
+#: which matters only for small corpora.
+LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4,
+           6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.074)
+#: Weight of that start, and of single characters against pairs, in characters.
+PRIOR = 200
 #: p-values are counted in steps of a tenth of a power of ten.
 STEPS = 400
 
@@ -63,6 +68,43 @@ ENCODINGS = (
     _alphabet(_AZ.lower() + "0123456789"), _alphabet(_AZ + _AZ.lower() + "0123456789"), _BASE64)
 
 
+#: Number of every byte that tokens are made of; 0 stands for all others.
+_SYMBOL = np.where(_TOKEN, np.cumsum(_TOKEN), 0)
+SYMBOLS = int(_SYMBOL.max()) + 1
+_TO_LOWER = np.where(_UPPER, _BYTES + 32, _BYTES).astype(np.uint8)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a symbol follows another, outside long tokens."""
+    total = np.zeros(SYMBOLS * SYMBOLS, np.int64)
+    for batch in chunks(batches):
+        data, offsets = raw_bytes(batch.column("text"))
+        starts, ends = runs(_TOKEN[data], offsets)
+        long = ends - starts >= MIN_RANDOM
+        edges = np.zeros(len(data) + 1, np.int64)
+        edges[starts[long]], edges[ends[long]] = 1, -1
+        ordinary = np.cumsum(edges)[:-1] == 0
+        ordinary[offsets[(offsets > 0) & (offsets <= len(data))] - 1] = False
+        pairs = _SYMBOL[data[:-1]] * SYMBOLS + _SYMBOL[data[1:]]
+        total += np.bincount(pairs[ordinary[:-1] & ordinary[1:]], minlength=len(total))
+    yield pa.RecordBatch.from_pydict({"pair": np.flatnonzero(total), "times": total[total > 0]})
+
+
+def ordinary_text(docs: DataFrame) -> np.ndarray:
+    """Log of the chance of every symbol (column) after every other (row) in the
+    ordinary text of ``docs``.  The table has the same size for every corpus."""
+    counts = docs.select("text").mapInArrow(_count_pairs, "pair long, times long")
+    pairs = np.zeros(SYMBOLS * SYMBOLS)
+    for r in counts.groupBy("pair").agg(F.sum("times").alias("times")).collect():
+        pairs[r.pair] = r.times
+    pairs = pairs.reshape(SYMBOLS, SYMBOLS)
+    start = np.full(256, 0.001)
+    start[_LOWER], start[_UPPER] = np.array(LETTERS) / 125, np.array(LETTERS) / 4000
+    single = np.concatenate([[0.17], start[_TOKEN]])
+    single = pairs.sum(axis=0) + PRIOR * single / single.sum()
+    return np.log((pairs + PRIOR * single / single.sum()) / (pairs.sum(axis=1, keepdims=True) + PRIOR))
+
+
 def _tail(z: np.ndarray) -> np.ndarray:
     """Chance that a standard normal variable exceeds ``z``."""
     return np.array([0.5 * erfc(x / sqrt(2)) for x in z])
@@ -74,9 +116,15 @@ def _chi_tail(x: np.ndarray, freedom: np.ndarray) -> np.ndarray:
     return _tail((np.cbrt(x / freedom) - 1 + spread) / np.sqrt(spread))
 
 
-def randomness(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Two p-values per token: under "drawn at random from its alphabet", for
-    the three tests together, and under "ordinary text", for being as even."""
+def randomness(tokens: list[bytes], text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two values per token: the p-value of the three tests together under
+    "drawn at random from its alphabet", and the log of how much likelier such a
+    draw makes it than ordinary text (``text``, see ``ordinary_text``) does.
+
+    Ordinary text reaches a ratio of r with a chance of at most 1 / r.  Tokens
+    without small letters are compared with text in small letters, so that words
+    in capitals count as words.
+    """
     lengths = np.array([len(t) for t in tokens])
     owner = np.repeat(np.arange(len(tokens)), lengths)
     data = np.frombuffer(b"".join(tokens), np.uint8)
@@ -105,34 +153,47 @@ def randomness(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
     joint = -2 * sum(np.log(np.maximum(p, 1e-300)) for p in (even, mixed, free))
     battery = _chi_tail(joint, np.full(len(tokens), 6.0))
-    excess = lengths * np.maximum(size * COINCIDENCE - 1, 0.1)
-    text = _tail((size - 1 + excess - uneven) / np.sqrt(2 * (size - 1 + 2 * excess)))
-    return battery, text
+
+    small = np.bincount(owner, _LOWER[data], len(tokens)) > 0
+    symbols = _SYMBOL[np.where(small[owner], data, _TO_LOWER[data])]
+    before = np.concatenate([[0], symbols[:-1]])
+    before[first] = 0
+    ratio = -np.bincount(owner, text[before, symbols], len(tokens)) - lengths * np.log(size)
+    return battery, ratio - log(len(ENCODINGS))
 
 
-def _random_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and step of the p-value of every long token (0: not random)."""
+def _random_tokens(data: np.ndarray, offsets: np.ndarray, text: np.ndarray,
+                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Start, end and step of the p-value of every long token (0: not random),
+    and the number of all tokens."""
     starts, ends = runs(_TOKEN[data], offsets)
+    tokens = len(starts)
     long = ends - starts >= MIN_RANDOM
     starts, ends = starts[long], ends[long]
     if not len(starts):
-        return starts, ends, starts
-    battery, text = randomness([data[a:b].tobytes() for a, b in zip(starts, ends)])
-    steps = np.minimum(-10 * np.log10(np.maximum(text, 1e-300)), STEPS).astype(np.int64)
-    return starts, ends, np.where(battery >= MIN_BATTERY, steps, 0)
+        return starts, ends, starts, tokens
+    battery, ratio = randomness([data[a:b].tobytes() for a, b in zip(starts, ends)], text)
+    steps = np.clip(ratio * 10 / log(10), 0, STEPS).astype(np.int64)
+    return starts, ends, np.where(battery >= MIN_BATTERY, steps, 0), tokens
 
 
-def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(STEPS + 1, np.int64)
-    for batch in chunks(batches):
-        total += np.bincount(_random_tokens(*raw_bytes(batch.column("text")))[2], minlength=STEPS + 1)
-    yield pa.RecordBatch.from_pydict({"step": np.flatnonzero(total), "tokens": total[total > 0]})
+def _count_steps(text: np.ndarray):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(STEPS + 1, np.int64)
+        for batch in chunks(batches):
+            steps, tokens = _random_tokens(*raw_bytes(batch.column("text")), text)[2:]
+            total += np.bincount(steps, minlength=STEPS + 1)
+            total[0] += tokens - len(steps)
+        yield pa.RecordBatch.from_pydict({"step": np.flatnonzero(total), "tokens": total[total > 0]})
+
+    return count
 
 
-def false_discovery_step(docs: DataFrame) -> int:
+def false_discovery_step(docs: DataFrame, text: np.ndarray) -> int:
     """Least step of a p-value that is reported, by the Benjamini-Hochberg
-    rule over every long token of ``docs``."""
-    counts = docs.select("text").mapInArrow(_count_steps, "step long, tokens long")
+    rule over every token of ``docs``.  Short tokens count as tested, since
+    ordinary text had the chance to go on in each of them."""
+    counts = docs.select("text").mapInArrow(_count_steps(text), "step long, tokens long")
     found = {r.step: r.tokens for r in counts.groupBy("step").agg(F.sum("tokens").alias("tokens")).collect()}
     tested, passed, least = sum(found.values()), 0, STEPS + 1
     for step in range(STEPS, 0, -1):
@@ -142,14 +203,17 @@ def false_discovery_step(docs: DataFrame) -> int:
     return least
 
 
-def _scan(least: int, redact: str | None):
+def _scan(docs: DataFrame, redact: str | None):
+    text = ordinary_text(docs)
+    least = false_discovery_step(docs, text)
+
     def spans(data: np.ndarray, offsets: np.ndarray) -> Iterator[list[tuple[int, int, int]]]:
         """Start, kind and end (in bytes) of the secrets of each text."""
         buffer = data.tobytes()
         starts, ends = runs(_HEX[data], offsets)
         fits = ends - starts >= MIN_HEX
         hexes = list(zip(starts[fits].tolist(), ends[fits].tolist()))
-        starts, ends, steps = _random_tokens(data, offsets)
+        starts, ends, steps, _ = _random_tokens(data, offsets, text)
         randoms = list(zip(starts[steps >= least].tolist(), ends[steps >= least].tolist()))
         h = r = 0
         for begin, end in zip(offsets.tolist(), offsets[1:].tolist()):
@@ -213,13 +277,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     docs = docs.drop("secrets")
     rest = [f for f in docs.schema.fields if f.name != "text"]
     kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rest)
-    return docs.mapInArrow(_scan(false_discovery_step(docs), None),
+    return docs.mapInArrow(_scan(docs, None),
                            f"{kinds}secrets array<struct<kind: string, start: long, end: long>>")
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``."""
-    return docs.mapInArrow(_scan(false_discovery_step(docs), mark), docs.schema)
+    return docs.mapInArrow(_scan(docs, mark), docs.schema)
 
 
 def span_list(secrets: Column) -> Column:
