@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskweave.operators import audits, capture, history, kpis, reports, resolve, telemetry, vocabulary
-from taskweave.plans import bulk, legacy, purge, sync
+from taskweave.plans import archive, bulk, legacy, purge, sync
 from taskweave.sources import change_feed, sinks, staging
 from taskweave.operators import maintenance, merge
 from taskweave.session import apply_sql_defaults, materialize, run_folder
 from taskweave.sources.catalog import Catalog
 from taskweave.sources.store import TableStore
-from taskweave.streaming import alerts, sync_stream as sync_streaming
+from taskweave.streaming import alerts, service_report, sync_stream as sync_streaming
 
 AS_OF = dt.date(2025, 1, 15)
 #: Cursor of the sync before its first daily pass.
@@ -671,3 +671,29 @@ def migrate_legacy_pages(spark: SparkSession, base_dir: str, now=NOW) -> DataFra
     pages = materialize(legacy.migrate_pages(c.legacy_page_versions, c.area_map, c.domains, c.ventures))
     legacy.commit_migration(TableStore(spark, run_folder(spark, "migration")), "legacy", pages, c.tasks, now)
     return pages.drop("assignee", "hash", "reason")
+
+
+def service_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily report per service, stored as a table that the service log is
+    merged into as a stream."""
+    c = _cat(spark, base_dir)
+    report = service_report.update_service_report(
+        spark, c.stream_path("service_logs"), run_folder(spark, "service-report"))
+    return report.select("service", "day", *[f for f in report.columns if f not in ("service", "day")])
+
+
+def archive_projects(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
+    """Move completed projects and what belongs to them into archive tables, and
+    tell which rows were archived or detached."""
+    c = _cat(spark, base_dir)
+    plan = archive.archive_projects({t: c.read(t) for t in ("projects", "task_links", *archive.OWNED)})
+    archive.commit_archive(TableStore(spark, run_folder(spark, "archive")), "archive", plan, now)
+    return plan.report
+
+
+def merge_duplicates(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
+    """Merge repeated projects and milestones, and tell which row replaces which."""
+    c = _cat(spark, base_dir)
+    report, tables = archive.merge_duplicates({t: c.read(t) for t in ("projects", *archive.OWNED)})
+    TableStore(spark, run_folder(spark, "merge-duplicates")).commit("merge", tables, now)
+    return report
