@@ -90,3 +90,16 @@ def test_bulk_jsonl_lines_are_numbered_from_one(spark, scratch):
     got = sorted((r["line_no"], r["title"]) for r in rows.collect())
     assert got == [(i + 1, line[0]) for i, line in enumerate(BULK_LINES)]
     assert rows.where(F.col("loaded_at") != F.lit(LOADED)).count() == 0
+
+
+def test_broken_lines_keep_their_text(spark, scratch):
+    """Made-up upload with damaged lines."""
+    good = '{"title": "é \\"x\\"", "venture": "v", "status": "To Do", "priority": "P1"}'
+    bad = [good[:-1], "[1]", "null", "no json", '{"title": "t"']
+    lines = [good, *bad, '{"title": "only"}', "", good]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{scratch}/uploads")
+    staged, rejects = staging.load_staging(staging.read_bulk_files(spark, f"{scratch}/uploads", LOADED, "json"))
+    assert [(r.line_no, r.title) for r in staged.orderBy("line_no").collect()] == [(1, 'é "x"'), (9, 'é "x"')]
+    got = [(r.line_no, r.reject_reason, r.raw_line, r.title) for r in rejects.orderBy("line_no").collect()]
+    assert got == [(i + 2, "broken_line", x, None) for i, x in enumerate(bad)] + [
+        (7, "missing_venture", '{"title": "only"}', "only")]
