@@ -624,6 +624,11 @@ def page_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.page_history(_cat(spark, base_dir).page_versions)
 
 
+def status_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How pages move between statuses."""
+    return history.status_flow(_cat(spark, base_dir).page_versions)
+
+
 def missed_edits(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.missed_edits(_cat(spark, base_dir).page_versions)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from taskweave import jobs
 from taskweave.functions.cleaning import clean_priority, clean_status, match_slot
 from taskweave.functions.dates import parse_day_text
-from taskweave.operators import capture, history
+from taskweave.operators import capture, history, vocabulary
 from taskweave.sources.catalog import Catalog
 from taskweave.sources.change_feed import PAGE_VERSION_SCHEMA, latest_versions
 
@@ -144,3 +144,29 @@ def test_legacy_pages_become_tasks(spark, odd_dir):
             assert {row[f] for f in ("domain_id", "venture_id", "priority", "status", "due_date")} == {None}
         if home is None:
             assert row.outcome != "migrated"
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_status_flow_matches_python(spark, small_dir, odd_dir, folder):
+    versions = Catalog(spark, small_dir if folder == "small" else odd_dir).page_versions
+    rows = versions.select("id", "last_edited_time", "exported_at", "export_file",
+                           clean_status(vocabulary.page_select("Status")).alias("status")).collect()
+    pages = collections.defaultdict(dict)
+    for r in sorted(rows, key=lambda r: (r.last_edited_time, r.exported_at, r.export_file)):
+        pages[r.id][r.last_edited_time] = r.status or "To Do"
+    moves = collections.defaultdict(list)
+    for page, steps in pages.items():
+        stays = []
+        for at, status in steps.items():
+            if not stays or stays[-1][1] != status:
+                stays.append((at, status))
+        for (start, a), (end, b) in zip(stays, stays[1:]):
+            moves[a, b].append((page, (end - start).total_seconds() / 3600))
+    allowed = {("To Do", "In Progress"), ("In Progress", "Done"), ("In Progress", "On Hold"), ("On Hold", "In Progress")}
+    got = {(r.from_status, r.to_status): r for r in history.status_flow(versions).collect()}
+    assert got.keys() == moves.keys()
+    for pair, found in moves.items():
+        r = got[pair]
+        assert (r.allowed, r.changes, r.pages) == (
+            pair in allowed or pair[1] == "To Do", len(found), len({page for page, _ in found}))
+        assert r.mean_hours == pytest.approx(sum(hours for _, hours in found) / len(found))
