@@ -702,3 +702,9 @@ def merge_duplicates(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
     report, tables = archive.merge_duplicates({t: c.read(t) for t in ("projects", *archive.OWNED)})
     TableStore(spark, run_folder(spark, "merge-duplicates")).commit("merge", tables, now)
     return report
+
+
+def backlog_trend(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Weekly backlog per domain."""
+    c = _cat(spark, base_dir)
+    return kpis.backlog_trend(c.tasks, c.domains, as_of)

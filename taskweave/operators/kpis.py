@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskweave.functions.cleaning import clean_priority, clean_status, drop_emoji_prefix
@@ -243,3 +243,47 @@ def project_pace(projects: DataFrame, milestones: DataFrame, tasks: DataFrame,
         )
         .withColumn("pace_status", verdict)
     )
+
+
+def backlog_trend(tasks: DataFrame, domains: DataFrame, as_of: DateLike) -> DataFrame:
+    """Per domain and week: tasks created and completed, and those open and
+    overdue when the week ended.
+
+    Weeks start on Monday (UTC) and run without gaps from a domain's first
+    created task to the last week that ended by ``as_of``.  Each task is turned
+    into the weeks in which it enters and leaves the backlog, so the running
+    sums go over one row per domain and week.
+    """
+    def week(at: Column) -> Column:
+        return F.to_date(F.date_trunc("week", at))
+
+    created = week(F.col("created_at"))
+    done = F.when(is_done(F.col("status")), week(F.coalesce("completed_at", "updated_at")))
+    late = F.when(created.isNotNull() & F.col("due_date").isNotNull(), F.greatest(created, week(F.col("due_date"))))
+
+    def event(at: Column, **counts: int) -> Column:
+        return F.struct(at.alias("week_start"), *[
+            F.lit(counts.get(c, 0)).cast("bigint").alias(c) for c in ("created", "completed", "open", "overdue")])
+
+    def after(start: Column) -> Column:
+        return F.when(start.isNotNull() & done.isNotNull(), F.greatest(start, done))
+
+    events = tasks.select("domain_id", F.explode(F.array(
+        event(created, created=1, open=1), event(done, completed=1), event(after(created), open=-1),
+        event(late, overdue=1), event(after(late), overdue=-1))).alias("e")).select("domain_id", "e.*").where(
+        F.col("week_start").isNotNull())
+    weekly = events.groupBy("domain_id", "week_start").agg(
+        *[F.sum(c).alias(c) for c in ("created", "completed", "open", "overdue")])
+    last = F.date_sub(week(as_date(as_of)), 7)
+    first = F.min(F.when(F.col("created") > 0, F.col("week_start")))
+    empty = weekly.groupBy("domain_id").agg(first.alias("first")).where(F.col("first") <= last).select(
+        "domain_id", F.explode(F.sequence("first", last, F.expr("interval 7 days"))).alias("week_start"),
+        F.lit(True).alias("listed"))
+    so_far = Window.partitionBy("domain_id").orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
+    filled = weekly.unionByName(empty, allowMissingColumns=True).groupBy("domain_id", "week_start").agg(
+        F.max("listed").alias("listed"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("created", "completed", "open", "overdue")])
+    return filled.select(
+        "*", F.sum("open").over(so_far).alias("open_at_end"), F.sum("overdue").over(so_far).alias("overdue_at_end"),
+    ).where("listed").join(name_lookup(domains, "domain_id", "domain"), "domain_id", "left").select(
+        "domain_id", "week_start", "domain", "created", "completed", "open_at_end", "overdue_at_end")
