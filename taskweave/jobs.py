@@ -13,14 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskweave.operators import audits, capture, history, kpis, reports, resolve, telemetry, vocabulary
+from taskweave.operators import audits, backlog, capture, history, kpis, reports, resolve, telemetry, vocabulary
 from taskweave.plans import archive, bulk, legacy, purge, sync
 from taskweave.sources import change_feed, sinks, staging
 from taskweave.operators import maintenance, merge
 from taskweave.session import apply_sql_defaults, materialize, run_folder
 from taskweave.sources.catalog import Catalog
 from taskweave.sources.store import TableStore
-from taskweave.streaming import alerts, service_report, sync_stream as sync_streaming
+from taskweave.streaming import alerts, operation_report, service_report, sync_stream as sync_streaming
 
 AS_OF = dt.date(2025, 1, 15)
 #: Cursor of the sync before its first daily pass.
@@ -708,3 +708,21 @@ def backlog_trend(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) ->
     """Weekly backlog per domain."""
     c = _cat(spark, base_dir)
     return kpis.backlog_trend(c.tasks, c.domains, as_of)
+
+
+def operation_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Operations that were completed, failed or abandoned, followed while the
+    service log is read as a stream."""
+    c = _cat(spark, base_dir)
+    return operation_report.update_operation_report(
+        spark, c.stream_path("service_logs"), run_folder(spark, "operation-report"))
+
+
+def schedule_backlog(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF, now=NOW) -> DataFrame:
+    """Plan open tasks without a date, or with a missed one, into free work blocks,
+    write them to the tasks table and tell the new dates and slots."""
+    tasks = _cat(spark, base_dir).tasks
+    schedule = materialize(backlog.schedule_backlog(tasks, as_of))
+    TableStore(spark, run_folder(spark, "backlog")).commit(
+        "schedule", {}, now, merged={"tasks": backlog.apply_schedule(tasks, schedule)})
+    return schedule
