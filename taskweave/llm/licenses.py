@@ -3,13 +3,15 @@
 One automaton holds every run of words of all license texts and phrases.  A
 document is streamed through it, which tells at each word how long a passage of
 some license ends there.  Short phrases are reported where they stand; long
-matches of one license are chained over edited words and gaps into spans, and
-the share of the license text that a chain covers decides on its label.
+matches of one license are chained over edited words and gaps into spans.  A
+chain counts if it covers half of the license text, or many words of a long one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -62,9 +64,28 @@ TEMPLATES = {
         granted, provided that the above copyright notice and this permission notice appear in all copies.""",
 }
 
-#: Fewest words of a match that can join a chain, most words between two of
-#: them, and the share of a license text that a chain must cover for its label.
-MIN_MATCH, MAX_GAP, MIN_COVER = 6, 25, 0.5
+#: Whole licenses, as files of ``license_texts``, and the label of each.
+FULL_TEXTS = {
+    "apache-2.0": "apache",
+    "artistic-1.0": "artistic",
+    "bsd-3": "bsd",
+    "cc0-1.0": "cc0",
+    "gpl-2.0": "gpl",
+    "gpl-3.0": "gpl",
+    "lgpl-2.1": "lgpl",
+    "lgpl-3.0": "lgpl",
+    "mpl-2.0": "mpl",
+}
+
+#: Fewest words of a match that can join a chain, and most words between two of them.
+MIN_MATCH, MAX_GAP = 6, 25
+#: A chain gives a label if it covers this share of a license text, or has this many of its words.
+MIN_COVER, MIN_WORDS = 0.5, 150
+
+
+def full_text(name: str) -> str:
+    """The text of the license ``name`` of ``FULL_TEXTS``."""
+    return (files("taskweave.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
 
 
 class SuffixAutomaton:
@@ -131,14 +152,15 @@ class LicenseIndex:
     """The automaton of all phrases and templates, and what its states mean."""
 
     def __init__(self) -> None:
-        texts = [*PHRASES, *TEMPLATES.values()]
+        texts = [*PHRASES, *TEMPLATES.values(), *map(full_text, FULL_TEXTS)]
         words = split_words(pa.array(texts), ALNUM)
         self.vocabulary, ids = np.unique(words.hashes, return_inverse=True)
-        self.labels = [*PHRASES.values(), *TEMPLATES]
+        self.labels = [*PHRASES.values(), *TEMPLATES, *FULL_TEXTS.values()]
         sequences = [ids[a:b].tolist() for a, b in zip(words.firsts, words.firsts[1:])]
         self.sizes = [len(s) for s in sequences]
         self.automaton = SuffixAutomaton(sequences)
-        self.pairs = np.unique(ids[:-1] * len(self.vocabulary) + ids[1:])
+        pairs = ids[:-1] * len(self.vocabulary) + ids[1:]
+        self.pairs, self.phrase_pairs = np.unique(pairs), np.unique(pairs[:words.firsts[len(PHRASES)]])
         # The phrases that end wherever a state is reached.
         self.phrases: list[list[int]] = [[] for _ in self.automaton.next]
         ends = [list(self.automaton.stream(s))[-1][0] for s in sequences[:len(PHRASES)]]
@@ -149,30 +171,54 @@ class LicenseIndex:
                 at = self.automaton.link[at]
 
     def candidates(self, hashes: np.ndarray, texts: np.ndarray) -> Iterator[tuple[int, list[int]]]:
-        """Runs of two or more words in which every two neighbours also stand
-        side by side in a license: first word and tokens."""
+        """Runs of words in which every two neighbours also stand side by side in
+        a license, if long enough for a match or with a pair of words of a
+        phrase: first word and tokens."""
         ids = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         known = self.vocabulary[ids] == hashes
         near = known[:-1] & known[1:] & (texts[:-1] == texts[1:])
-        near[near] = np.isin(ids[:-1][near] * len(self.vocabulary) + ids[1:][near], self.pairs)
+        pairs = ids[:-1] * len(self.vocabulary) + ids[1:]
+        near[near] = np.isin(pairs[near], self.pairs)
+        named = np.concatenate([[0], np.cumsum(near & np.isin(pairs, self.phrase_pairs))])
         edges = np.flatnonzero(np.diff(np.concatenate([[False], near, [False]]).astype(np.int8)))
-        for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+        starts, ends = edges[::2], edges[1::2]
+        wanted = (ends - starts + 1 >= MIN_MATCH) | (named[ends] > named[starts])
+        for start, end in zip(starts[wanted].tolist(), ends[wanted].tolist()):
             yield start, ids[start:end + 1].tolist()
 
     def chain(self, matches: list[tuple[int, int, int, int]]) -> list[tuple[str, int, int, float]]:
         """Spans from matches (template, start word, length, start in template)
-        that follow each other in both texts."""
-        open_: dict[int, list] = {}
+        that follow each other in both texts.  Licenses share passages; of two
+        spans that lie mostly over each other, the one with more words stays."""
+        growing: dict[int, list] = {}
         spans = []
         for template, start, length, at in sorted(matches, key=lambda m: m[1]):
-            last = open_.get(template)
-            if last and start - last[1] <= MAX_GAP and at >= last[3]:
+            near = [x for x in growing.get(template, []) if start - x[1] <= MAX_GAP]
+            last = max((x for x in near if at >= x[3]), key=lambda x: x[2], default=None)
+            if last:
                 last[1], last[2], last[3] = start + length, last[2] + length, at + length
             else:
-                open_[template] = last = [start, start + length, length, at + length, template]
-                spans.append(last)
-        found = [(self.labels[t], a, b, min(1.0, n / self.sizes[t])) for a, b, n, _, t in spans]
-        return [x for x in found if x[3] >= MIN_COVER]
+                near.append([start, start + length, length, at + length, template])
+                spans.append(near[-1])
+            growing[template] = near
+        kept: list[list] = []
+        for span in sorted(spans, key=lambda x: x[:2]):
+            start, end, n, _, template = span
+            if n < min(MIN_WORDS, MIN_COVER * self.sizes[template]):
+                continue
+            while kept and 2 * (min(end, kept[-1][1]) - start) > min(end - start, kept[-1][1] - kept[-1][0]):
+                if kept[-1][2] >= n:
+                    break
+                kept.pop()
+            else:
+                kept.append(span)
+        return [(self.labels[t], a, b, min(1.0, n / self.sizes[t])) for a, b, n, _, t in kept]
+
+
+@cache
+def license_index() -> LicenseIndex:
+    """The index, built once in each Python worker."""
+    return LicenseIndex()
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -180,12 +226,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     Words are runs of letters, digits and non-ASCII characters, without regard
     to the case of A-Z.  Returns doc_id, n_words, phrases (every place where a
-    license is named: label, start) and passages (license texts quoted at least
-    by half: label, start and end word, cover).  NULL and empty texts have no
+    license is named: label, start) and passages (license texts quoted by half or
+    at length: label, start and end word, cover).  NULL and empty texts have no
     words and no license; repeated rows get equal results.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = LicenseIndex()
+        index = license_index()
         for batch in chunks(batches):
             words = split_words(batch.column("text"), ALNUM)
             phrases: list[list] = [[] for _ in range(batch.num_rows)]
