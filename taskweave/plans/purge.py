@@ -1,22 +1,55 @@
 """Deleting parts of the hierarchy under its declared delete actions.
 
-A domain delete cascades to its ventures; project venture links and alias
-map references to deleted rows become NULL; any other reference (a
-project's or task's domain, a task's venture) blocks the delete.  The
-impact is computed first as counts; the rewritten tables are produced only
-when nothing blocks.
+Every reference between tables says what happens to a row whose parent goes:
+it goes too (``CASCADE``), loses the reference (``SET_NULL``) or blocks the
+delete (``RESTRICT``).  Deletes follow the references step by step until no
+row is added.  The impact is computed first as counts; the rewritten tables
+are produced only when nothing blocks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taskweave.session import materialize
+
 PURGE_ORDER = ("task_links", "tasks", "milestones", "projects", "area_map", "ventures",
                "domains")
 
+CASCADE, SET_NULL, RESTRICT = "cascade", "set null", "restrict"
+
+
+@dataclass(frozen=True)
+class Reference:
+    """Rows of ``table`` name a row of ``parent`` in ``column``."""
+
+    table: str
+    column: str
+    parent: str
+    action: str
+
+
+REFERENCES = (
+    Reference("ventures", "primary_domain_id", "domains", CASCADE),
+    Reference("projects", "venture_id", "ventures", SET_NULL),
+    Reference("projects", "domain_id", "domains", RESTRICT),
+    Reference("area_map", "domain_id", "domains", SET_NULL),
+    Reference("area_map", "venture_id", "ventures", SET_NULL),
+    Reference("milestones", "project_id", "projects", RESTRICT),
+    Reference("tasks", "domain_id", "domains", RESTRICT),
+    Reference("tasks", "venture_id", "ventures", RESTRICT),
+    Reference("tasks", "project_id", "projects", RESTRICT),
+    Reference("tasks", "milestone_id", "milestones", RESTRICT),
+    Reference("task_links", "task_id", "tasks", CASCADE),
+)
+#: Key columns of tables whose key is not ``id``.
+KEYS = {"area_map": "legacy_area_key", "task_links": "page_id"}
+
 
 @dataclass(frozen=True)
 class PurgePlan:
@@ -25,91 +58,84 @@ class PurgePlan:
     tables: dict[str, DataFrame] | None
 
 
-def _count(df: DataFrame, name: str, deleted=None, nulled=None, blockers=None) -> DataFrame:
-    zero = F.lit(False)
-    return df.agg(
-        F.count_if(deleted if deleted is not None else zero).alias("deleted"),
-        F.count_if(nulled if nulled is not None else zero).alias("nulled"),
-        F.count_if(blockers if blockers is not None else zero).alias("blockers"),
-    ).select(F.lit(name).alias("table_name"), "deleted", "nulled", "blockers")
-
-
-def purge_impact(tables: dict[str, DataFrame], slug: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(report, doomed_domains, doomed_ventures) for deleting the domain
-    with ``slug``; the report has deleted, nulled and blocker counts per
-    table and ``refused`` when any blocker exists."""
-    domains, ventures = tables["domains"], tables["ventures"]
-    doomed_domains = domains.where(F.col("slug") == slug).select(
-        F.col("id").alias("_d"), F.lit(True).alias("_dd"))
-    doomed_ventures = ventures.join(
-        doomed_domains, ventures["primary_domain_id"] == doomed_domains["_d"], "left_semi"
-    ).select(F.col("id").alias("_v"), F.lit(True).alias("_vv"))
-
-    def flag_domain(df: DataFrame, column: str, alias: str) -> DataFrame:
-        return df.join(doomed_domains.withColumnRenamed("_dd", alias),
-                       df[column] == F.col("_d"), "left").drop("_d")
-
-    def flag_venture(df: DataFrame, column: str, alias: str) -> DataFrame:
-        return df.join(doomed_ventures.withColumnRenamed("_vv", alias),
-                       df[column] == F.col("_v"), "left").drop("_v")
-
-    def hit(flag: str):
-        return F.coalesce(F.col(flag), F.lit(False))
-
-    d = flag_domain(domains, "id", "x")
-    v = flag_venture(ventures, "id", "x")
-    p = flag_venture(flag_domain(tables["projects"], "domain_id", "pd"), "venture_id", "pv")
-    a = flag_venture(flag_domain(tables["area_map"], "domain_id", "ad"), "venture_id", "av")
-    t = flag_venture(flag_domain(tables["tasks"], "domain_id", "td"), "venture_id", "tv")
-    parts = [
-        _count(d, "domains", deleted=hit("x")),
-        _count(v, "ventures", deleted=hit("x")),
-        _count(p, "projects", nulled=hit("pv"), blockers=hit("pd")),
-        _count(a, "area_map", nulled=hit("ad") | hit("av")),
-        _count(t, "tasks", blockers=hit("td") | hit("tv")),
-    ]
-    raw = parts[0]
-    for part in parts[1:]:
-        raw = raw.unionByName(part)
-    return raw, doomed_domains, doomed_ventures
-
-
-def purge_domain(tables: dict[str, DataFrame], slug: str) -> PurgePlan:
-    """Plan the delete of one domain; see the module docstring.
-
-    ``report`` has one row per table (domains, ventures, projects,
-    area_map, tasks) with deleted, nulled and blocker counts and
-    ``refused``; when refused, deleted and nulled are 0 everywhere and no
-    tables are returned.  Deciding whether to rewrite needs the single
-    refused flag on the driver; the data stays in Spark.
+def rows_to_delete(tables: Mapping[str, DataFrame], table: str, ids: DataFrame,
+                   references: Sequence[Reference] = REFERENCES) -> dict[str, DataFrame]:
+    """Keys (``id``) of the rows that go, by table, when those of ``table`` with
+    the keys ``ids`` are deleted."""
+    known = tables[table].select(F.col(KEYS.get(table, "id")).alias("id"))
+    going: dict[str, DataFrame] = {}
+    added = {table: materialize(known.join(ids.select("id"), "id", "left_semi").distinct())}
+    while added:
+        going |= {name: going[name].union(new) if name in going else new for name, new in added.items()}
+        found: dict[str, list[DataFrame]] = {}
+        for ref in references:
+            if ref.action == CASCADE and ref.parent in added and ref.table in tables:
+                parents = added[ref.parent].select(F.col("id").alias(ref.column))
+                found.setdefault(ref.table, []).append(
+                    tables[ref.table].join(parents, ref.column, "left_semi").select(
+                        F.col(KEYS.get(ref.table, "id")).alias("id")))
+        added = {}
+        for name, parts in found.items():
+            new = reduce(DataFrame.union, parts).distinct()
+            new = materialize(new.join(going[name], "id", "left_anti") if name in going else new)
+            if not new.isEmpty():
+                added[name] = new
+    return going
+
+
+def delete_rows(tables: Mapping[str, DataFrame], table: str, ids: DataFrame,
+                references: Sequence[Reference] = REFERENCES) -> PurgePlan:
+    """Plan the delete of the rows of ``table`` whose keys are in ``ids`` (id).
+
+    ``report`` has one row per table of ``tables`` with the rows deleted, those
+    that lose a reference and those that block the delete, and ``refused``.
+    When refused, deleted and nulled are 0 everywhere and no tables are returned.
+    Rows that go themselves never block.  Only these counts reach the driver; tables
+    without a change are returned as they were given.
     """
-    raw, doomed_domains, doomed_ventures = purge_impact(tables, slug)
-    blocked = raw.agg(F.sum("blockers").alias("b")).first()["b"] > 0
-    report = raw.select(
-        "table_name",
-        (F.col("deleted") * F.lit(0 if blocked else 1)).alias("deleted"),
-        (F.col("nulled") * F.lit(0 if blocked else 1)).alias("nulled"),
-        "blockers", F.lit(blocked).alias("refused"),
-    )
-    if blocked:
+    going = rows_to_delete(tables, table, ids, references)
+    rows, hits = {}, {}
+    for name, df in tables.items():
+        marks = [("gone", KEYS.get(name, "id"), name)] if name in going else []
+        marks += [(r.column, r.column, r.parent) for r in references if r.table == name and r.parent in going]
+        rows[name] = df.select(F.struct("*").alias("row"))
+        for mark, column, parent in marks:
+            keys = going[parent].select(F.col("id").alias("key"), F.lit(True).alias(f"hit_{mark}"))
+            rows[name] = rows[name].join(keys, F.col(f"row.{column}") == F.col("key"), "left").drop("key")
+        hits[name] = {mark for mark, _, _ in marks}
+
+    def hit(name: str, *actions: str) -> Column:
+        """Whether a row that stays names a deleted one under one of the actions."""
+        columns = [r.column for r in references if r.table == name and r.action in actions and r.column in hits[name]]
+        named = [F.coalesce(f"hit_{c}", F.lit(False)) for c in columns]
+        return reduce(Column.__or__, named, F.lit(False)) & ~gone(name)
+
+    def gone(name: str) -> Column:
+        return F.coalesce("hit_gone", F.lit(False)) if "gone" in hits[name] else F.lit(False)
+
+    counts = materialize(reduce(DataFrame.union, [
+        rows[name].agg(F.count_if(gone(name)).alias("deleted"), F.count_if(hit(name, SET_NULL)).alias("nulled"),
+                       F.count_if(hit(name, RESTRICT)).alias("blockers")).select(
+            F.lit(name).alias("table_name"), "deleted", "nulled", "blockers") for name in tables]))
+    found = counts.collect()
+    refused = any(r.blockers for r in found)
+    done = F.lit(0 if refused else 1)
+    report = counts.select("table_name", (F.col("deleted") * done).alias("deleted"),
+                           (F.col("nulled") * done).alias("nulled"), "blockers", F.lit(refused).alias("refused"))
+    if refused:
         return PurgePlan(report, True, None)
-    dd = doomed_domains.select("_d")
-    dv = doomed_ventures.select("_v")
-
-    def null_if(df: DataFrame, column: str, doomed: DataFrame, key: str) -> DataFrame:
-        marked = df.join(doomed.withColumn("_hit", F.lit(True)), df[column] == F.col(key), "left")
-        return marked.select(*[
-            F.when(F.col("_hit"), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
-            if c == column else F.col(c) for c in df.columns
-        ])
-
-    new_tables = dict(tables)
-    new_tables["domains"] = tables["domains"].join(dd, F.col("id") == F.col("_d"), "left_anti")
-    new_tables["ventures"] = tables["ventures"].join(dv, F.col("id") == F.col("_v"), "left_anti")
-    new_tables["projects"] = null_if(tables["projects"], "venture_id", dv, "_v")
-    area_map = null_if(tables["area_map"], "domain_id", dd, "_d")
-    new_tables["area_map"] = null_if(area_map, "venture_id", dv, "_v")
-    return PurgePlan(report, False, new_tables)
+    changed = {r.table_name for r in found if r.deleted or r.nulled}
+    # Nothing blocks, so every reference that was hit is one to clear.
+    return PurgePlan(report, False, {
+        name: rows[name].where(~gone(name)).select(*[
+            F.when(F.col(f"hit_{c}").isNull(), F.col(f"row.{c}")).alias(c) if c in hits[name]
+            else F.col(f"row.{c}") for c in df.columns]) if name in changed else df
+        for name, df in tables.items()})
+
+
+def purge_domain(tables: Mapping[str, DataFrame], slug: str) -> PurgePlan:
+    """Plan the delete of the domain with ``slug`` and what goes with it."""
+    return delete_rows(tables, "domains", tables["domains"].where(F.col("slug") == slug))
 
 
 def clean_slate(tables: dict[str, DataFrame], order=PURGE_ORDER) -> tuple[DataFrame, dict]:
