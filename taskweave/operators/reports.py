@@ -349,7 +349,8 @@ def daily_schedule(tasks: DataFrame, ventures: DataFrame, domains: DataFrame,
 
 def needs_scheduling(tasks: DataFrame, ventures: DataFrame, domains: DataFrame,
                      projects: DataFrame, as_of: DateLike = AS_OF) -> DataFrame:
-    """Open tasks with no focus date and an urgency bucket from the due date."""
+    """Open tasks with no focus date and an urgency bucket from the due date, in no
+    particular order."""
     start = as_date(as_of)
     due = F.col("due_date")
     urgency = (
@@ -363,14 +364,14 @@ def needs_scheduling(tasks: DataFrame, ventures: DataFrame, domains: DataFrame,
     return named.select(
         "id", "title", "venture", "domain", "project", "priority", "status", "due_date",
         "created_at", urgency.alias("urgency"),
-    ).orderBy(rank_priority("priority"), F.asc_nulls_last("due_date"), "id")
+    )
 
 
 def needs_time_blocking(tasks: DataFrame, ventures: DataFrame, domains: DataFrame,
                         projects: DataFrame,
                         excluded: Sequence[str] = BLOCKING_EXCLUDED_STATUSES) -> DataFrame:
     """Tasks with a focus date but no slot, except those whose status is one
-    of the emoji done / on-hold spellings."""
+    of the emoji done / on-hold spellings, in no particular order."""
     status = F.col("status")
     pending = tasks.where(
         F.col("focus_date").isNotNull() & F.col("focus_slot").isNull()
@@ -380,7 +381,7 @@ def needs_time_blocking(tasks: DataFrame, ventures: DataFrame, domains: DataFram
     return named.select(
         "id", "title", "venture", "domain", "project", "priority", "status", "focus_date",
         "due_date",
-    ).orderBy("focus_date", F.asc_nulls_last("priority"), "id")
+    )
 
 
 def recent_tasks(tasks: DataFrame, projects: DataFrame, ventures: DataFrame,
