@@ -5,51 +5,49 @@ with a smaller id.  Every such string has an anchor, the smallest hash of the
 short grams inside it; equal strings have equal anchors.  Neighbouring strings
 with one anchor form a piece of text.
 
-* A first pass over the corpus finds the anchors that occur more than once.
-* A second pass sends their pieces to where equal anchors meet.  All of a piece
-  goes from every document but the first that has it.  Pieces that share an
-  anchor and yet differ carry their text; only the first document with each of
-  them is compared string by string.
+* Documents are shuffled once into buckets of neighbouring ids, so that buckets
+  tell which document comes first.
+* Every bucket sends the hashes of its pieces to where equal anchors meet, and
+  gets an answer for each: whether an earlier bucket has the same piece, which
+  then goes, and whether other pieces share its anchor.
+* First pieces that share an anchor with others are sent with their text and
+  compared string by string.
 * The stretches found are then cut out of the texts.
 
-Pieces that repeat among neighbouring texts are settled before they are sent, so
-a passage that fills the corpus arrives once per group of texts.  Anchors with
-very many different pieces are not gathered: their strings are sent one by one,
-each to a place of its own.
+Only answers that a bucket asked for come back to it, so nothing has to hold the
+anchors of the whole corpus.  The strings of anchors with very many different
+pieces are sent one by one, each to a place of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskweave.llm.text import BYTE_CODES, chunks, mix, prefix_hashes, raw_bytes, runs, span_hashes
+from taskweave.llm.text import BYTE_CODES, CHUNK_BYTES, chunks, mix, prefix_hashes, raw_bytes, runs, span_hashes
 
 #: Bytes of a repeated string, and of the grams that anchors are taken from.
 LENGTH, GRAM = 50, 20
 #: Most strings in a piece.  Only text that repeats within itself has longer runs
 #: of one anchor.
 MOST = LENGTH - GRAM + 1
-#: Slots (as a power of two) of the table of repeated anchors.  Its size is
-#: fixed; a fuller table only lets more pieces through to the exact comparison.
-SLOT_BITS = 27
 #: Bits kept of the hashes of anchors and of pieces.  Equal pieces agree in both.
 KEY_BITS = 40
-#: Chunks of text that are sent on together.
-TOGETHER = 8
+#: Bytes of text in a bucket, about, and ids looked at for each of its bounds.
+BUCKET_BYTES, PER_BOUND = 8 << 20, 20
 #: Different pieces from which on the strings of an anchor are sent one by one.
 CROWD = 50_000
 
-#: What the table says of an anchor.
-_ONCE, _SAME, _MIXED, _CROWDED = range(4)
-#: Bytes of each number sent for a piece: anchor, hash, text, start, strings.
-_WIDTHS = (5, 5, 4, 4, 1)
-#: Marks a piece that carries its text, beside the number of its strings.
-_CARRIES = 128
+#: The answer for a piece: no other has its anchor, an earlier bucket has the
+#: same one, or it is the first of its kind among several, or among very many.
+_ALONE, _LATER, _MIXED, _CROWDED = range(4)
+#: Bytes of each number sent for a piece: anchor and hash; text, start, strings
+#: and earlier texts of the same document; text, start and end of a stretch.
+_HASHES, _PLACES, _STRETCHES = (5, 5), (4, 4, 1, 4), (4, 4, 4)
 
 
 def _pack(columns: list[np.ndarray], widths: tuple[int, ...]) -> bytes:
@@ -124,206 +122,206 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return sums, mix(low[first]), first, np.minimum(first + MOST - 1, last)
 
 
-def _send_anchors(parts: int):
-    """Anchors with the hash of their piece, packed by part of the hash range.
-    More than two equal ones tell no more than two do."""
-    def pack(found: list[np.ndarray]) -> pa.RecordBatch:
-        anchor, piece = np.concatenate(found, axis=1)
-        order = np.lexsort((piece, anchor))
-        anchor, piece = anchor[order], piece[order]
-        new = _changes(anchor, piece)
-        keep = new.copy()
-        keep[1:] |= new[:-1]
-        anchor, piece = anchor[keep], piece[keep]
-        cuts = np.searchsorted(anchor, np.arange(parts + 1) * ((1 << KEY_BITS) // parts))
-        return pa.RecordBatch.from_pydict({
-            "part": np.arange(parts, dtype=np.int32),
-            "anchors": pa.array([_pack([anchor[a:b], piece[a:b]], _WIDTHS[:2]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[np.ndarray] = []
-        for batch in chunks(batches):
-            sums, anchors, first, last = _pieces(*raw_bytes(batch.column("text")))
-            found.append(np.stack([_key(anchors), _key(span_hashes(sums, first, last + LENGTH))]))
-            if len(found) == TOGETHER:
-                yield pack(found)
-                found = []
-        if found:
-            yield pack(found)
-
-    return scan
-
-
-def _mark_slots(parts: int, crowd: int):
-    """The table of one part of the anchors, as the low and the high bits."""
-    size = (1 << SLOT_BITS) // parts
-
-    def mark(table: pa.Table) -> pa.Table:
-        anchor, piece = np.concatenate([_unpack(x, _WIDTHS[:2]) for x in table.column("anchors").to_pylist()], axis=1)
-        order = np.lexsort((piece, anchor))
-        anchor, piece = anchor[order], piece[order]
-        slots = (anchor >> (KEY_BITS - SLOT_BITS)) % size
-        new, other = _changes(anchor), _changes(anchor, piece)
-        state = np.full(size, _ONCE, np.uint8)
-        state[slots[~new]] = _SAME
-        state[slots[~new & other]] = _MIXED
-        if len(anchor):
-            first = np.flatnonzero(new)
-            state[slots[first[np.add.reduceat(other.astype(np.int64), first) > crowd]]] = _CROWDED
-        return pa.table({"part": table.column("part")[:1], "low": pa.array([np.packbits(state & 1).tobytes()], pa.binary()),
-                         "high": pa.array([np.packbits(state >> 1).tobytes()], pa.binary())})
-
-    return mark
-
-
-def _owners(doc_ids: pa.Array, text_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rank of each row's id, and the first row with the same id and text."""
-    rank = np.unique(doc_ids.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+def _cuts(key: np.ndarray, parts: int) -> list[tuple[int, int, int]]:
+    """Parts of the hash range that sorted keys fall into, with their first key
+    and the one after their last."""
+    cuts = np.searchsorted(key, np.arange(parts + 1) * ((1 << KEY_BITS) // parts)).tolist()
+    return [(n, a, b) for n, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+
+
+def _join(blocks: list[bytes], widths: tuple[int, ...]) -> tuple[np.ndarray, list[int]]:
+    """The numbers of all blocks, and how many each has."""
+    columns = [_unpack(x, widths) for x in blocks]
+    none = np.zeros((len(widths), 0), np.int64)
+    return np.concatenate([none, *columns], axis=1), [len(c[0]) for c in columns]
+
+
+def _texts(table: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different texts of a bucket in the order of their ids, the number of
+    the first text with the same id, and the text of each row (-1 without id)."""
+    named = np.flatnonzero(table.column("doc_id").is_valid().to_numpy())
+    some = table.take(pa.array(named))
+    rank = np.unique(some.column("doc_id").to_numpy(), return_inverse=True)[1]
+    text_ids = some.column("text_id").to_numpy()
     order = np.lexsort((text_ids, rank))
     new = _changes(rank[order], text_ids[order])
-    row = np.empty(len(order), np.int64)
-    row[order] = order[new][np.cumsum(new) - 1]
-    return rank, row
-
+    row = np.full(table.num_rows, -1)
+    row[named[order]] = np.cumsum(new) - 1
+    rank = rank[order][new]
+    return pa.concat_arrays([pa.array([], pa.string()), *some.column("text").take(pa.array(order[new])).chunks]), \
+        np.searchsorted(rank, rank), row
 
-def _send_pieces(low: bytes, high: bytes, parts: int):
-    """Pieces of repeated anchors, packed by part of the hash range."""
-    bits = [np.frombuffer(x, np.uint8) for x in (low, high)]
 
-    def find(batch: pa.RecordBatch) -> np.ndarray:
-        """Anchor, hash, text, place in the batch, strings and state of each piece."""
+def _find(texts: pa.Array) -> np.ndarray:
+    """Anchor, hash, text, start and number of strings of every piece, sorted."""
+    found, row = [np.zeros((5, 0), np.int64)], 0
+    for batch in chunks([pa.RecordBatch.from_arrays([texts], ["text"])]):
         data, offsets = raw_bytes(batch.column("text"))
         sums, anchors, first, last = _pieces(data, offsets)
-        key = _key(anchors)
-        slots = key >> (KEY_BITS - SLOT_BITS)
-        one, two = ((b[slots >> 3] >> (7 - (slots & 7))) & 1 for b in bits)
-        state, sizes = one + 2 * two, last - first + 1
-        # Strings of crowded anchors go singly, by their own hashes.
-        crowded, known = state == _CROWDED, (state == _SAME) | (state == _MIXED)
-        single = _ranges(first[crowded], sizes[crowded])
-        start = np.concatenate([first[known], single])
-        sizes = np.concatenate([sizes[known], np.ones(len(single), np.int64)])
-        hashes = span_hashes(sums, start, start + sizes + LENGTH - 1)
-        key = np.concatenate([key[known], _key(hashes[known.sum():])])
-        state = np.concatenate([state[known], np.full(len(single), _SAME)])
-        piece = (hashes & np.uint64((1 << KEY_BITS) - 1)).astype(np.int64)
-        return np.stack([key, piece, np.searchsorted(offsets, start, "right") - 1, start, sizes, state])
-
-    def pack(held: list[pa.RecordBatch], found: list[np.ndarray]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(held)
-        data, offsets = raw_bytes(table.column("text"))
-        doc_ids, text_ids = table.column("doc_id").combine_chunks(), table.column("text_id").to_numpy()
-        rows = np.cumsum([0] + [b.num_rows for b in held])
-        for part, row in zip(found, rows):
-            part[2] += row
-            part[3] += offsets[row]
-        key, piece, text, start, sizes, state = np.concatenate(found, axis=1)
-        rank, row = _owners(doc_ids, text_ids)
-        place, text = start - offsets[text], row[text]
-        order = np.lexsort((place, text, rank[text], piece, key))
-        order = order[_changes(key[order], piece[order], text[order], place[order])]
-        later = _later(_changes(key[order], piece[order]), rank[text[order]])
-        settled, order = order[later], order[~later]
-        settled = settled[np.lexsort((place[settled], text[settled]))]
-        cuts = np.searchsorted(key[order], np.arange(parts + 1) * ((1 << KEY_BITS) // parts))
-        out: dict[str, list] = {k: [] for k in ("part", "settled", "doc_ids", "text_ids", "pieces", "content")}
-        for n, some in [*enumerate(order[a:b] for a, b in zip(cuts, cuts[1:])), (int(text_ids[0]) % parts, settled)]:
-            if not len(some):
-                continue
-            used, owner = np.unique(text[some], return_inverse=True)
-            done = some is settled
-            carries = some[(state[some] == _MIXED) & (not done)]
-            out["part"].append(n)
-            out["settled"].append(done)
-            out["doc_ids"].append(doc_ids.take(pa.array(used)).to_pylist())
-            out["text_ids"].append(text_ids[used])
-            out["pieces"].append(_pack(
-                [key[some] * (not done), piece[some] * (not done), owner, place[some],
-                 sizes[some] + _CARRIES * ((state[some] == _MIXED) & (not done))], _WIDTHS))
-            out["content"].append(data[_ranges(start[carries], sizes[carries] + LENGTH - 1)].tobytes())
-        return pa.RecordBatch.from_pydict(out, schema=pa.schema({
-            "part": pa.int32(), "settled": pa.bool_(), "doc_ids": pa.list_(doc_ids.type),
-            "text_ids": pa.list_(pa.int64()), "pieces": pa.binary(), "content": pa.binary()}))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, found = [], []
-        for batch in chunks(batches):
-            held.append(batch)
-            found.append(find(batch))
-            if len(held) == TOGETHER:
-                yield pack(held, found)
-                held, found = [], []
-        if held:
-            yield pack(held, found)
-
-    return scan
+        text = np.searchsorted(offsets, first, "right") - 1
+        found.append(np.stack([_key(anchors), _key(span_hashes(sums, first, last + LENGTH)), text + row,
+                               first - offsets[text], last - first + 1]))
+        row += batch.num_rows
+    pieces = np.concatenate(found, axis=1)
+    return pieces[:, np.lexsort((pieces[1], pieces[0]))]
+
+
+def _string_hashes(content: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Hashes of all strings of the pieces that ``content`` is made of."""
+    ends = np.cumsum(counts + LENGTH - 1)
+    hashes, low, at = [np.zeros(0, np.uint64)], 0, 0
+    while low < len(counts):
+        high = max(int(np.searchsorted(ends, at + CHUNK_BYTES, "right")), low + 1)
+        size = counts[low:high]
+        start = _ranges(ends[low:high] - size - LENGTH + 1 - at, size)
+        hashes.append(span_hashes(prefix_hashes(BYTE_CODES[content[at:ends[high - 1]]]), start, start + LENGTH))
+        low, at = high, int(ends[high - 1])
+    return np.concatenate(hashes)
+
+
+def _merge(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+    """Stretches (text, start, end) in order, with those that touch made one."""
+    start, end = text << 31 | start, text << 31 | end
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate(end[order])
+    new = np.ones(len(start), bool)
+    new[1:] = start[1:] > end[:-1]
+    start, end = start[new], end[np.append(new[1:], True)[:len(new)]]
+    return [start >> 31, start & (1 << 31) - 1, end & (1 << 31) - 1]
+
+
+def _ask(parts: int):
+    """The different pieces of a bucket, packed by part of the hash range."""
+    def ask(table: pa.Table) -> pa.Table:
+        key, piece = _find(_texts(table)[0])[:2]
+        new = _changes(key, piece)
+        key, piece = key[new], piece[new]
+        cuts = _cuts(key, parts)
+        return pa.table({
+            "part": pa.array([n for n, _, _ in cuts], pa.int32()),
+            "bucket": pa.array([table.column("bucket")[0].as_py()] * len(cuts), pa.int32()),
+            "pieces": pa.array([_pack([key[a:b], piece[a:b]], _HASHES) for _, a, b in cuts], pa.binary())})
+
+    return ask
+
+
+def _answer(crowd: int):
+    """The answers for all pieces of one part, in the order they came in."""
+    def answer(table: pa.Table) -> pa.Table:
+        (key, piece), lengths = _join(table.column("pieces").to_pylist(), _HASHES)
+        order = np.lexsort((np.repeat(table.column("bucket").to_numpy(), lengths), piece, key))
+        key, piece = key[order], piece[order]
+        anchor, new = _changes(key), _changes(key, piece)
+        kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(anchor))[np.cumsum(anchor) - 1]
+        state = np.empty(len(order), np.uint8)
+        state[order] = np.select([~new, kinds > crowd, kinds > 1], [_LATER, _CROWDED, _MIXED], _ALONE)
+        ends = np.cumsum(lengths)
+        return pa.table({"bucket": table.column("bucket"), "part": table.column("part"), "answers": pa.array(
+            [state[b - n:b].tobytes() for n, b in zip(lengths, ends)], pa.binary())})
+
+    return answer
+
+
+def _send(parts: int):
+    """What a bucket does with the answers: stretches that go for certain, and the
+    places and strings of those pieces that must be compared."""
+    def send(table: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, owner, _ = _texts(table)
+        key, piece, text, start, sizes = _find(texts)
+        new = _changes(key, piece)
+        told = b"".join(answers.sort_by("part").column("answers").to_pylist())
+        state = np.frombuffer(told, np.uint8)[np.cumsum(new) - 1]
+        gone = (state == _LATER) | _later(new, owner[text]) if len(key) else new
+        data, offsets = raw_bytes(texts)
+        rows = [(table.column("bucket")[0].as_py() % parts, _pack(_merge(
+            text[gone], start[gone], (start + sizes + LENGTH - 1)[gone]), _STRETCHES), b"", b"", b"")]
+
+        def content(some: np.ndarray) -> np.ndarray:
+            return data[_ranges(offsets[text[some]] + start[some], sizes[some] + LENGTH - 1)]
+
+        def places(text: np.ndarray, start: np.ndarray, sizes: np.ndarray) -> bytes:
+            return _pack([text, start, sizes, text - owner[text]], _PLACES)
+
+        some = np.flatnonzero(~gone & (state == _MIXED))
+        for n, a, b in _cuts(key[some], parts):
+            at = some[a:b]
+            rows.append((n, b"", places(text[at], start[at], sizes[at]), content(at).tobytes(), b""))
+        some = np.flatnonzero(~gone & (state == _CROWDED))
+        hashes = _string_hashes(content(some), sizes[some])
+        order = np.argsort(hashes)
+        of, at = np.repeat(text[some], sizes[some])[order], _ranges(start[some], sizes[some])[order]
+        hashes = hashes[order]
+        for n, a, b in _cuts(_key(hashes), parts):
+            rows.append((n, b"", places(of[a:b], at[a:b], np.ones(b - a, np.int64)), b"", hashes[a:b].tobytes()))
+        columns = dict(zip(("part", "settled", "places", "content", "hashes"), zip(*rows)))
+        return pa.table({"bucket": [table.column("bucket")[0].as_py()] * len(rows), **columns}, schema=pa.schema({
+            "bucket": pa.int32(), "part": pa.int32(), "settled": pa.binary(), "places": pa.binary(),
+            "content": pa.binary(), "hashes": pa.binary()}))
+
+    return send
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """The stretches to remove from each text, as start * 2**31 + end."""
-    doc_ids = table.column("doc_ids").combine_chunks().flatten()
-    text_ids = table.column("text_ids").combine_chunks().flatten().to_numpy()
-    rank, row = _owners(doc_ids, text_ids)
-    blocks = [_unpack(x, _WIDTHS) for x in table.column("pieces").to_pylist()]
-    lengths = [len(b[0]) for b in blocks]
-    key, piece, text, start, sizes = np.concatenate(blocks, axis=1)
-    known = np.cumsum([0] + [len(x) for x in table.column("doc_ids").to_pylist()])[:-1]
-    text = row[text + np.repeat(known, lengths)]
-    settled = np.repeat(table.column("settled").to_numpy(), lengths)
-    carries, sizes = sizes >= _CARRIES, sizes % _CARRIES
-    content = np.frombuffer(b"".join(table.column("content").to_pylist()), np.uint8)
-    room = np.where(carries, sizes + LENGTH - 1, 0)
-    at = np.cumsum(room) - room
-
-    # Whole pieces: all but the first document's.
-    order = np.flatnonzero(~settled)
-    order = order[np.lexsort((rank[text[order]], piece[order], key[order]))]
-    new = _changes(key[order], piece[order])
-    later = _later(new, rank[text[order]])
-    whole = np.concatenate([np.flatnonzero(settled), order[later]])
-
-    # The first document's pieces: those strings that an earlier one has in another piece.
-    lead = order[new]
-    number = (np.cumsum(new) - 1)[~later & carries[order]]
-    mine = order[~later & carries[order]]
-    counts = np.where(carries[lead], sizes[lead], 0)
-    string = _ranges(at[lead], counts)
-    hashes = span_hashes(prefix_hashes(BYTE_CODES[content]), string, string + LENGTH)
-    ranks = np.repeat(rank[text[lead]], counts)
-    order = np.lexsort((ranks, hashes))
-    gone = np.zeros(len(string), bool)
-    gone[order] = _later(_changes(hashes[order]), ranks[order])
-    ends = np.cumsum(counts)
-    a, b = runs(gone, np.append(0, ends))
-    of = np.searchsorted(ends, a, "right")
-    a, b = a - (ends - counts)[of], b - (ends - counts)[of]
-    low, high = np.searchsorted(of, number), np.searchsorted(of, number, "right")
-    run, mine = _ranges(low, high - low), np.repeat(mine, high - low)
-
-    text = np.concatenate([text[whole], text[mine]])
-    first = np.concatenate([start[whole], start[mine] + a[run]])
-    last = np.concatenate([start[whole] + sizes[whole], start[mine] + b[run]]) + LENGTH - 1
-    return pa.table({"doc_id": doc_ids.take(pa.array(text)), "text_id": text_ids[text], "span": first << 31 | last})
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take the marked stretches out of every text."""
-    for batch in batches:
-        spans, kept, sizes = [], [], []
-        for text, found in zip(batch.column("text"), batch.column("found")):
-            data = (text.as_py() or "").encode()
-            found = np.array(found.as_py() or [], np.int64)
-            start, end = found >> 31, np.maximum.accumulate(found & (1 << 31) - 1)
-            gap = np.flatnonzero(start[1:] > end[:-1])
-            merged = list(zip(start[np.append(0, gap + 1)].tolist(), end[np.append(gap, -1)].tolist())) if len(found) else []
-            edges = [0, *(e for span in merged for e in span), len(data)]
-            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            spans.append([{"start": a, "end": b} for a, b in merged])
-            sizes.append(len(data))
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()),
-            "removed": pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}.items()))),
-            "kept": pa.array(kept, pa.binary())})
+    """The stretches of each bucket that go: the settled ones, and all strings that
+    an earlier document has in another piece."""
+    (text, start, sizes, before), lengths = _join(table.column("places").to_pylist(), _PLACES)
+    bucket, ends = table.column("bucket").to_numpy().astype(np.int64), np.cumsum(lengths)
+    hashes = np.concatenate([
+        np.frombuffer(single, np.uint64) if single else _string_hashes(np.frombuffer(content, np.uint8), sizes[b - n:b])
+        for content, single, n, b in zip(table.column("content").to_pylist(), table.column("hashes").to_pylist(), lengths, ends)])
+    rank = np.repeat(np.repeat(bucket, lengths) << 32 | text - before, sizes)
+    order = np.lexsort((rank, hashes))
+    gone = np.zeros(len(order), bool)
+    gone[order] = _later(_changes(hashes[order]), rank[order]) if len(order) else gone
+    last = np.cumsum(sizes)
+    a, b = runs(gone, np.append(0, last))
+    of = np.searchsorted(last, a, "right")
+    shift = start[of] - (last - sizes)[of]
+    cuts = np.searchsorted(of, np.append(0, ends))
+    found = [settled or _pack(_merge(text[of[i:j]], (a + shift)[i:j], (b + shift)[i:j] + LENGTH - 1), _STRETCHES)
+             for settled, i, j in zip(table.column("settled").to_pylist(), cuts, cuts[1:])]
+    return pa.table({"bucket": table.column("bucket"), "found": pa.array(found, pa.binary())}).filter(
+        pa.array([len(x) > 0 for x in found], pa.bool_()))
+
+
+def _cut(table: pa.Table, found: pa.Table) -> pa.Table:
+    """Take the stretches found out of every text of a bucket."""
+    text, start, end = _merge(*_join(found.column("found").to_pylist(), _STRETCHES)[0])
+    row = _texts(table)[2]
+    data, offsets = raw_bytes(table.column("text"))
+    low, high = np.searchsorted(text, row), np.searchsorted(text, row, "right")
+    start, end, spans, kept = start.tolist(), end.tolist(), [], []
+    for first, last, a, b in zip(offsets.tolist(), offsets[1:].tolist(), low.tolist(), high.tolist()):
+        whole = data[first:last].tobytes()
+        edges = [0, *(e for span in zip(start[a:b], end[a:b]) for e in span), len(whole)]
+        kept.append(b"".join(whole[i:j] for i, j in zip(edges[::2], edges[1::2])))
+        spans.append([{"start": i, "end": j} for i, j in zip(start[a:b], end[a:b])])
+    return pa.table({
+        "doc_id": table.column("doc_id"), "n_bytes": pa.array(np.diff(offsets), pa.int64()),
+        "removed": pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}.items()))),
+        "kept": pa.array(kept, pa.binary())})
+
+
+def _bounds(docs: DataFrame) -> list:
+    """Ids that cut the documents into buckets of about ``BUCKET_BYTES``.  They are
+    taken from ids picked by hash, long texts more often, and only set the spread."""
+    scale = 1 << 40
+    picked = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("bound")), F.lit(scale))
+                        < F.octet_length("text").cast("long") * (scale * PER_BOUND // BUCKET_BYTES))
+    return sorted(r[0] for r in picked.select("doc_id").where("doc_id IS NOT NULL").distinct().collect())[PER_BOUND::PER_BOUND]
+
+
+def _bucket(doc_id: Column, bounds: list) -> Column:
+    """The number of bounds up to an id, found in two steps."""
+    if not bounds:
+        return F.lit(0)
+    step = math.isqrt(len(bounds)) + 1
+
+    def below(some: Column) -> Column:
+        return F.size(F.filter(some, lambda x: x <= doc_id))
+
+    block = F.greatest(below(F.lit(bounds[::step])) - 1, F.lit(0)) * step
+    return block + below(F.slice(F.lit(bounds), block + 1, F.lit(step)))
 
 
 def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -338,20 +336,19 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     one by one, which changes the spread of the work but not the result.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
-    named = docs.where("doc_id IS NOT NULL")
-    parts = 1 << max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1, 1).bit_length()
-    tables = (
-        named.select("text").mapInArrow(_send_anchors(parts), "part int, anchors binary")
-        .groupBy("part").applyInArrow(_mark_slots(parts, crowd), "part int, low binary, high binary")
-        .orderBy("part").collect()
-    )
-    low, high = (b"".join(bytes(r[c]) for r in tables) or bytes(1 << SLOT_BITS - 3) for c in ("low", "high"))
-    found = (
-        named.mapInArrow(_send_pieces(low, high, parts), f"part int, settled boolean, doc_ids array<{id_type}>, "
-                         "text_ids array<long>, pieces binary, content binary")
-        .groupBy("part").applyInArrow(_compare, f"doc_id {id_type}, text_id long, span long")
-        .groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_set("span")).alias("found"))
-    )
-    return docs.join(found, ["doc_id", "text_id"], "left").select("doc_id", "text", "found").mapInArrow(
+    bounds = _bounds(docs)
+    # Tasks and parts of the hash range grow with the text, so that none gets too much.
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), len(bounds) // 8)
+    parts = 1 << (max(tasks, len(bounds) // 4, 2) - 1).bit_length()
+    number = F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("text"), F.lit(len(bounds) + 1))).otherwise(
+        _bucket(F.col("doc_id"), bounds))
+    # All three steps that need the texts read this one shuffle.
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"), number.cast("int").alias("bucket")).repartition(
+        tasks, "bucket").groupBy("bucket")
+    answers = texts.applyInArrow(_ask(parts), "part int, bucket int, pieces binary").repartition(tasks, "part").groupBy(
+        "part").applyInArrow(_answer(crowd), "bucket int, part int, answers binary")
+    found = texts.cogroup(answers.repartition(tasks, "bucket").groupBy("bucket")).applyInArrow(
+        _send(parts), "bucket int, part int, settled binary, places binary, content binary, hashes binary").repartition(
+        tasks, "part").groupBy("part").applyInArrow(_compare, "bucket int, found binary")
+    return texts.cogroup(found.repartition(tasks, "bucket").groupBy("bucket")).applyInArrow(
         _cut, f"doc_id {id_type}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
