@@ -33,6 +33,16 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _join(df: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
+    """``df`` joined with ``keys`` on ``column``.  Rows without a value match
+    nothing; they are spread by their first column, so that they do not all meet
+    in one task."""
+    spread = F.when(F.col(column).isNull(), F.xxhash64(df.columns[0]))
+    wanted = keys.select(F.struct(column, F.lit(None).cast("bigint").alias("spread")).alias("_key"),
+                         *[c for c in keys.columns if c != column])
+    return df.withColumn("_key", F.struct(column, spread.alias("spread"))).join(wanted, "_key", how).drop("_key")
+
+
 def archive_projects(tables: Mapping[str, DataFrame],
                      complete: Sequence[str] = PROJECT_COMPLETE_STATUSES) -> ArchivePlan:
     """Split projects, milestones, tasks, task_links and finance_entries into
@@ -47,9 +57,8 @@ def archive_projects(tables: Mapping[str, DataFrame],
     live = {"projects": tables["projects"].where(~is_done)}
     gone = archived["projects"].select(F.col("id").alias("project_id")).distinct()
     for name in OWNED:
-        columns = tables[name].columns
-        archived[name] = tables[name].join(gone, "project_id", "left_semi").select(columns)
-        live[name] = tables[name].join(gone, "project_id", "left_anti").select(columns)
+        archived[name] = _join(tables[name], gone, "project_id", "left_semi")
+        live[name] = _join(tables[name], gone, "project_id", "left_anti")
 
     owner = archived["tasks"].groupBy(F.col("id").alias("task_id")).agg(F.min("project_id").alias("project_id"))
     links = tables["task_links"]
@@ -58,7 +67,7 @@ def archive_projects(tables: Mapping[str, DataFrame],
 
     milestones = archived["milestones"].groupBy(F.col("id").alias("milestone_id")).agg(
         F.min("project_id").alias("_archived"))
-    tasks = live["tasks"].join(milestones, "milestone_id", "left")
+    tasks = _join(live["tasks"], milestones, "milestone_id", "left")
     detached = tasks.where(F.col("_archived").isNotNull()).select("id", F.col("_archived").alias("project_id"))
     live["tasks"] = tasks.withColumn("milestone_id", F.when(F.col("_archived").isNull(), F.col("milestone_id"))).select(
         live["tasks"].columns)
@@ -94,7 +103,7 @@ def _replaced(df: DataFrame, parent: str) -> DataFrame:
 def _redirect(df: DataFrame, column: str, replaced: DataFrame) -> DataFrame:
     """``df`` with ``column`` pointing to the rows that were kept."""
     new = replaced.select(F.col("id").alias(column), F.col("kept_id").alias("_kept"))
-    return df.join(new, column, "left").withColumn(column, F.coalesce("_kept", column)).select(df.columns)
+    return _join(df, new, column, "left").withColumn(column, F.coalesce("_kept", column)).select(df.columns)
 
 
 def merge_duplicates(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:

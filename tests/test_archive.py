@@ -6,6 +6,8 @@ import collections
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from taskweave.plans import archive
 from taskweave.sources.catalog import Catalog
 from taskweave.sources.store import TableStore
@@ -29,6 +31,21 @@ def test_archive_keeps_every_row_and_a_second_run_finds_nothing(spark, odd_dir,
     assert again.report.isEmpty()
 
 
+def test_rows_without_a_project_are_spread_over_tasks(spark):
+    rows = spark.range(4000).select(F.concat(F.lit("t"), "id").alias("id"), F.when(F.col("id") < 100, F.concat(
+        F.lit("p"), "id")).alias("project_id"))
+    done = spark.createDataFrame([("p1",), ("p2",), (None,)], "project_id string")
+    live = archive._join(rows, done.hint("merge"), "project_id", "left_anti")
+    assert live.columns == rows.columns and live.count() == 3998
+    # Small partitions are left apart, to see where rows go.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in live.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(sizes) < 3000
+
+
 def test_repeated_projects_and_milestones_are_merged(spark, scratch):
     day = [dt.datetime(2024, 1, d, tzinfo=UTC) for d in range(1, 5)]
     tables = {
