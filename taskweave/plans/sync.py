@@ -32,7 +32,7 @@ from taskweave.operators import capture, merge
 from taskweave.operators.common import as_timestamp, half_up_percent
 from taskweave.operators.resolve import resolve_venture_column
 from taskweave.sources.change_feed import edited_since, latest_versions
-from taskweave.session import materialize
+from taskweave.session import key_hashes, materialize, rows_among
 from taskweave.sources.store import KEYS, TableStore
 
 
@@ -103,13 +103,18 @@ def sync_batch(state: HierarchyState, versions: DataFrame, since: dt.datetime |
         F.col("skip_reason").isNull() & ~F.col("already_synced") & ~F.col("stale"))
     rows = resolve_venture_column(_task_rows(candidates), state.ventures, "venture")
     # A projection of the written pages and a join with the small ventures
-    # table: cheaper to recompute for its two readers than to write again.
+    # table: cheaper to recompute for its readers than to write again.
     rows = rows.withColumn("error", F.coalesce(F.col("date_error"), F.col("error")))
     good = rows.where(F.col("error").isNull())
 
-    new_projects, project_keys = merge.ensure_projects(good, state.projects, now)
-    with_project = merge.attach_parents(good, project_keys)
-    new_milestones, milestone_keys = merge.ensure_milestones(with_project, state.milestones, now)
+    # Only projects and milestones that the pages name are grouped and joined.
+    projects = rows_among(state.projects, key_hashes(good, F.col("venture_id"), F.lower("project")),
+                          F.col("venture_id"), F.lower("name"))
+    new_projects, project_keys = merge.ensure_projects(good, projects, now)
+    with_project = materialize(merge.attach_parents(good, project_keys))
+    milestones = rows_among(state.milestones, key_hashes(with_project, F.col("project_id"), F.lower("milestone")),
+                            F.col("project_id"), F.lower("name"))
+    new_milestones, milestone_keys = merge.ensure_milestones(with_project, milestones, now)
     new_projects = materialize(new_projects)
     new_milestones = materialize(new_milestones)
     ready = materialize(merge.attach_parents(good, project_keys, milestone_keys))
@@ -186,30 +191,31 @@ def commit_sync(store: TableStore, result: SyncResult, batch_id: str,
                 more: Mapping[str, tuple[DataFrame, DataFrame]] | None = None) -> dict[str, DataFrame]:
     """Write what a pass changed as one batch, the cursor last, and commit.
 
-    New projects and milestones are appended.  Tasks and links are merged: only
-    the partitions with a merged page are written, and so are those of ``more``
-    (rows and changed keys by table).  Tables that the store does not have yet
-    are written whole.
+    New projects and milestones are appended.  Of tasks and links, only the rows
+    of merged pages are written, and so are those of ``more`` (rows and changed
+    keys by table).  Tables that the store does not have yet are written whole.
     """
     state, pages = result.state, result.merged.select("page_id")
     return store.commit(
         batch_id,
         {"writeback_outbox": result.writeback, "sync_outcomes": result.outcomes, "sync_state": result.cursor},
         now,
-        merged={"tasks": (state.tasks, pages), "task_links": (state.links, pages), **(more or {})},
+        replaced={"tasks": (state.tasks, pages), "task_links": (state.links, pages), **(more or {})},
         appended={"projects": (state.projects, merge.append_rows(state.projects.limit(0), result.new_projects)),
                   "milestones": (state.milestones, merge.append_rows(state.milestones.limit(0), result.new_milestones))})
 
 
 def current_state(store: TableStore, initial: HierarchyState, pages: DataFrame | None = None) -> HierarchyState:
     """The newest committed tables, falling back to ``initial``.  With ``pages``
-    (id), tasks and links come without the partitions that hold none of them."""
-    keys = None if pages is None else pages.select(F.col("id").alias("page_id"))
+    (id), committed tasks and links come with the rows of these pages only."""
+    keys = None if pages is None else materialize(pages.select(F.col("id").alias("page_id")).distinct())
 
     def pick(name: str, fallback: DataFrame) -> DataFrame:
-        parts = store.parts_of(name, keys) if keys is not None and name in KEYS else None
-        found = store.read(name, parts)
-        return fallback if found is None else found
+        if keys is None or name not in KEYS:
+            found = store.read(name)
+            return fallback if found is None else found
+        found = store.read(name, keys=keys)
+        return fallback if found is None else materialize(found)
 
     return HierarchyState(
         domains=initial.domains, ventures=initial.ventures,
@@ -236,8 +242,15 @@ def resume_sync(store: TableStore, initial: HierarchyState, versions: DataFrame,
 
     It starts at ``since`` if given, else at the cursor in ``store``, else one
     hour before ``now``; the tables are those that the last pass left, or
-    ``initial`` before the first.  ``versions`` is the whole feed so far."""
+    ``initial`` before the first.  ``versions`` is the whole feed so far.
+
+    Tasks and links are written to a store without them before the first pass.
+    So each pass reads and writes just the rows of the pages that it takes."""
     start = since or current_cursor(store, now - dt.timedelta(hours=1))
+    tables = {"tasks": initial.tasks, "task_links": initial.links}
+    missing = {name: df for name, df in tables.items() if store.latest_batch(name) is None}
+    if missing:
+        store.commit("initial", missing, now)
     state = current_state(store, initial, edited_since(versions, start))
     result = sync_batch(state, versions, start, now, skip_stale=False)
     commit_sync(store, result, f"pass-{now:%Y%m%dT%H%M%S}", now)

@@ -33,9 +33,9 @@ from taskweave.sources.store import TableStore
 def split_late(store: TableStore, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Versions of ``batch`` that are not older than the newest one seen of
     their page, outcomes of pages that have only older ones, and the newest
-    versions seen so far (id, newest) in the partitions of these pages."""
+    versions seen so far (id, newest) of these pages."""
     newest = batch.groupBy("id").agg(F.max("last_edited_time").alias("newest"))
-    seen = store.read("seen_versions", store.parts_of("seen_versions", newest))
+    seen = store.read("seen_versions", keys=newest)
     if seen is None:
         seen = newest.limit(0)
     before = seen.withColumnRenamed("newest", "before")
