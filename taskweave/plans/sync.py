@@ -31,7 +31,7 @@ from taskweave.functions.dates import parse_day_text
 from taskweave.operators import capture, merge
 from taskweave.operators.common import as_timestamp, half_up_percent
 from taskweave.operators.resolve import resolve_venture_column
-from taskweave.sources.change_feed import edited_since, latest_versions
+from taskweave.sources.change_feed import latest_versions
 from taskweave.session import key_hashes, materialize, rows_among
 from taskweave.sources.store import KEYS, TableStore
 
@@ -74,7 +74,7 @@ def _task_rows(pages: DataFrame) -> DataFrame:
         clean_status("status", "sync").alias("status"),
         due.alias("due_date"), focus.alias("focus_date"),
         match_slot("focus_slot", "sync").alias("focus_slot"),
-        "assignee", "linked", "source_task_id",
+        "assignee", "linked", "source_task_id", "skip_reason", "already_synced", "stale",
         F.when(~due_ok, F.concat(F.lit("Invalid date: "), F.col("due_date")))
         .when(~focus_ok, F.concat(F.lit("Invalid date: "), F.col("focus_date")))
         .alias("date_error"),
@@ -96,28 +96,27 @@ def sync_batch(state: HierarchyState, versions: DataFrame, since: dt.datetime |
     routed = capture.route_required(flat)
     # One join with the links decides both "already synced" and "stale".
     checked = capture.detect_changes(routed, state.links, carry=("source_edited_at",))
-    classified = materialize(
-        checked.withColumn("stale", merge.is_stale() & F.lit(skip_stale)).drop("source_edited_at"))
-
-    candidates = classified.where(
-        F.col("skip_reason").isNull() & ~F.col("already_synced") & ~F.col("stale"))
-    rows = resolve_venture_column(_task_rows(candidates), state.ventures, "venture")
-    # A projection of the written pages and a join with the small ventures
-    # table: cheaper to recompute for its readers than to write again.
-    rows = rows.withColumn("error", F.coalesce(F.col("date_error"), F.col("error")))
-    good = rows.where(F.col("error").isNull())
+    classified = checked.withColumn("stale", merge.is_stale() & F.lit(skip_stale)).drop("source_edited_at")
+    # Every later step reads these rows, so they are cleaned and resolved once.
+    rows = materialize(resolve_venture_column(_task_rows(classified), state.ventures, "venture").withColumn(
+        "error", F.coalesce(F.col("date_error"), F.col("error"))))
+    is_skipped = F.col("skip_reason").isNotNull() | F.col("already_synced") | F.col("stale")
+    candidates = rows.where(~is_skipped)
+    good = candidates.where(F.col("error").isNull())
 
     # Only projects and milestones that the pages name are grouped and joined.
-    projects = rows_among(state.projects, key_hashes(good, F.col("venture_id"), F.lower("project")),
-                          F.col("venture_id"), F.lower("name"))
+    projects = materialize(rows_among(
+        state.projects, key_hashes(good, F.col("venture_id"), F.lower("project")),
+        F.col("venture_id"), F.lower("name")))
     new_projects, project_keys = merge.ensure_projects(good, projects, now)
     with_project = materialize(merge.attach_parents(good, project_keys))
-    milestones = rows_among(state.milestones, key_hashes(with_project, F.col("project_id"), F.lower("milestone")),
-                            F.col("project_id"), F.lower("name"))
+    milestones = materialize(rows_among(
+        state.milestones, key_hashes(with_project, F.col("project_id"), F.lower("milestone")),
+        F.col("project_id"), F.lower("name")))
     new_milestones, milestone_keys = merge.ensure_milestones(with_project, milestones, now)
     new_projects = materialize(new_projects)
     new_milestones = materialize(new_milestones)
-    ready = materialize(merge.attach_parents(good, project_keys, milestone_keys))
+    ready = materialize(merge.attach_parents(with_project, None, milestone_keys))
     tasks, merged = merge.merge_tasks(state.tasks, ready, now)
     merged = materialize(merged)
 
@@ -132,17 +131,15 @@ def sync_batch(state: HierarchyState, versions: DataFrame, since: dt.datetime |
              F.when(~F.col("created"), F.col("task_id")).alias("existing_task_id"))
 
     no_task = F.lit(None).cast("string").alias("task_id")
-    errors = rows.where(F.col("error").isNotNull()).select(
+    errors = candidates.where(F.col("error").isNotNull()).select(
         F.col("row_key").alias("id"), F.lit("error").alias("outcome"),
         F.col("error").alias("detail"), no_task)
     written = merged.select(
         F.col("row_key").alias("id"),
         F.when(F.col("created"), F.lit("created")).otherwise(F.lit("updated")).alias("outcome"),
         F.lit(None).cast("string").alias("detail"), "task_id")
-    skipped = classified.where(
-        F.col("skip_reason").isNotNull() | F.col("already_synced") | F.col("stale")
-    ).select(
-        "id",
+    skipped = rows.where(is_skipped).select(
+        F.col("row_key").alias("id"),
         F.when(F.col("skip_reason").isNotNull(), F.lit("skipped"))
         .when(F.col("already_synced"), F.lit("already_synced"))
         .otherwise(F.lit("stale")).alias("outcome"),
@@ -209,13 +206,13 @@ def current_state(store: TableStore, initial: HierarchyState, pages: DataFrame |
     """The newest committed tables, falling back to ``initial``.  With ``pages``
     (id), committed tasks and links come with the rows of these pages only."""
     keys = None if pages is None else materialize(pages.select(F.col("id").alias("page_id")).distinct())
+    tables = store.read_all(("projects", "milestones", "tasks", "task_links"), keys)
 
     def pick(name: str, fallback: DataFrame) -> DataFrame:
-        if keys is None or name not in KEYS:
-            found = store.read(name)
-            return fallback if found is None else found
-        found = store.read(name, keys=keys)
-        return fallback if found is None else materialize(found)
+        found = tables[name]
+        if found is None:
+            return fallback
+        return found if keys is None or name not in KEYS else materialize(found)
 
     return HierarchyState(
         domains=initial.domains, ventures=initial.ventures,
@@ -249,8 +246,11 @@ def resume_sync(store: TableStore, initial: HierarchyState, versions: DataFrame,
     start = since or current_cursor(store, now - dt.timedelta(hours=1))
     if store.commits() is None:
         store.commit("initial", {"tasks": initial.tasks, "task_links": initial.links}, now)
-    state = current_state(store, initial, edited_since(versions, start))
-    result = sync_batch(state, versions, start, now, skip_stale=False)
+    # One row of each page edited since, archived ones included, tells all that
+    # the steps below take from the feed.
+    newest = materialize(latest_versions(versions, start, keep_archived=True, columns=("properties",)))
+    state = current_state(store, initial, newest)
+    result = sync_batch(state, newest, start, now, skip_stale=False)
     commit_sync(store, result, f"pass-{now:%Y%m%dT%H%M%S}", now)
     compact_tables(store)
     return result
@@ -258,5 +258,4 @@ def resume_sync(store: TableStore, initial: HierarchyState, versions: DataFrame,
 
 def compact_tables(store: TableStore) -> None:
     """Rewrite tables that have been merged into or appended to very often."""
-    for name in ("tasks", "task_links", "projects", "milestones"):
-        store.compact(name)
+    store.compact("tasks", "task_links", "projects", "milestones")

@@ -291,3 +291,27 @@ def test_resumed_sync_starts_at_the_stored_cursor(spark, scratch):
     # The feed still shows p1 without its Linked mark, so it is written again.
     assert got == {"p1": "updated", "p2": "created"}
     assert store.read("tasks").where("page_id IN ('p1', 'p2')").count() == 2
+
+
+def test_a_pass_reads_the_feed_once(spark, scratch):
+    store, initial = TableStore(spark, scratch), _state(spark)
+    minutes = {"p1": 30, "p2": 20, "p3": 10}
+    pages = [_page(page, NOW - dt.timedelta(minutes=m), page) for page, m in minutes.items()]
+    older = _page("p1", NOW - dt.timedelta(minutes=40), "Older")
+    archived = (*_page("p4", NOW - dt.timedelta(minutes=5), "Archived")[:3], True, *_page("p4", NOW, "")[4:])
+    rows = [*pages, pages[0], older, archived]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    feed = spark.createDataFrame(rows, PAGE_VERSION_SCHEMA).where(counted("id"))
+    outcomes = resume_sync(store, initial, feed, NOW).outcomes
+    assert {r["id"]: r["outcome"] for r in outcomes.collect()} == dict.fromkeys(minutes, "created")
+    assert read.value == len(rows)
+    # The archived page is not synced, but the cursor moves past its edit.
+    cursor = store.read("sync_state").first()
+    assert cursor["pages_fetched"] == 4
+    assert store.read("sync_state").where(F.col("last_synced_at") == F.lit(NOW - dt.timedelta(minutes=5))).count() == 1
