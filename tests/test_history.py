@@ -86,6 +86,28 @@ def test_sync_drift_matches_python(spark, small_dir, odd_dir, folder):
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
 
 
+def test_drift_of_odd_pages_without_their_properties(spark):
+    at = NOW - dt.timedelta(days=1)
+    same, old, late = _page("p1", at, "Same"), _page("p1", at - dt.timedelta(days=1), "Old"), _page("p2", at, "No task")
+    archived = (*_page("p3", at, "Gone")[:3], True, *_page("p3", at, "Gone")[4:])
+    bare = (*_page("p4", at, "Bare")[:6], {})
+    undated = (late[0], None, *late[2:])
+    # Repeated versions, one without an edit time, an archived page and one without properties.
+    versions = spark.createDataFrame([same, old, same, late, undated, archived, bare], PAGE_VERSION_SCHEMA)
+    tasks = spark.createDataFrame(
+        [("t1", "p1", None), ("t2", "p1", "Other"), ("t3", None, "No page"), ("t4", "p3", "x")], "id string, page_id string, title string")
+    tasks = tasks.select("*", *[F.lit(None).cast("string").alias(f) for f in history.SYNCED_FIELDS if f != "title"])
+    ventures = spark.createDataFrame([], "id string, slug string, name string, primary_domain_id string")
+    drift = history.sync_drift(versions, tasks, ventures)
+    got = {(r.page_id, r.field): (r.task_id, r.page_value, r.task_value) for r in drift.collect()}
+    assert got["p1", "title"] == ("t1", "Same", None) and got["p2", "no_task"] == (None, None, None)
+    assert {page for page, _ in got} == {"p1", "p2"} and drift.count() == len(got)
+    # Only fields that are compared are grouped by page.
+    plan = drift._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.split("\n") if "Aggregate [id" in line]
+    assert grouped and not any("properties" in line for line in grouped)
+
+
 def test_outbox_after_merge(spark, odd_dir):
     c = Catalog(spark, odd_dir)
     rows = jobs.writeback_after_merge(spark, odd_dir).collect()
