@@ -3,6 +3,8 @@ gets a free work block of its assignee."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +51,11 @@ def _shifts(taken: DataFrame, planned: DataFrame) -> DataFrame:
     return moves.select("person", "low", "high", "shift", F.explode(stretches).alias("stretch"))
 
 
+def _undated(today: dt.date) -> Column:
+    """Whether a task has no focus date or one that was missed."""
+    return F.col("focus_date").isNull() | (F.col("focus_date") < today)
+
+
 def schedule_backlog(tasks: DataFrame, as_of: DateLike) -> DataFrame:
     """New focus_date and focus_slot (plain) of every open task that has no focus
     date or one before ``as_of``.
@@ -72,7 +79,7 @@ def schedule_backlog(tasks: DataFrame, as_of: DateLike) -> DataFrame:
     taken = live.where((F.col("focus_date") >= today) & F.col("slot").isin(*WORK_BLOCKS)).select(
         "person", (F.datediff("focus_date", today).cast("bigint") * per_day
                    + F.array_position(blocks, F.col("slot")) - 1).alias("place")).distinct()
-    due = live.where(F.col("focus_date").isNull() | (F.col("focus_date") < today)).select(
+    due = live.where(_undated(today)).select(
         "person", "urgency", "due_date", "id")
     planned = number_rows(due, "person", [F.col("urgency"), F.col("due_date").asc_nulls_last(), F.col("id")])
     moved = planned.withColumn("stretch", F.floor(F.col("number") / STRETCH)).alias("t").join(
@@ -85,11 +92,22 @@ def schedule_backlog(tasks: DataFrame, as_of: DateLike) -> DataFrame:
         F.get(blocks, (place % per_day).cast("int")).alias("focus_slot"))
 
 
-def apply_schedule(tasks: DataFrame, schedule: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_schedule(tasks: DataFrame, schedule: DataFrame,
+                   as_of: DateLike | None = None) -> tuple[DataFrame, DataFrame]:
     """``tasks`` with the dates and slots of ``schedule``, and the rows among them
-    that it changed."""
+    that it changed.
+
+    Given the day that the schedule was made for, only the tasks that waited for
+    a date then are joined with it, and all others are passed on as they are."""
     new = schedule.groupBy("id").agg(F.min(F.struct("focus_date", "focus_slot")).alias("planned"))
-    joined = tasks.join(new, "id", "left")
+    waits = F.lit(True) if as_of is None else is_open(F.col("status")) & _undated(as_date(as_of))
+    # Should an id be there twice, each of its rows takes the new date.  These ids
+    # are written first, so that Spark knows how few they are.
+    twice = materialize(tasks.where(~waits).select("id").join(new, "id", "left_semi").distinct())
+    marked = tasks.join(twice.withColumn("twice", F.lit(True)), "id", "left")
+    planned = waits | F.col("twice").isNotNull()
+    joined = marked.where(planned).join(new, "id", "left")
     values = [F.coalesce(f"planned.{c}", c).alias(c) if c in ("focus_date", "focus_slot") else F.col(c)
               for c in tasks.columns]
-    return joined.select(values), joined.where("planned IS NOT NULL").select(values)
+    others = marked.where(~planned).select(tasks.columns)
+    return joined.select(values).unionByName(others), joined.where("planned IS NOT NULL").select(values)

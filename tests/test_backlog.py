@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from taskweave.operators import backlog
 from taskweave.sources.store import TableStore
 
@@ -67,5 +69,22 @@ def test_schedule_is_written_to_the_tasks(spark, scratch):
         assert (row.focus_date, row.focus_slot, row.title) == (kept.focus_date, kept.focus_slot, "x")
 
 
+def test_only_waiting_tasks_are_joined_with_the_schedule(spark):
+    rows = _tasks(60)
+    waiting = next(r for r in rows if r[4] == "To Do" and r[7] is None)
+    # Two more rows with the id of a planned task, and one without id and status.
+    rows += [(*waiting[:4], "Done", *waiting[5:]), (*waiting[:7], AS_OF, None), (None, "x", None, None, None, None, None, None, None)]
+    tasks = spark.createDataFrame(rows, SCHEMA)
+    plan = backlog.schedule_backlog(tasks, AS_OF)
+    all_joined, some_joined = backlog.apply_schedule(tasks, plan), backlog.apply_schedule(tasks, plan, AS_OF)
+    for want, got in zip(all_joined, some_joined):
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    same_id = some_joined[0].where(F.col("id") == waiting[0]).select("focus_date", "focus_slot")
+    assert same_id.count() == 3 and same_id.distinct().count() == 1
+    assert some_joined[0].count() == len(rows)
+    # The tasks that did not wait have a branch of their own, beside the join.
+    assert "Union" in some_joined[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_nothing_to_plan(spark):
     assert backlog.schedule_backlog(spark.createDataFrame([], SCHEMA), AS_OF).count() == 0
